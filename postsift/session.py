@@ -19,12 +19,18 @@ DEFAULT_CONF = {
 
 
 def get_spark(app_name: str = "postsift", master: str | None = None,
-              shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the library's defaults."""
+              shuffle_partitions: int | None = None, extra: dict | None = None,
+              driver_memory: str | None = None) -> SparkSession:
+    """Build (or reuse) a session with the library's defaults.
+
+    In local mode the driver is the only JVM, so `driver_memory` sizes everything.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
