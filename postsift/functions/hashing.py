@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWO_POW_63 = float(2 ** 63)
+TWO_POW_53 = float(2 ** 53)
 
 
 def md5_key(*parts) -> Column:
@@ -30,8 +30,8 @@ def hash64(*parts) -> Column:
 
 
 def unit_draw(*parts) -> Column:
-    """A number in [0, 1) from the hash of the parts."""
-    return F.shiftright(hash64(*parts), 1).cast("double") / F.lit(TWO_POW_63 / 2)
+    """A number in [0, 1) from the hash of the parts (its top 53 bits)."""
+    return F.shiftrightunsigned(hash64(*parts), 11).cast("double") / F.lit(TWO_POW_53)
 
 
 def top_bits(h: Column, bits: int = 16) -> Column:
