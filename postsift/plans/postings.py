@@ -13,6 +13,7 @@ from postsift.functions.text import clean_description
 from postsift.operators import folds as fold_ops
 from postsift.operators import labelled as lab
 from postsift.operators import weights as weight_ops
+from postsift.plans import sql_parts as sp
 from postsift.sources import tables
 
 K_FOLDS = 4
@@ -107,3 +108,85 @@ def repeated_postings_report(spark: SparkSession, table_dir: str) -> DataFrame:
         text_changed.alias("text_changed"),
         ((F.col("_labels") + F.col("_null_label")) > 1).alias("label_changed"),
         "first_at", "last_at")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+CLEAN_DESCRIPTIONS_SQL = f"""
+SELECT 'train' AS source, id, {sp.clean_sql('description')} AS description FROM train_posts
+UNION ALL
+SELECT 'test' AS source, id, {sp.clean_sql('description')} AS description FROM test_posts
+"""
+
+LABEL_STATUS_SQL = """
+WITH ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY id
+    ORDER BY posted_at DESC, description DESC NULLS LAST, jobflag DESC NULLS LAST) AS rn
+  FROM train_posts
+),
+k AS (SELECT id, description AS kd, jobflag AS kj, posted_at AS kp FROM ordered WHERE rn = 1)
+SELECT o.id, o.posted_at,
+  CASE WHEN o.rn = 1 THEN
+         CASE WHEN o.jobflag IS NULL OR o.jobflag NOT BETWEEN 1 AND 4 THEN 'bad_label'
+              WHEN o.description IS NULL THEN 'no_text' ELSE 'ok' END
+       WHEN o.posted_at IS NOT DISTINCT FROM k.kp AND o.description IS NOT DISTINCT FROM k.kd
+            AND o.jobflag IS NOT DISTINCT FROM k.kj THEN 'repeat'
+       ELSE 'superseded' END AS status
+FROM ordered o JOIN k USING (id)
+"""
+
+FOLD_TABLE_SQL = "WITH " + sp.FOLDS_CTE + "\nSELECT id, description, jobflag, fold FROM folds"
+
+FOLD_BALANCE_SQL = "WITH " + sp.FOLDS_CTE + """
+SELECT g.fold, g.jobflag, coalesce(c.n, 0) AS n,
+       coalesce(c.n, 0) / nullif(sum(coalesce(c.n, 0)) OVER (PARTITION BY g.jobflag), 0) AS share
+FROM (SELECT CAST(f.range AS INTEGER) AS fold, CAST(j.range AS INTEGER) AS jobflag
+      FROM range(0, 4) f, range(1, 5) j) g
+LEFT JOIN (SELECT fold, jobflag, count(*) AS n FROM folds GROUP BY ALL) c USING (fold, jobflag)
+"""
+
+CV_SPLITS_SQL = "WITH " + sp.FOLDS_CTE + """
+SELECT r.run, f.id, f.fold,
+       CASE WHEN r.run = CAST(f.fold AS VARCHAR) THEN 'valid' ELSE 'train' END AS role
+FROM folds f, (SELECT unnest(['0', '1', '2', '3', 'A']) AS run) r
+"""
+
+CLASS_WEIGHTS_SQL = "WITH " + sp.FOLDS_CTE + """,
+runs AS (SELECT unnest(['0', '1', '2', '3', 'A']) AS run),
+nc AS (
+  SELECT r.run, j.range AS jobflag,
+         (SELECT count(*) FROM folds f WHERE f.jobflag = j.range
+            AND (r.run = 'A' OR CAST(f.fold AS VARCHAR) <> r.run)) AS n_c
+  FROM runs r, range(1, 5) j
+)
+SELECT run, CAST(jobflag AS INTEGER) AS jobflag, sum(n_c) OVER (PARTITION BY run) AS n, n_c,
+       sum(n_c) OVER (PARTITION BY run) / nullif(4.0 * n_c, 0) AS weight
+FROM nc
+"""
+
+SAMPLE_WEIGHTS_SQL = "WITH " + sp.LABELLED_CTE + "," + sp.WEIGHTS_CTE + "\nSELECT id, jobflag, weight FROM sw"
+
+CLASS_COUNTS_SQL = "WITH " + sp.LABELLED_CTE + """,
+c AS (SELECT cn.jobflag, cn.jobflag - 1 AS y, cn.code, (SELECT count(*) FROM L WHERE L.jobflag = cn.jobflag) AS n
+      FROM class_names cn)
+SELECT jobflag, y, code, n, n = max(n) OVER () AS is_max FROM c
+"""
+
+DEBUG_SAMPLE_SQL = "WITH " + sp.LABELLED_CTE + f"""
+SELECT * FROM (SELECT 'all' AS set, id, jobflag, {sp.clean_sql('description')} AS description
+               FROM L ORDER BY id LIMIT 16)
+UNION ALL
+SELECT * FROM (SELECT 'test' AS set, id, CAST(NULL AS INTEGER) AS jobflag,
+                      {sp.clean_sql('description')} AS description
+               FROM (SELECT DISTINCT ON (id) id, description FROM test_posts) ORDER BY id LIMIT 16)
+"""
+
+REPEATED_POSTINGS_SQL = """
+SELECT id, count(*) AS n_rows,
+       count(DISTINCT (coalesce(description, chr(0) || 'null'), coalesce(CAST(jobflag AS VARCHAR), 'null'),
+                       posted_at)) AS n_versions,
+       count(DISTINCT coalesce(description, chr(0) || 'null')) > 1 AS text_changed,
+       count(DISTINCT coalesce(CAST(jobflag AS VARCHAR), 'null')) > 1 AS label_changed,
+       min(posted_at) AS first_at, max(posted_at) AS last_at
+FROM train_posts GROUP BY id HAVING count(*) > 1
+"""

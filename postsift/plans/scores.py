@@ -10,6 +10,7 @@ from postsift.operators import blend as blend_ops
 from postsift.operators import metrics as m
 from postsift.operators import store as st
 from postsift.operators import weights as weight_ops
+from postsift.plans import sql_parts as sp
 from postsift.plans.postings import labelled_set
 from postsift.sources import tables
 
@@ -234,3 +235,234 @@ def blend_weights_logloss(spark: SparkSession, table_dir: str, models: list[str]
 
 def blend_submission(spark: SparkSession, table_dir: str, weights: dict[str, float] | None = None) -> DataFrame:
     return blend_ops.blend_submission(average_folds(spark, table_dir), weights or SUBMISSION_BLEND)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+LOAD_PREDICTION_STORE_SQL = "WITH " + sp.STORE_CTE + "\nSELECT model, run, split, id, probs, written_at FROM store"
+
+ARGMAX_LABELS_SQL = "WITH " + sp.STORE_CTE + """
+SELECT model, run, split, id, CAST(list_position(probs, list_max(probs)) AS INTEGER) AS pred,
+       list_max(probs) AS confidence FROM store
+"""
+
+SOFTMAX_LOGITS_SQL = "WITH " + sp.STORE_CTE + """,
+z AS (SELECT model, run, split, id, list_transform(probs, lambda p: ln(greatest(p, 1e-15))) AS z FROM store),
+e AS (SELECT model, run, split, id, list_transform(z, lambda x: exp(x - list_max(z))) AS e FROM z)
+SELECT model, run, split, id, list_transform(e, lambda x: x / list_sum(e)) AS probs FROM e
+"""
+
+AVERAGE_FOLDS_SQL = "WITH " + sp.STORE_CTE + """,
+t AS (SELECT *, CASE WHEN run = 'A' THEN 2.0 ELSE 1.0 END AS w FROM store WHERE split = 'test'),
+a AS (
+  SELECT model, id, CAST(count(*) AS INTEGER) AS n_runs,
+         [sum(w * probs[1]) / sum(w), sum(w * probs[2]) / sum(w), sum(w * probs[3]) / sum(w),
+          sum(w * probs[4]) / sum(w)] AS probs
+  FROM t GROUP BY model, id
+)
+SELECT model, id, n_runs, probs, CAST(list_position(probs, list_max(probs)) AS INTEGER) AS pred FROM a
+"""
+
+ALIGN_MODELS_SQL = "WITH " + sp.LABELLED_CTE + "," + sp.STORE_CTE + """,
+v AS (SELECT id, count(DISTINCT model) AS n_models FROM store WHERE split = 'valid' GROUP BY id),
+m AS (SELECT count(DISTINCT model) AS m FROM store WHERE split = 'valid')
+SELECT coalesce(v.id, L.id) AS id, L.jobflag, CAST(coalesce(v.n_models, 0) AS INTEGER) AS n_models,
+       coalesce(v.n_models, 0) = (SELECT m FROM m) AND L.jobflag IS NOT NULL AS complete
+FROM v FULL OUTER JOIN L ON v.id = L.id
+"""
+
+ASSEMBLE_OOF_SQL = "WITH " + sp.OOF_CTE + "\nSELECT model, id, fold, jobflag, probs, pred, p_true, correct FROM oof"
+
+CONFUSION_MATRIX_SQL = "WITH " + sp.CONFUSION_CTE + "\nSELECT model, jobflag, pred, n FROM cm"
+
+CONFUSION_RATE_SQL = "WITH " + sp.CONFUSION_CTE + """
+SELECT model, jobflag, pred, n / nullif(sum(n) OVER (PARTITION BY model, jobflag), 0) AS rate FROM cm
+"""
+
+LABEL_TRANSITION_SQL = "WITH " + sp.CONFUSION_CTE + """
+SELECT model, pred, jobflag, n, n / nullif(sum(n) OVER (PARTITION BY model, pred), 0) AS share FROM cm
+"""
+
+ACCURACY_BY_MODEL_SQL = "WITH " + sp.OOF_CTE + """
+SELECT model, count(*) AS n, sum(CAST(correct AS BIGINT)) AS n_correct,
+       sum(CAST(correct AS BIGINT)) / count(*) AS accuracy FROM oof GROUP BY model
+"""
+
+PER_CLASS_F1_SQL = "WITH " + sp.CONFUSION_CTE + """
+SELECT model, CAST(jobflag AS INTEGER) AS jobflag, tp, fp, fn,
+       tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall,
+       CASE WHEN 2*tp + fp + fn = 0 THEN 0.0 ELSE 2.0*tp / (2*tp + fp + fn) END AS f1
+FROM pcf
+"""
+
+MACRO_F1_BY_MODEL_SQL = "WITH " + sp.CONFUSION_CTE + "\nSELECT model, n_classes, macro_f1 FROM mf1"
+
+# Macro F1 per (model, fold): classes occurring in the fold's truth or prediction.
+FOLD_F1_CTE = """
+ff AS (
+  SELECT model, fold, avg(CASE WHEN 2*tp + fp + fn = 0 THEN 0.0 ELSE 2.0*tp / (2*tp + fp + fn) END) AS f1
+  FROM (
+    SELECT model, fold, c.cls,
+           sum(CASE WHEN jobflag = c.cls AND pred = c.cls THEN 1 ELSE 0 END) AS tp,
+           sum(CASE WHEN jobflag <> c.cls AND pred = c.cls THEN 1 ELSE 0 END) AS fp,
+           sum(CASE WHEN jobflag = c.cls AND pred <> c.cls THEN 1 ELSE 0 END) AS fn
+    FROM oof, (SELECT range AS cls FROM range(1, 5)) c GROUP BY model, fold, c.cls)
+  WHERE tp + fp + fn > 0 GROUP BY model, fold
+)"""
+
+CV_MACRO_F1_SQL = "WITH " + sp.CONFUSION_CTE + "," + FOLD_F1_CTE + """
+SELECT ff.model, CAST(count(*) AS INTEGER) AS n_folds, avg(f1) AS cv_f1, any_value(mf1.macro_f1) AS pooled_f1,
+       min(f1) AS f1_min, max(f1) AS f1_max
+FROM ff JOIN mf1 USING (model) GROUP BY ff.model
+"""
+
+LOG_LOSS_SQL = "WITH " + sp.OOF_CTE + "," + sp.WEIGHTS_CTE + """,
+r AS (SELECT oof.model, sw.weight,
+             -ln(least(greatest(oof.p_true / list_sum(oof.probs), 1e-15), 1 - 1e-15)) AS nll
+      FROM oof JOIN sw USING (id))
+SELECT model, count(*) AS n, sum(weight * nll) / sum(weight) AS log_loss, avg(nll) AS log_loss_unweighted
+FROM r GROUP BY model
+"""
+
+CROSS_ENTROPY_SQL = "WITH " + sp.OOF_CTE + "," + sp.WEIGHTS_CTE + f""",
+r AS (SELECT oof.model, cw.weight AS w, {sp.CE_ROW} AS ce FROM oof JOIN cw USING (jobflag))
+SELECT model, sum(w * ce) AS ce_sum, sum(w * ce) / sum(w) AS ce_mean, avg(ce) AS ce_plain FROM r GROUP BY model
+"""
+
+FOCAL_LOSS_SQL = "WITH " + sp.OOF_CTE + f"""
+SELECT model, avg({sp.FOCAL_ROW}) AS focal_mean, sum({sp.FOCAL_ROW}) AS focal_sum FROM oof GROUP BY model
+"""
+
+FOCAL_LOSS_SMOOTHED_SQL = "WITH " + sp.OOF_CTE + f"""
+SELECT model, avg({sp.SMOOTHED_ROW}) AS loss_mean, sum({sp.SMOOTHED_ROW}) AS loss_sum FROM oof GROUP BY model
+"""
+
+DICE_LOSS_SQL = "WITH " + sp.OOF_CTE + f"""
+SELECT model, avg({sp.DICE_ROW}) AS dice_mean, sum({sp.DICE_ROW}) AS dice_sum FROM oof GROUP BY model
+"""
+
+LOSS_BY_ROW_SQL = "WITH " + sp.OOF_CTE + "," + sp.WEIGHTS_CTE + f"""
+SELECT oof.model, oof.id, {sp.CE_ROW} AS ce, cw.weight * {sp.CE_ROW} AS ce_weighted, {sp.FOCAL_ROW} AS focal,
+       {sp.SMOOTHED_ROW} AS focal_smoothed, {sp.DICE_ROW} AS dice
+FROM oof JOIN cw USING (jobflag)
+"""
+
+BATCHES_CTE = """
+bt AS (SELECT *, CAST((row_number() OVER (PARTITION BY model, fold ORDER BY id) - 1) // 16 AS INTEGER) AS batch
+       FROM oof)"""
+
+FOCAL_LOSS_COUPLED_SQL = "WITH " + sp.OOF_CTE + "," + BATCHES_CTE + f"""
+SELECT model, fold, batch, CAST(count(*) AS INTEGER) AS n, avg(pow(1 - p_true, 2)) * avg({sp.CE_ROW}) AS loss,
+       avg({sp.FOCAL_ROW}) AS loss_per_row
+FROM bt GROUP BY model, fold, batch
+"""
+
+BATCH_MEAN_METRIC_SQL = "WITH " + sp.CONFUSION_CTE + "," + FOLD_F1_CTE + "," + BATCHES_CTE + """,
+bf AS (
+  SELECT model, fold, batch, avg(CASE WHEN 2*tp + fp + fn = 0 THEN 0.0 ELSE 2.0*tp / (2*tp + fp + fn) END) AS f1
+  FROM (
+    SELECT model, fold, batch, c.cls,
+           sum(CASE WHEN jobflag = c.cls AND pred = c.cls THEN 1 ELSE 0 END) AS tp,
+           sum(CASE WHEN jobflag <> c.cls AND pred = c.cls THEN 1 ELSE 0 END) AS fp,
+           sum(CASE WHEN jobflag = c.cls AND pred <> c.cls THEN 1 ELSE 0 END) AS fn
+    FROM bt, (SELECT range AS cls FROM range(1, 5)) c GROUP BY model, fold, batch, c.cls)
+  WHERE tp + fp + fn > 0 GROUP BY model, fold, batch
+),
+ba AS (SELECT model, fold, batch, avg(CAST(correct AS DOUBLE)) AS acc FROM bt GROUP BY ALL),
+pa AS (SELECT model, fold, avg(CAST(correct AS DOUBLE)) AS acc_pooled FROM oof GROUP BY ALL)
+SELECT ba.model, ba.fold, CAST(count(*) AS INTEGER) AS n_batches, avg(ba.acc) AS acc_batch_mean,
+       avg(bf.f1) AS f1_batch_mean, any_value(pa.acc_pooled) AS acc_pooled, any_value(ff.f1) AS f1_pooled
+FROM ba JOIN bf USING (model, fold, batch) JOIN pa USING (model, fold) JOIN ff USING (model, fold)
+GROUP BY ba.model, ba.fold
+"""
+
+PROBABILITY_HISTOGRAM_SQL = "WITH " + sp.OOF_CTE + """,
+v AS (SELECT model, jobflag, correct, unnest(probs) AS v FROM oof),
+b AS (SELECT model, jobflag, correct,
+             CAST(len(list_filter([0.1, 0.2, 0.30000000000000004, 0.4, 0.5, 0.6000000000000001,
+                                   0.7000000000000001, 0.8, 0.9], lambda e: e <= v)) AS INTEGER)
+             AS bin
+      FROM v WHERE v >= 0 AND v <= 1),
+g AS (SELECT m.model, CAST(j.range AS INTEGER) AS jobflag, c.correct, CAST(bb.range AS INTEGER) AS bin
+      FROM (SELECT DISTINCT model FROM oof) m, range(1, 5) j, (SELECT unnest([true, false]) AS correct) c,
+           range(0, 10) bb),
+n AS (SELECT g.*, coalesce(cnt.n, 0) AS n FROM g
+      LEFT JOIN (SELECT model, jobflag, correct, bin, count(*) AS n FROM b GROUP BY ALL) cnt
+      USING (model, jobflag, correct, bin))
+SELECT model, jobflag, correct, bin, n,
+       n / nullif(0.1 * sum(n) OVER (PARTITION BY model, jobflag, correct), 0) AS density FROM n
+"""
+
+MODEL_AGREEMENT_SQL = "WITH " + sp.OOF_CTE + """,
+p AS (SELECT a.model AS model_a, b.model AS model_b, a.pred AS pa, b.pred AS pb, a.jobflag,
+             a.p_true AS ta, b.p_true AS tb
+      FROM oof a JOIN oof b ON a.id = b.id AND a.model < b.model)
+SELECT model_a, model_b, count(*) AS n, sum(CAST(pa = pb AS BIGINT)) AS agree,
+       sum(CAST(pa = pb AS BIGINT)) / count(*) AS agreement,
+       sum(CAST(pa <> jobflag AND pb <> jobflag AS BIGINT)) AS both_wrong,
+       CASE WHEN count(*) < 2 OR var_samp(ta) = 0 OR var_samp(tb) = 0 THEN NULL ELSE corr(ta, tb) END AS corr_p_true
+FROM p GROUP BY model_a, model_b
+"""
+
+HARDEST_TEXTS_SQL = "WITH " + sp.OOF_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY p_true, id) AS rank FROM oof)
+SELECT r.model, CAST(r.rank AS INTEGER) AS rank, r.id, r.jobflag, r.p_true, r.pred, L.description
+FROM r JOIN L USING (id) WHERE r.rank <= 100
+"""
+
+MISCLASSIFIED_TEXTS_SQL = "WITH " + sp.OOF_CTE + """
+SELECT o.model, o.id, t.code AS true_code, p.code AS pred_code, o.p_true, list_max(o.probs) AS p_pred
+FROM oof o LEFT JOIN class_names t ON t.jobflag = o.jobflag LEFT JOIN class_names p ON p.jobflag = o.pred
+WHERE o.pred <> o.jobflag
+"""
+
+PSEUDO_LABELS_SQL = AVERAGE_FOLDS_SQL.replace(
+    "SELECT model, id, n_runs, probs, CAST(",
+    "SELECT af.id, af.pred AS jobflag, list_max(af.probs) AS confidence, t.description FROM (\n"
+    "SELECT model, id, n_runs, probs, CAST(", 1) + """) af
+JOIN (SELECT DISTINCT ON (id) id, description FROM test_posts WHERE description IS NOT NULL) t USING (id)
+WHERE af.model = 'acme/encoder-large_bs8_FL' AND list_max(af.probs) >= 0.9
+"""
+
+BLEND_PROBS_SQL = "WITH " + sp.OOF_CTE + """,
+w AS (SELECT * FROM (VALUES ('acme/encoder-large_bs8_FL', 0.4), ('lingo-xl_bs4_FL_awp', 0.3),
+                            ('encoder-v3-large_bs8_FL_mlm', 0.3)) t(model, w)),
+b AS (SELECT o.id, any_value(o.jobflag) AS jobflag, count(DISTINCT o.model) AS m,
+             [sum(w.w * o.probs[1]), sum(w.w * o.probs[2]), sum(w.w * o.probs[3]), sum(w.w * o.probs[4])] AS probs
+      FROM oof o JOIN w USING (model) GROUP BY o.id)
+SELECT id, jobflag, probs, CAST(list_position(probs, list_max(probs)) AS INTEGER) AS pred FROM b WHERE m = 3
+"""
+
+BLEND_SUBMISSION_SQL = AVERAGE_FOLDS_SQL.replace("SELECT model, id, n_runs, probs, CAST(", "SELECT * FROM (SELECT model, id, n_runs, probs, CAST(", 1) \
+    + """) af
+JOIN (VALUES ('acme/encoder-large_bs8_FL', 0.5), ('lingo-xl_bs4_FL_awp', 0.3),
+             ('encoder-v3-large_bs8_FL_mlm', 0.2)) w(model, w) USING (model)
+"""
+BLEND_SUBMISSION_SQL = "SELECT id, probs, CAST(list_position(probs, list_max(probs)) AS INTEGER) AS label FROM (" \
+    "SELECT id, [sum(w * probs[1]), sum(w * probs[2]), sum(w * probs[3]), sum(w * probs[4])] AS probs FROM (" \
+    + BLEND_SUBMISSION_SQL + ") GROUP BY id)"
+
+SCORE_BLENDS_SQL = "WITH " + sp.OOF_CTE + """,
+a AS (SELECT id, any_value(jobflag) AS jobflag,
+             max(CASE WHEN model = 'acme/encoder-large_bs8_FL' THEN probs END) AS p1,
+             max(CASE WHEN model = 'lingo-xl_bs4_FL_awp' THEN probs END) AS p2,
+             max(CASE WHEN model = 'encoder-v3-large_bs8_FL_mlm' THEN probs END) AS p3
+      FROM oof GROUP BY id HAVING p1 IS NOT NULL AND p2 IS NOT NULL AND p3 IS NOT NULL),
+c AS (SELECT i.range AS i, j.range AS j, 10 - i.range - j.range AS k FROM range(0, 11) i, range(0, 11) j
+      WHERE i.range + j.range <= 10),
+r AS (SELECT c.i, c.j, c.k, a.jobflag,
+             list_transform(range(1, 5), lambda x: (c.i / 10.0) * a.p1[x] + (c.j / 10.0) * a.p2[x]
+                                                     + (c.k / 10.0) * a.p3[x]) AS b
+      FROM a, c),
+pr AS (SELECT i, j, k, jobflag, list_position(b, list_max(b)) AS pred FROM r),
+pc AS (SELECT i, j, k, cls.range AS cls,
+              sum(CASE WHEN jobflag = cls.range AND pred = cls.range THEN 1 ELSE 0 END) AS tp,
+              sum(CASE WHEN jobflag <> cls.range AND pred = cls.range THEN 1 ELSE 0 END) AS fp,
+              sum(CASE WHEN jobflag = cls.range AND pred <> cls.range THEN 1 ELSE 0 END) AS fn
+       FROM pr, range(1, 5) cls GROUP BY i, j, k, cls.range),
+f AS (SELECT i, j, k, avg(CASE WHEN tp + fp + fn > 0 THEN 2.0*tp / (2*tp + fp + fn) END) AS macro_f1
+      FROM pc GROUP BY i, j, k)
+SELECT round(i / 10.0, 1) AS w1, round(j / 10.0, 1) AS w2, round(k / 10.0, 1) AS w3, macro_f1,
+       CAST(row_number() OVER (ORDER BY macro_f1 DESC, i DESC, j DESC, k DESC) AS INTEGER) AS rank
+FROM f
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from postsift.functions.text import (U202F_MARK, URL_MARK, clean_description, count_non_space_runs,
                                      count_tokens_containing, remove_tags, split_items, strip_html)
 from postsift.operators import vocab as voc
+from postsift.plans import sql_parts as sp
 from postsift.plans.postings import labelled_set
 from postsift.sources import tables
 
@@ -122,3 +123,33 @@ def token_length_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def vocabulary_size_estimate(spark: SparkSession, table_dir: str) -> DataFrame:
     return voc.vocabulary_size_estimate(plain_texts(spark, table_dir))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+URL_TOKEN_COUNTS_SQL = "WITH " + sp.LABELLED_CTE + """,
+rows AS (SELECT jobflag, description FROM L UNION ALL SELECT 0 AS jobflag, description FROM test_posts),
+t AS (SELECT jobflag, description,
+             coalesce(len(list_filter(string_split(description, ' '), lambda x: contains(x, 'http'))), 0) AS u,
+             coalesce(len(list_filter(string_split(description, ' '), lambda x: contains(x, 'u202f'))), 0) AS v
+      FROM rows),
+a AS (SELECT jobflag, count(description) AS n_docs, sum(CAST(u > 0 AS BIGINT)) AS docs_url,
+             sum(CAST(v > 0 AS BIGINT)) AS docs_u202f, sum(u) AS tokens_url, sum(v) AS tokens_u202f
+      FROM t GROUP BY jobflag)
+SELECT CAST(g.range AS INTEGER) AS jobflag, coalesce(n_docs, 0) AS n_docs, coalesce(docs_url, 0) AS docs_url,
+       coalesce(docs_u202f, 0) AS docs_u202f, coalesce(tokens_url, 0) AS tokens_url,
+       coalesce(tokens_u202f, 0) AS tokens_u202f
+FROM range(0, 5) g LEFT JOIN a ON a.jobflag = g.range
+"""
+
+LIST_ITEMS_SQL = "WITH " + sp.LABELLED_CTE + f""",
+docs AS (SELECT id, {sp.clean_sql('description')} AS d FROM L
+         UNION ALL SELECT id, {sp.clean_sql('description')} AS d FROM test_posts),
+items AS (SELECT id, string_split(d, '<li>') AS parts FROM docs WHERE d IS NOT NULL),
+x AS (SELECT id, unnest(parts) AS item, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS pos FROM items)
+SELECT id, pos, item,
+       CAST(len(regexp_extract_all(regexp_replace(item, '<[^>]*>', '', 'g'),
+            '[^\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+')) AS INTEGER)
+         AS n_words
+FROM x
+"""
