@@ -65,27 +65,35 @@ def test_shuffle_items_keeps_pieces(spark, sf001):
     assert shuffled.exceptAll(again).count() == 0
 
 
+def _alignments(a, b, syn):
+    """Numbers of changed tokens over every way to read b as a with some tokens swapped for synonyms.
+
+    A synonym may hold a space or start with its own head word, so a greedy walk
+    can misalign; this keeps every reachable (position in b -> changed counts).
+    """
+    reach = {0: {0}}
+    for tok in a:
+        nxt = {}
+        for i, counts in reach.items():
+            if i < len(b) and b[i] == tok:
+                nxt.setdefault(i + 1, set()).update(counts)
+            for s in syn.get(tok, ()):
+                parts = s.split(" ")
+                if s != tok and b[i:i + len(parts)] == parts:
+                    nxt.setdefault(i + len(parts), set()).update(c + 1 for c in counts)
+        reach = nxt
+    return reach.get(len(b), set())
+
+
 def test_synonyms_only_replace_matching_heads(spark, sf001):
     syn = {r["word"]: set(r["synonyms"]) for r in spark.read.parquet(f"{sf001}/thesaurus.parquet").collect()}
     out = training.substitute_synonyms(spark, sf001)
     src = {r["id"]: r["text"] for r in texts.labelled_texts(spark, sf001).collect()}
     n_total = 0
     for r in out.collect():
-        a, b = src[r["id"]].split(" "), r["text"].split(" ")
-        changed = 0
-        # A synonym may hold a space, so compare token by token from the original's side.
-        i = 0
-        for tok in a:
-            if tok in syn and i < len(b) and b[i] != tok:
-                matched = [s for s in syn[tok] if b[i:i + len(s.split(" "))] == s.split(" ")]
-                assert matched, (tok, b[i])
-                i += len(matched[0].split(" "))
-                changed += 1
-            else:
-                assert b[i] == tok
-                i += 1
-        assert changed == r["n_replaced"]
-        n_total += changed
+        counts = _alignments(src[r["id"]].split(" "), r["text"].split(" "), syn)
+        assert r["n_replaced"] in counts, (r["id"], r["n_replaced"], sorted(counts))
+        n_total += r["n_replaced"]
     assert n_total > 0
 
 
