@@ -95,7 +95,9 @@ def decode_char_refs(c: Column) -> Column:
             .when(is_dec & (F.length(dec_digits) <= 10), dec_digits.cast("bigint"))
         valid = number.isNotNull() & (number > 0) & (number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
         code = F.when(valid, number).otherwise(F.lit(0xFFFD))
-        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32BE")
+        # UTF-32 behind an explicit big-endian byte-order mark, so that U+FEFF
+        # itself is read as a character and not taken for the mark.
+        char = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
         replacement = F.when(is_hex | is_dec, char).otherwise(F.element_at(entities, body))
         rest = p.substr(F.length(ref) + 1, F.lit(1 << 30))
         return F.when((F.length(ref) > 0) & replacement.isNotNull(), F.concat(replacement, rest)) \
