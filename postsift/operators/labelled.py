@@ -8,6 +8,7 @@ so an id exported many times never gathers in one task before the combine.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +35,27 @@ def accepted_labelled(train: DataFrame) -> DataFrame:
     return kept.where(valid_label(F.col("jobflag")) & F.col("description").isNotNull())
 
 
+def with_row_identity(train: DataFrame) -> DataFrame:
+    """Add `_row`: the row's file and its index in that file.
+
+    It tells exact copies apart and does not depend on how the scan is split,
+    so every evaluation of a plan picks the same copy. Rows that do not come
+    from a file scan fall back to a generated id.
+    """
+    try:
+        return train.withColumn("_row", F.struct(F.col("_metadata.file_path").alias("f"),
+                                                 F.col("_metadata.row_index").alias("i")))
+    except AnalysisException:
+        return train.withColumn("_row", F.struct(F.lit("").alias("f"),
+                                                 F.monotonically_increasing_id().alias("i")))
+
+
 def _with_status(train: DataFrame) -> DataFrame:
-    rows = train.withColumn("_uid", F.monotonically_increasing_id())
-    winner = F.max(F.struct("posted_at", "description", "jobflag", (-F.col("_uid")).alias("neg_uid"))).alias("k")
+    rows = with_row_identity(train)
+    winner = F.max(F.struct("posted_at", "description", "jobflag", "_row")).alias("k")
     kept = rows.groupBy("id").agg(winner)
     joined = rows.join(kept, "id")
-    is_kept = F.col("_uid") == -F.col("k.neg_uid")
+    is_kept = F.col("_row") == F.col("k._row")
     same = (F.col("posted_at").eqNullSafe(F.col("k.posted_at"))
             & F.col("description").eqNullSafe(F.col("k.description"))
             & F.col("jobflag").eqNullSafe(F.col("k.jobflag")))
@@ -51,6 +67,11 @@ def _with_status(train: DataFrame) -> DataFrame:
     return joined.select("id", "description", "jobflag", "posted_at", status.alias("status"))
 
 
+def checked_rows(train: DataFrame) -> DataFrame:
+    """Every input row with all its columns and its status."""
+    return _with_status(train)
+
+
 def label_status(train: DataFrame) -> DataFrame:
     """One row per input row: id, posted_at, status.
 

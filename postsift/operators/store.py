@@ -45,12 +45,28 @@ def store_report(pred: DataFrame) -> DataFrame:
         F.sum(F.col("rows") - F.col("good")).cast("long").alias("failed_dropped"))
 
 
+def missing_keys(present: DataFrame, ids: DataFrame, key_cols: list[str]) -> DataFrame:
+    """(key_cols..., id): every id of `ids` that a key seen in `present` has no row for.
+
+    The keys seen (models, or model and run) are a short list, so it travels
+    as a literal; each id compares its own set of keys with it. No pairing of
+    all ids with all keys is built, only the missing rows are emitted.
+    """
+    keys = [tuple(r) for r in present.select(*key_cols).distinct().orderBy(*key_cols).collect()]
+    key_type = "struct<" + ",".join(f"{c}:string" for c in key_cols) + ">"
+    every = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(key_cols, k)]) for k in keys]) \
+        .cast(f"array<{key_type}>")
+    have = present.groupBy("id").agg(F.collect_set(F.struct(*[F.col(c).cast("string").alias(c) for c in key_cols]))
+                                     .alias("_have"))
+    gaps = ids.select("id").distinct().join(have, "id", "left").select(
+        "id", F.explode(F.array_except(every, F.coalesce("_have", F.array().cast(f"array<{key_type}>"))))
+        .alias("k"))
+    return gaps.select(*[F.col(f"k.{c}").alias(c) for c in key_cols], "id")
+
+
 def missing_test_ids(store: DataFrame, test_ids: DataFrame) -> DataFrame:
-    """Per (model, run) of the test split: how many distinct test ids it lacks."""
-    n_test = test_ids.select(F.countDistinct("id")).first()[0]
-    present = (store.where(F.col("split") == "test").join(test_ids.select("id").distinct(), "id")
-               .groupBy("model", "run").agg(F.count(F.lit(1)).alias("present")))
-    return present.select("model", "run", (F.lit(n_test) - F.col("present")).alias("missing"))
+    """(model, run, id): test ids a (model, run) of the test split has no row for."""
+    return missing_keys(store.where(F.col("split") == "test"), test_ids, ["model", "run"])
 
 
 def assemble_oof(store: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -80,6 +96,11 @@ def oof_coverage(oof: DataFrame, labelled: DataFrame) -> DataFrame:
         (F.lit(n_labelled) - F.col("n_rows")).alias("missing"))
 
 
+def missing_oof_ids(oof: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(model, id): ids of L that a model with out-of-fold rows has no row for."""
+    return missing_keys(oof.select("model", "id"), labelled, ["model"])
+
+
 def align_models(store: DataFrame, labelled: DataFrame) -> DataFrame:
     """id, jobflag (null when not in L), n_models, complete, over ids of L or of the valid rows."""
     valid = store.where(F.col("split") == "valid")
@@ -122,4 +143,4 @@ def softmax_logits(store: DataFrame) -> DataFrame:
 
 
 __all__ = ["load_prediction_store", "store_report", "assemble_oof", "align_models", "average_folds",
-           "argmax_labels", "softmax_logits", "missing_test_ids", "oof_coverage", "argmax0"]
+           "argmax_labels", "softmax_logits", "missing_test_ids", "missing_oof_ids", "oof_coverage", "argmax0"]

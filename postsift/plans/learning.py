@@ -1,8 +1,9 @@
 """Jobs that train and apply classifiers, pre-train word representations and run grids.
 
-The stored-model variants (`run_training`, `load_run_models`) write to and read
-from a folder given by the caller; the named jobs fit in-process and return
-DataFrames, so they can be run anywhere without leaving files behind.
+Jobs that train write what they leave behind (fold table, models, prediction
+store rows, metric log, scores) to a new run folder below the folder given by
+the caller, or below the session's checkpoint folder; `load_run_models` reads
+the models back for scoring.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from postsift.operators import metrics as m
 from postsift.operators import model as ml
 from postsift.plans import texts as tx
 from postsift.plans.postings import K_FOLDS, fold_table
+from postsift.session import materialize, run_folder
 from postsift.sources import sinks, tables
 
 MODEL_NAME = "postsift/naive-bayes_hashed-words"
@@ -46,47 +48,67 @@ def test_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return ml.with_tokens(test).select("id", "tokens")
 
 
-def train_cross_validated(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Out-of-fold class probabilities of one classifier per fold (k = 4)."""
-    folds = training_folds(spark, table_dir)
-    models = ml.fit_runs(folds, K_FOLDS, runs=[str(i) for i in range(K_FOLDS)])
-    return ml.out_of_fold(models, folds, K_FOLDS)
+def train_cross_validated(spark: SparkSession, table_dir: str, out_dir: str | None = None,
+                          model_name: str = MODEL_NAME) -> DataFrame:
+    """Out-of-fold class probabilities of one classifier per fold (k = 4), plus run A on all rows.
+
+    Everything a training run leaves behind is written to a new run folder;
+    see `run_training`.
+    """
+    return run_training(spark, table_dir, run_folder(spark, "train_cross_validated", out_dir), model_name)
+
+
+def _run_metrics(models: dict[str, PipelineModel], folds: DataFrame, oof: DataFrame) -> DataFrame:
+    """run, name, value: train_loss of every run; valid_loss, valid_f1, valid_acc of fold runs."""
+    nll = -F.log(m.clipped_true_share(F.col("probs"), F.col("jobflag") - 1))
+    train_parts = [ml.class_probs(model, ml.training_rows(folds, run).select("jobflag", "tokens"))
+                   .select(F.lit(run).alias("run"), nll.alias("nll"))
+                   for run, model in models.items()]
+    train = train_parts[0]
+    for part in train_parts[1:]:
+        train = train.unionByName(part)
+    train_loss = train.groupBy("run").agg(F.avg("nll").alias("value")) \
+        .select("run", F.lit("train_loss").alias("name"), "value")
+    per_fold = m.macro_f1(m.confusion_counts(oof, ["fold"]), ["fold"]).select("fold", "macro_f1")
+    valid = oof.groupBy("fold").agg(F.avg(nll).alias("valid_loss"),
+                                    F.avg((F.col("pred") == F.col("jobflag")).cast("double")).alias("valid_acc")) \
+        .join(per_fold, "fold")
+    valid_long = valid.select(F.col("fold").cast("string").alias("run"), F.explode(F.create_map(
+        F.lit("valid_loss"), F.col("valid_loss"), F.lit("valid_f1"), F.col("macro_f1"),
+        F.lit("valid_acc"), F.col("valid_acc"))).alias("name", "value"))
+    return train_loss.unionByName(valid_long)
 
 
 def run_training(spark: SparkSession, table_dir: str, out_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
-    """Fit runs 0..3 and A, store them, append metrics and out-of-fold rows; return per-fold macro F1.
-
-    Layout below out_dir: models/<run>, metric_log (parquet), predictions (parquet).
+    """Fit runs 0..3 and A and store what they leave behind; return the out-of-fold rows.
+
+    Layout below out_dir (a folder this run creates):
+      folds/         the fold table with tokens, partitioned by fold
+      models/<run>   one fitted pipeline per run, 0..3 and A
+      oof/           id, fold, jobflag, probs, pred
+      predictions/   out-of-fold rows in the prediction store layout (split 'valid')
+      metric_log/    one epoch per run: train_loss, and valid_loss, valid_f1, valid_acc for fold runs
+      cv_score/      JSON record: per-fold macro F1 and their mean
     """
-    folds = training_folds(spark, table_dir).persist()
-    try:
-        models = ml.fit_runs(folds, K_FOLDS)
-        for run, model in models.items():
-            model.write().overwrite().save(os.path.join(out_dir, "models", run))
-        oof = ml.out_of_fold(models, folds, K_FOLDS).persist()
-        now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-        sinks.append_predictions(oof.select(F.lit(model_name).alias("model"), F.col("fold").cast("string")
-                                            .alias("run"), F.lit("valid").alias("split"), "id", "probs",
-                                            now.alias("written_at")), os.path.join(out_dir, "predictions"))
-        test = test_rows(spark, table_dir)
-        scored = ml.score_runs(models, test)
-        sinks.append_predictions(scored.select(F.lit(model_name).alias("model"), "run", F.lit("test").alias("split"),
-                                               "id", "probs", now.alias("written_at")),
-                                 os.path.join(out_dir, "predictions"))
-        rows = oof.select(F.lit(model_name).alias("model"), "id", "fold", "jobflag", "probs", "pred",
-                          F.element_at("probs", F.col("jobflag")).alias("p_true"),
-                          (F.col("pred") == F.col("jobflag")).alias("correct"))
-        per_fold = m.macro_f1(m.confusion_counts(rows, ["model", "fold"]), ["model", "fold"])
-        acc = rows.groupBy("fold").agg(F.avg(F.col("correct").cast("double")).alias("valid_acc"))
-        logged = per_fold.join(acc, "fold").select(
-            F.lit(model_name).alias("model"), F.col("fold").cast("string").alias("run"), F.lit(0).alias("epoch"),
-            F.lit(0).cast("long").alias("step"),
-            F.explode(F.create_map(F.lit("valid_f1"), F.col("macro_f1"), F.lit("valid_acc"), F.col("valid_acc")))
-            .alias("name", "value"), now.alias("logged_at"))
-        sinks.append_metric_log(logged, os.path.join(out_dir, "metric_log"))
-        return per_fold.select("fold", "macro_f1").orderBy("fold")
-    finally:
-        folds.unpersist()
+    folds = materialize(training_folds(spark, table_dir), f"{out_dir}/folds", ("fold",))
+    models = ml.fit_runs(folds, K_FOLDS)
+    for run, model in models.items():
+        model.write().save(f"{out_dir}/models/{run}")
+    oof = materialize(ml.out_of_fold(models, folds, K_FOLDS), f"{out_dir}/oof")
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    sinks.append_predictions(oof.select(F.lit(model_name).alias("model"), F.col("fold").cast("string").alias("run"),
+                                        F.lit("valid").alias("split"), "id", "probs", now.alias("written_at")),
+                             f"{out_dir}/predictions")
+    logged = _run_metrics(models, folds, oof).select(
+        F.lit(model_name).alias("model"), "run", F.lit(0).alias("epoch"), F.lit(0).cast("long").alias("step"),
+        "name", "value", now.alias("logged_at"))
+    sinks.append_metric_log(logged, f"{out_dir}/metric_log")
+    per_fold = {int(r["fold"]): float(r["macro_f1"]) for r in
+                m.macro_f1(m.confusion_counts(oof, ["fold"]), ["fold"]).collect()}
+    record = {"model": model_name, "per_fold_f1": {str(k): v for k, v in sorted(per_fold.items())},
+              "cv_f1": sum(per_fold.values()) / len(per_fold) if per_fold else None}
+    sinks.write_result_record(spark, record, f"{out_dir}/cv_score")
+    return oof
 
 
 def load_run_models(model_dir: str, k: int = K_FOLDS) -> dict[str, PipelineModel]:
@@ -107,11 +129,40 @@ def predict_test(models: dict[str, PipelineModel], test: DataFrame) -> DataFrame
     return averaged.select("id", pred_label(F.col("probs")).alias("label"))
 
 
-def predict_test_submission(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Score every test posting with runs 0..3 and A and average them into a submission."""
-    folds = training_folds(spark, table_dir)
-    models = ml.fit_runs(folds, K_FOLDS)
-    return predict_test(models, test_rows(spark, table_dir))
+AVERAGED_RUN = "avg"
+
+
+def predict_test_submission(spark: SparkSession, table_dir: str, model_dir: str | None = None,
+                            out_dir: str | None = None, model_name: str = MODEL_NAME) -> DataFrame:
+    """Score every test posting with runs 0..3 and A, average them, and write the submission.
+
+    With `model_dir` (a folder left by train_cross_validated) its stored run
+    models are used and missing runs are skipped; without it the runs are fitted
+    here and stored in the run folder. The run folder receives models/<run>
+    (when fitted here), predictions/ (per-run rows and the average as run
+    'avg', split 'test') and submission/ (CSV of id, label, no header, by id).
+    """
+    run_dir = run_folder(spark, "predict_test_submission", out_dir)
+    if model_dir:
+        models = load_run_models(model_dir)
+    else:
+        models = ml.fit_runs(training_folds(spark, table_dir), K_FOLDS)
+        for run, model in models.items():
+            model.write().save(f"{run_dir}/models/{run}")
+    if not models:
+        raise FileNotFoundError(f"no stored run model below {model_dir}/models")
+    per_run = materialize(ml.score_runs(models, test_rows(spark, table_dir)), f"{run_dir}/per_run")
+    averaged = ml.average_runs(per_run)
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    store_rows = per_run.select("run", "id", "probs").unionByName(
+        averaged.select(F.lit(AVERAGED_RUN).alias("run"), "id", "probs"))
+    sinks.append_predictions(store_rows.select(F.lit(model_name).alias("model"), "run", F.lit("test").alias("split"),
+                                               "id", "probs", now.alias("written_at")), f"{run_dir}/predictions")
+    stored = spark.read.parquet(f"{run_dir}/predictions").where(
+        (F.col("split") == "test") & (F.col("run") == AVERAGED_RUN))
+    submission = stored.select("id", pred_label(F.col("probs")).alias("label"))
+    sinks.write_submission(submission, f"{run_dir}/submission")
+    return submission
 
 
 def item_level_predictions(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from postsift.operators import folds as fold_ops
 from postsift.operators import labelled as lab
 from postsift.operators import weights as weight_ops
 from postsift.plans import sql_parts as sp
-from postsift.sources import tables
+from postsift.session import materialize, run_folder
+from postsift.sources import sinks, tables
 
 K_FOLDS = 4
 FOLD_SEED = 3
@@ -39,14 +40,32 @@ def clean_descriptions(spark: SparkSession, table_dir: str) -> DataFrame:
     return both.select("source", "id", clean_description(F.col("description")).alias("description"))
 
 
-def validate_labelled_posts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """id, posted_at, status ('ok', 'bad_label', 'no_text', 'repeat', 'superseded') per input row."""
-    return lab.label_status(tables.train_posts(spark, table_dir))
-
-
-def prepare_folds(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The fold table: L with cleaned text and a stratified fold (k = 4, seed = 3)."""
-    return fold_table(spark, table_dir)
+def validate_labelled_posts(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """id, posted_at, status ('ok', 'bad_label', 'no_text', 'repeat', 'superseded') per input row.
+
+    The reader fails fast when train_posts does not have the expected schema.
+    Every row with its status is written once to a new run folder; from it the
+    accepted set L (`labelled`) and the rejected rows (`quarantine`, by status)
+    are written, and the result is read back from the written rows.
+    """
+    run = run_folder(spark, "validate_labelled_posts", out_dir)
+    checked = materialize(lab.checked_rows(tables.train_posts(spark, table_dir)), f"{run}/checked")
+    sinks.write_table(checked.where(F.col("status") == lab.STATUS_OK).drop("status"), f"{run}/labelled")
+    sinks.write_quarantine(checked.where(F.col("status") != lab.STATUS_OK), f"{run}/quarantine")
+    return checked.select("id", "posted_at", "status")
+
+
+def prepare_folds(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The fold table: L with cleaned text and a stratified fold (k = 4, seed = 3).
+
+    Written partitioned by fold to a new run folder (a read of one fold prunes
+    the others), with the rows per fold and class next to it as `fold_report`.
+    """
+    run = run_folder(spark, "prepare_folds", out_dir)
+    sinks.write_fold_table(fold_table(spark, table_dir), f"{run}/folds")
+    folds = sinks.read_fold(spark, f"{run}/folds").select("id", "description", "jobflag", "fold")
+    sinks.write_table(fold_ops.fold_balance_report(folds, K_FOLDS), f"{run}/fold_report")
+    return folds
 
 
 def fold_balance_report(spark: SparkSession, table_dir: str) -> DataFrame:

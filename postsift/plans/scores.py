@@ -12,7 +12,8 @@ from postsift.operators import store as st
 from postsift.operators import weights as weight_ops
 from postsift.plans import sql_parts as sp
 from postsift.plans.postings import labelled_set
-from postsift.sources import tables
+from postsift.session import materialize, run_folder
+from postsift.sources import sinks, tables
 
 BLEND_MODELS = list(blend_ops.DEFAULT_BLEND)
 SUBMISSION_BLEND = {
@@ -32,9 +33,22 @@ def oof(spark: SparkSession, table_dir: str) -> DataFrame:
     return st.assemble_oof(store(spark, table_dir), labelled_set(spark, table_dir))
 
 
-def load_prediction_store(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Restart-safe load: one row per (model, run, split, id) with four probabilities."""
-    return store(spark, table_dir)
+def load_prediction_store(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restart-safe load: one row per (model, run, split, id) with four probabilities.
+
+    The loaded store is written to a new run folder (`store`, partitioned by
+    model and split) and returned from there; next to it go `store_report`
+    (per model, run and split: rows kept, repeats dropped, failed rows dropped)
+    and `missing_test_ids` (model, run, id of every test id a run lacks).
+    """
+    run = run_folder(spark, "load_prediction_store", out_dir)
+    raw = tables.predictions(spark, table_dir)
+    sinks.write_table(st.store_report(raw), f"{run}/store_report")
+    loaded = materialize(st.load_prediction_store(raw), f"{run}/store", ("model", "split"))
+    loaded = loaded.select(*st.STORE_KEY, "probs", "written_at")
+    test_ids = tables.test_posts(spark, table_dir).select("id")
+    sinks.write_table(st.missing_test_ids(loaded, test_ids), f"{run}/missing_test_ids")
+    return loaded
 
 
 def softmax_logits(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -53,8 +67,16 @@ def align_models(spark: SparkSession, table_dir: str) -> DataFrame:
     return st.align_models(store(spark, table_dir), labelled_set(spark, table_dir))
 
 
-def assemble_oof(spark: SparkSession, table_dir: str) -> DataFrame:
-    return oof(spark, table_dir)
+def assemble_oof(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One out-of-fold row per (model, id of L), written to a new run folder.
+
+    Next to it, `missing_oof_ids` lists per model the ids of L without an
+    out-of-fold row.
+    """
+    run = run_folder(spark, "assemble_oof", out_dir)
+    rows = materialize(oof(spark, table_dir), f"{run}/oof")
+    sinks.write_table(st.missing_oof_ids(rows, labelled_set(spark, table_dir)), f"{run}/missing_oof_ids")
+    return rows
 
 
 def confusion_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -215,26 +237,48 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-def blend_ensemble(spark: SparkSession, table_dir: str, models: list[str] | None = None) -> DataFrame:
-    """Blend weights maximising out-of-fold macro F1 over the listed models."""
+def blend_ensemble(spark: SparkSession, table_dir: str, models: list[str] | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Blend weights maximising out-of-fold macro F1 over the listed models.
+
+    The result record (models, objective, method, weights, score) is written
+    as JSON to a new run folder.
+    """
     models = models or BLEND_MODELS
     weights, score = blend_ops.search_weights_f1(oof(spark, table_dir), models)
+    record = {"models": models, "objective": "F1", "method": blend_ops.F1_SEARCH_METHOD,
+              "weights": [float(w) for w in weights], "score": float(score)}
+    sinks.write_result_record(spark, record, f"{run_folder(spark, 'blend_ensemble', out_dir)}/result")
     return spark.createDataFrame([(mo, float(w), float(score)) for mo, w in zip(models, weights)], RESULT_SCHEMA)
 
 
-def blend_weights_logloss(spark: SparkSession, table_dir: str, models: list[str] | None = None) -> DataFrame:
-    """Blend weights minimising the class-balanced log loss over the listed models."""
+def blend_weights_logloss(spark: SparkSession, table_dir: str, models: list[str] | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Blend weights minimising the class-balanced log loss over the listed models.
+
+    The result record (models, objective, method, weights, objective value) is
+    written as JSON to a new run folder.
+    """
     models = models or BLEND_MODELS
     labelled = labelled_set(spark, table_dir)
     weights, objective = blend_ops.search_weights_logloss(
         oof(spark, table_dir), models, weight_ops.sample_weights(labelled))
+    record = {"models": models, "objective": "CE", "method": blend_ops.LOGLOSS_SEARCH_METHOD,
+              "weights": [float(w) for w in weights], "objective_value": float(objective)}
+    sinks.write_result_record(spark, record, f"{run_folder(spark, 'blend_weights_logloss', out_dir)}/result")
     schema = T.StructType([T.StructField("model", T.StringType()), T.StructField("weight", T.DoubleType()),
                            T.StructField("objective", T.DoubleType())])
     return spark.createDataFrame([(mo, float(w), float(objective)) for mo, w in zip(models, weights)], schema)
 
 
-def blend_submission(spark: SparkSession, table_dir: str, weights: dict[str, float] | None = None) -> DataFrame:
-    return blend_ops.blend_submission(average_folds(spark, table_dir), weights or SUBMISSION_BLEND)
+def blend_submission(spark: SparkSession, table_dir: str, weights: dict[str, float] | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Blend of fold-averaged test probabilities; the submission CSV (id, label by id) goes to a new run folder."""
+    run = run_folder(spark, "blend_submission", out_dir)
+    blended = materialize(blend_ops.blend_submission(average_folds(spark, table_dir), weights or SUBMISSION_BLEND),
+                          f"{run}/blend")
+    sinks.write_submission(blended, f"{run}/submission")
+    return blended
 
 
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.

@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postsift.operators import folds as fold_ops
 from postsift.operators import model as ml
-from postsift.plans.learning import training_folds
+from postsift.plans.learning import load_run_models, training_folds
 from postsift.plans.postings import K_FOLDS
-from postsift.session import job_folder, table_path
+from postsift.session import job_folder, run_folder, table_path
+from postsift.sources import sinks
 from postsift.streaming import jobs
 
 
@@ -50,13 +54,29 @@ def stream_vocabulary_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return jobs.stream_vocabulary_counts(spark, src, *_folders(spark, "vocabulary_counts", src))
 
 
+def stored_models(spark: SparkSession, table_dir: str, base: str) -> dict[str, PipelineModel]:
+    """The run models of a scoring stream: the first complete stored set below base, else fitted now.
+
+    A set counts once its `ready` record exists, which is written after every
+    model of the set; a set left half-written by a crash is never read.
+    """
+    try:
+        first = (spark.read.text(f"{base}/model_sets/*/ready").select(F.col("_metadata.file_path").alias("p"))
+                 .orderBy("p").first())
+    except AnalysisException:
+        first = None
+    if first is not None:
+        return load_run_models(first["p"].rsplit("/ready/", 1)[0])
+    set_dir = run_folder(spark, "model_set", f"{base}/model_sets")
+    for run, model in ml.fit_runs(training_folds(spark, table_dir), K_FOLDS).items():
+        model.write().save(f"{set_dir}/models/{run}")
+    sinks.write_result_record(spark, {"runs": fold_ops.run_names(K_FOLDS)}, f"{set_dir}/ready")
+    return load_run_models(set_dir)
+
+
 def stream_score_postings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Fit and store the run models on the labelled postings, then score test postings as a stream."""
+    """Score test postings as a stream with stored run models (fitted once, on the first run)."""
     src = table_path(table_dir, "test_posts")
     checkpoint, out = _folders(spark, "score_postings", src)
-    model_dir = checkpoint.rsplit("/", 1)[0] + "/models"
-    models = ml.fit_runs(training_folds(spark, table_dir), K_FOLDS)
-    for run, model in models.items():
-        model.write().overwrite().save(f"{model_dir}/{run}")
-    stored = {run: PipelineModel.load(f"{model_dir}/{run}") for run in models}
-    return jobs.stream_score_postings(spark, src, stored, checkpoint, out)
+    models = stored_models(spark, table_dir, checkpoint.rsplit("/", 1)[0])
+    return jobs.stream_score_postings(spark, src, models, checkpoint, out)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # handling, and no web UI.
@@ -62,3 +64,30 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def table_path(table_dir: str, name: str) -> str:
     """Location of one parquet table inside a table folder."""
     return os.path.join(table_dir, f"{name}.parquet")
+
+
+def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """A new, unused folder for one run of a job.
+
+    Below `out_dir` when given, else below the checkpoint root. The name holds
+    the UTC start time and a random suffix, so runs never write over each other
+    and nothing has to be deleted first.
+    """
+    base = out_dir.rstrip("/") if out_dir else job_folder(spark, "runs", job)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    return f"{base}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write df as parquet to a new folder and return the table read back.
+
+    Later steps read the written files instead of recomputing df, and a lost
+    executor costs a re-read, not a rerun of the whole lineage.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    # The written schema is given back to the reader, so partition columns keep
+    # their types instead of being inferred from folder names.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -1,8 +1,9 @@
 """Sinks: the fold table, submissions, the prediction store, the metric log and result records.
 
-Every writer takes its destination as an argument. Writers that replace a
-whole output use overwrite; writers of logs append, and carry the run id so a
-rerun can be told apart.
+Every writer takes its destination as an argument. Writers of whole outputs
+expect a new folder (see `session.run_folder`) and never replace an existing
+one; writers of logs and of the prediction store append, and their rows carry
+a timestamp so a rerun can be told apart.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 def write_fold_table(folds: DataFrame, path: str) -> None:
     """The fold table as parquet partitioned by fold (reads of one fold prune the rest)."""
-    folds.write.mode("overwrite").partitionBy("fold").parquet(path)
+    folds.write.mode("errorifexists").partitionBy("fold").parquet(path)
 
 
 def read_fold(spark: SparkSession, path: str, fold: int | None = None) -> DataFrame:
@@ -24,8 +25,12 @@ def read_fold(spark: SparkSession, path: str, fold: int | None = None) -> DataFr
 
 
 def write_submission(df: DataFrame, path: str) -> None:
-    """CSV of id, label without header or index, sorted by id."""
-    df.select("id", "label").orderBy("id").write.mode("overwrite").option("header", False).csv(path)
+    """CSV of id, label without header or index, sorted by id.
+
+    The sort is a range-partitioned shuffle: part files in name order hold
+    ascending id ranges, so reading them in order gives the sorted file.
+    """
+    df.select("id", "label").orderBy("id").write.mode("errorifexists").option("header", False).csv(path)
 
 
 def append_predictions(df: DataFrame, path: str) -> None:
@@ -43,8 +48,14 @@ def append_metric_log(df: DataFrame, path: str) -> None:
 def write_result_record(spark: SparkSession, record: dict, path: str) -> None:
     """One JSON record (models, objective, method, weights, score ...) written as a single-row table."""
     spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "record string") \
-        .write.mode("overwrite").text(path)
+        .coalesce(1).write.mode("errorifexists").text(path)
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """A report or table as parquet in a new folder."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Rejected rows with their status, partitioned by status."""
+    df.write.mode("errorifexists").partitionBy("status").parquet(path)

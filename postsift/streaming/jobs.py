@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,6 +30,7 @@ from postsift.operators.store import STORE_KEY, usable
 from postsift.sources.tables import METRIC_LOG, PREDICTIONS, TEST_POSTS
 
 BATCH_COL = "_batch"
+ATTEMPT_COL = "_attempt"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -56,9 +58,14 @@ def run_available(df: DataFrame, checkpoint: str, out: str, mode: str = "append"
 
 
 def batch_folder_writer(out: str):
-    """foreachBatch function writing micro-batch b to out/_batch=b, replacing it if b is replayed."""
+    """foreachBatch function writing micro-batch b to a new folder out/_batch=b/_attempt=<random>.
+
+    A micro-batch replayed after a restart holds the same rows as before (same
+    input offsets, same state version), so a second attempt adds copies of rows
+    already written; readers keep one row per key and nothing is ever deleted.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COL}={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{out}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}")
     return write
 
 
@@ -68,7 +75,7 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str], schema: T.Str
         rows = spark.read.parquet(out)
     except Exception:
         return spark.createDataFrame([], schema)
-    cols = [c for c in rows.columns if c not in keys and c != BATCH_COL]
+    cols = [c for c in rows.columns if c not in keys and c not in (BATCH_COL, ATTEMPT_COL)]
     latest = F.max(F.struct(F.col(BATCH_COL), *[F.col(c) for c in cols])).alias("k")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"k.{c}").alias(c) for c in cols])
 
