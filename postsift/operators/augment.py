@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postsift.functions.hashing import hash64, top_bits, unit_draw
 from postsift.functions.text import split_items
 from postsift.operators.rank import id_bucket, two_level_rank
-from postsift.operators.vocab import MASK_ID, MAX_LEN, SEP_ID
+from postsift.operators.vocab import CLS_ID, MASK_ID, MAX_LEN, PAD_ID, SEP_ID
 
 SEED = 0
 IGNORE_INDEX = -100
@@ -77,31 +77,35 @@ def content_len(mask: Column) -> Column:
     return F.aggregate(mask, F.lit(0), lambda a, x: a + x) - 2
 
 
-def _is_content(i: Column, token: Column, mask: Column) -> Column:
-    """A content position: attended, not the leading [CLS] (position 0), not [SEP]."""
-    return (i >= 1) & (mask == 1) & (token != SEP_ID)
+def _content(ids: Column, lc: Column) -> Column:
+    """The content ids of an encoded row: positions 1..lc, between [CLS] and [SEP]."""
+    return F.slice(ids, 2, F.greatest(lc, F.lit(0)))
+
+
+def _frame(content: Column, lc: Column, first: Column, last: Column, pad: Column) -> Column:
+    """first, content, last, then padding up to MAX_LEN (a row of lc content values)."""
+    return F.concat(F.array(first), content, F.array(last), F.array_repeat(pad, F.lit(MAX_LEN - 2) - lc))
 
 
 def mask_tokens(encoded: DataFrame, ratio: float = 0.1, seed: int = SEED, mask_id: int = MASK_ID) -> DataFrame:
     """Replace floor(ratio * L_c) distinct content positions (1..L_c) by the mask id.
 
     Positions are those with the smallest hash of (seed, id, copy, position);
-    originals (copy 0) are returned unchanged. The positions are sorted once by
-    (non-content, hash); the first k are masked with slice(), and the array is
-    put back in position order, so no per-position step rescans the row.
+    originals (copy 0) are returned unchanged. Only the content positions are
+    keyed and sorted -- padding, [CLS] and [SEP] are put back around them --
+    and the first k are masked with slice(), so no per-position step rescans
+    the row and short texts cost little however long the padded row is.
     """
     lc = content_len(F.col("attention_mask"))
-    k = F.when(F.col("copy") > 0, F.floor(F.lit(float(ratio)) * lc.cast("double"))).otherwise(F.lit(0)).cast("int")
-    zipped = F.arrays_zip(F.col("input_ids").alias("t"), F.col("attention_mask").alias("m"))
-    keyed = F.transform(zipped, lambda z, i: F.struct(
-        F.when(_is_content(i, z["t"], z["m"]), F.lit(0)).otherwise(F.lit(1)).alias("nc"),
-        hash64(F.lit(seed), F.col("id"), F.col("copy"), i).alias("h"),
-        i.alias("i"), z["t"].alias("t")))
+    k = F.floor(F.lit(float(ratio)) * lc.cast("double")).cast("int")
+    keyed = F.transform(_content(F.col("input_ids"), lc), lambda t, j: F.struct(
+        hash64(F.lit(seed), F.col("id"), F.col("copy"), j + 1).alias("h"), j.alias("j"), t.alias("t")))
     ordered = F.array_sort(keyed)
-    chosen = F.transform(F.slice(ordered, 1, k), lambda s: F.struct(s["i"].alias("i"), F.lit(mask_id).alias("t")))
-    rest = F.transform(F.slice(ordered, k + 1, MAX_LEN * 64), lambda s: F.struct(s["i"].alias("i"), s["t"].alias("t")))
-    ids = F.transform(F.array_sort(F.concat(chosen, rest)), lambda s: s["t"])
-    return encoded.withColumn("input_ids", ids)
+    chosen = F.transform(F.slice(ordered, 1, k), lambda s: F.struct(s["j"].alias("j"), F.lit(mask_id).alias("t")))
+    rest = F.transform(F.slice(ordered, k + 1, MAX_LEN), lambda s: F.struct(s["j"].alias("j"), s["t"].alias("t")))
+    content = F.transform(F.array_sort(F.concat(chosen, rest)), lambda s: s["t"])
+    masked = _frame(content, lc, F.lit(CLS_ID), F.lit(SEP_ID), F.lit(PAD_ID))
+    return encoded.withColumn("input_ids", F.when(F.col("copy") > 0, masked).otherwise(F.col("input_ids")))
 
 
 def epoch_batches(rows: DataFrame, epochs: int = 10, batch: int = 16, seed: int = SEED) -> DataFrame:
@@ -121,6 +125,8 @@ def mlm_examples(encoded: DataFrame, vocab_words: int, epochs: int = 10, p: floa
     A content position is selected with probability p; a selected position
     becomes the mask id (0.8), a random vocabulary word (0.1) or stays (0.1).
     labels hold the original id at selected positions and -100 elsewhere.
+    Only content positions are drawn for; [CLS], [SEP] and padding are put
+    back around them and are never selected.
     """
     rows = encoded.select("id", "input_ids", "attention_mask",
                           F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
@@ -128,19 +134,23 @@ def mlm_examples(encoded: DataFrame, vocab_words: int, epochs: int = 10, p: floa
     def draw(tag: str, i: Column) -> Column:
         return unit_draw(F.lit(seed), F.lit(tag), F.col("epoch"), F.col("id"), i)
 
-    def position(z: Column, i: Column) -> Column:
-        t = z["t"]
-        sel = _is_content(i, t, z["m"]) & (draw("select", i) < F.lit(p))
+    def position(t: Column, j: Column) -> Column:
+        i = j + 1
+        sel = draw("select", i) < F.lit(p)
         v = draw("action", i)
         rnd = (F.lit(first_word_id) + F.pmod(hash64(F.lit(seed), F.lit("token"), F.col("epoch"), F.col("id"), i),
                                              F.lit(max(vocab_words, 1)).cast("long"))).cast("int")
-        new = F.when(~sel, t).when(v < 0.8, F.lit(mask_id)).when(v < 0.9, rnd).otherwise(t)
-        return F.struct(new.alias("new"), F.when(sel, t).otherwise(F.lit(IGNORE_INDEX)).alias("label"))
+        new = F.when(v < 0.8, F.lit(mask_id)).when(v < 0.9, rnd).otherwise(t)
+        return F.when(sel, F.struct(new.alias("new"), t.alias("label"))) \
+            .otherwise(F.struct(t.alias("new"), F.lit(IGNORE_INDEX).alias("label")))
 
-    zipped = F.arrays_zip(F.col("input_ids").alias("t"), F.col("attention_mask").alias("m"))
-    done = rows.select("epoch", "id", "attention_mask", F.transform(zipped, position).alias("_r"))
-    return done.select(
+    lc = content_len(F.col("attention_mask"))
+    drawn = rows.select("epoch", "id", "attention_mask", lc.alias("_lc"),
+                        F.transform(_content(F.col("input_ids"), lc), position).alias("_r"))
+    ignore = F.lit(IGNORE_INDEX)
+    return drawn.select(
         F.col("epoch").cast("int"), "id",
-        F.transform("_r", lambda r: r["new"]).alias("input_ids"),
+        _frame(F.transform("_r", lambda r: r["new"]), F.col("_lc"), F.lit(CLS_ID), F.lit(SEP_ID), F.lit(PAD_ID))
+        .alias("input_ids"),
         "attention_mask",
-        F.transform("_r", lambda r: r["label"]).alias("labels"))
+        _frame(F.transform("_r", lambda r: r["label"]), F.col("_lc"), ignore, ignore, ignore).alias("labels"))

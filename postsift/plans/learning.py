@@ -138,15 +138,16 @@ def predict_test_submission(spark: SparkSession, table_dir: str, model_dir: str
 
     With `model_dir` (a folder left by train_cross_validated) its stored run
     models are used and missing runs are skipped; without it the runs are fitted
-    here and stored in the run folder. The run folder receives models/<run>
-    (when fitted here), predictions/ (per-run rows and the average as run
+    here and stored in the run folder. The run folder receives folds/ and
+    models/<run> (when fitted here), predictions/ (per-run rows and the average as run
     'avg', split 'test') and submission/ (CSV of id, label, no header, by id).
     """
     run_dir = run_folder(spark, "predict_test_submission", out_dir)
     if model_dir:
         models = load_run_models(model_dir)
     else:
-        models = ml.fit_runs(training_folds(spark, table_dir), K_FOLDS)
+        folds = materialize(training_folds(spark, table_dir), f"{run_dir}/folds", ("fold",))
+        models = ml.fit_runs(folds, K_FOLDS)
         for run, model in models.items():
             model.write().save(f"{run_dir}/models/{run}")
     if not models:
