@@ -146,6 +146,9 @@ BEST_EPOCH_SCHEMA = T.StructType([
     T.StructField("best_epoch", T.IntegerType()), T.StructField("best_loss", T.DoubleType()),
     T.StructField("last_epoch", T.IntegerType()), T.StructField("last_loss", T.DoubleType()),
 ])
+# What the state function emits: the result plus a flag for a NaN last loss,
+# since a NaN in a pandas frame reaches Spark as null.
+BEST_EPOCH_EMIT_SCHEMA = T.StructType(BEST_EPOCH_SCHEMA.fields + [T.StructField("last_nan", T.BooleanType())])
 EPOCH_STATE_SCHEMA = T.StructType([T.StructField("epochs", T.StringType())])
 
 
@@ -164,19 +167,21 @@ def _track_best(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
     best_loss, best_epoch = min(finite) if finite else (None, None)
     last_epoch, last_loss = items[-1]
     yield pd.DataFrame([{"model": key[0], "run": key[1], "best_epoch": best_epoch, "best_loss": best_loss,
-                         "last_epoch": last_epoch, "last_loss": last_loss}])
+                         "last_epoch": last_epoch, "last_loss": last_loss, "last_nan": last_loss != last_loss}])
 
 
 def best_epoch_stream(source: DataFrame) -> DataFrame:
     losses = source.where(F.col("name") == F.when(F.col("run") == ALL_RUN, "train_loss").otherwise("valid_loss"))
     return losses.select("model", "run", "epoch", "logged_at", "value").groupBy("model", "run").applyInPandasWithState(
-        _track_best, BEST_EPOCH_SCHEMA, EPOCH_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        _track_best, BEST_EPOCH_EMIT_SCHEMA, EPOCH_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def stream_best_epoch(spark: SparkSession, source_path: str, checkpoint: str, out: str) -> DataFrame:
     run_available(best_epoch_stream(read_stream(spark, source_path, METRIC_LOG)), checkpoint, out, "update",
                   batch_folder_writer(out))
-    return latest_per_key(spark, out, ["model", "run"], BEST_EPOCH_SCHEMA).select(*BEST_EPOCH_SCHEMA.names)
+    latest = latest_per_key(spark, out, ["model", "run"], BEST_EPOCH_EMIT_SCHEMA)
+    last_loss = F.when(F.col("last_nan"), F.lit(float("nan"))).otherwise(F.col("last_loss"))
+    return latest.withColumn("last_loss", last_loss).select(*BEST_EPOCH_SCHEMA.names)
 
 
 # Running word counts of unlabelled postings.
