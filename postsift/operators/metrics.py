@@ -7,6 +7,8 @@ counts per (model, class) leave before the shuffle, however many rows a model ha
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -231,29 +233,79 @@ def log_loss_by_model(oof: DataFrame, sample_weight: DataFrame) -> DataFrame:
         F.avg(nll).alias("log_loss_unweighted"))
 
 
+# Per-pair values summed over ids by model_agreement, in this order.
+_PAIR_SUMS = ["n", "agree", "wrong", "sa", "sb", "saa", "sbb", "sab"]
+_PAIR_SCHEMA = ("model_a string, model_b string, n bigint, agree bigint, agreement double, both_wrong bigint, "
+                "corr_p_true double")
+
+
 def model_agreement(oof: DataFrame) -> DataFrame:
     """Pairwise agreement of models on common ids.
 
-    An equi-join on id between the rows of two different models; an id has at
-    most one out-of-fold row per model, so each id yields at most
-    models x (models - 1) / 2 pairs whatever the data size.
+    The models are a short list (collected once). Rows are gathered to one row
+    per id holding each model's (pred, p_true), at most one per model. For every
+    id one vector holds, per pair of models, the counts and p_true sums that
+    the pair's statistics need (zero unless both models hold the id); Spark ML's
+    Summarizer adds these vectors up in one aggregate that tasks combine before
+    the shuffle, along with the per-pair minimum and maximum of p_true that tell
+    a zero variance exactly. No row per (id, pair) is emitted, and the driver
+    only turns the few summed numbers into one row per pair.
     """
-    a = oof.select("id", "jobflag", F.col("model").alias("model_a"), F.col("pred").alias("pred_a"),
-                   F.col("p_true").alias("pt_a"))
-    b = oof.select("id", F.col("model").alias("model_b"), F.col("pred").alias("pred_b"),
-                   F.col("p_true").alias("pt_b"))
-    pairs = a.join(b, "id").where(F.col("model_a") < F.col("model_b"))
-    agg = pairs.groupBy("model_a", "model_b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum((F.col("pred_a") == F.col("pred_b")).cast("long")).alias("agree"),
-        F.sum(((F.col("pred_a") != F.col("jobflag")) & (F.col("pred_b") != F.col("jobflag"))).cast("long"))
-        .alias("both_wrong"),
-        F.corr("pt_a", "pt_b").alias("_corr"),
-        F.var_samp("pt_a").alias("_va"), F.var_samp("pt_b").alias("_vb"))
-    corr = F.when((F.col("n") < 2) | (F.col("_va") == 0) | (F.col("_vb") == 0) | F.isnan("_corr"), F.lit(None)) \
-        .otherwise(F.col("_corr"))
-    return agg.select("model_a", "model_b", "n", "agree", (F.col("agree") / F.col("n")).alias("agreement"),
-                      "both_wrong", corr.cast("double").alias("corr_p_true"))
+    # Read twice (the model list, then the sums): written once to the checkpoint folder.
+    narrow = oof.select("model", "id", "jobflag", "pred", "p_true").checkpoint()
+    return _agreement_rows(oof.sparkSession, narrow)
+
+
+def _agreement_rows(spark, oof: DataFrame) -> DataFrame:
+    models = [r["model"] for r in oof.select("model").distinct().orderBy("model").collect()]
+    pairs = [(i, j) for i in range(len(models)) for j in range(i + 1, len(models))]
+    if not pairs:
+        return spark.createDataFrame([], _PAIR_SCHEMA)
+    cols = [F.max(F.when(F.col("model") == m, F.struct("pred", "p_true"))).alias(f"_m{i}")
+            for i, m in enumerate(models)]
+    per_id = oof.groupBy("id").agg(F.max("jobflag").alias("jobflag"), *cols)
+    held = per_id.select("jobflag", F.array(*[F.col(f"_m{i}") for i in range(len(models))]).alias("held"))
+    index = F.array(*[F.array(F.lit(i + 1), F.lit(j + 1)) for i, j in pairs])
+    inf = float("inf")
+
+    def pair_values(x: Column) -> Column:
+        a, b = x["a"], x["b"]
+        both = a.isNotNull() & b.isNotNull()
+        pa, pb = a["p_true"], b["p_true"]
+        y = F.col("jobflag")
+
+        def on_both(v: Column, other: float = 0.0) -> Column:
+            return F.when(both, v.cast("double")).otherwise(F.lit(other))
+        sums = [F.lit(1.0), (a["pred"] == b["pred"]).cast("double"),
+                ((a["pred"] != y) & (b["pred"] != y)).cast("double"), pa, pb, pa * pa, pb * pb, pa * pb]
+        return F.array(*[on_both(v) for v in sums], on_both(pa, inf), on_both(pb, inf),
+                       on_both(pa, -inf), on_both(pb, -inf))
+
+    matched = F.transform(index, lambda ij: F.struct(F.element_at("held", ij[0]).alias("a"),
+                                                     F.element_at("held", ij[1]).alias("b")))
+    values = held.select("jobflag", matched.alias("ab")).select(
+        array_to_vector(F.flatten(F.transform("ab", pair_values))).alias("v"))
+    width = len(_PAIR_SUMS) + 4
+    summary = values.select(Summarizer.metrics("sum", "min", "max").summary(F.col("v")).alias("s")).select(
+        vector_to_array("s.sum").alias("t"), vector_to_array("s.min").alias("lo"),
+        vector_to_array("s.max").alias("hi"))
+    names = F.array(*[F.struct(F.lit(models[i]).alias("model_a"), F.lit(models[j]).alias("model_b"),
+                               F.lit(k * width + 1).alias("o")) for k, (i, j) in enumerate(pairs)])
+    per_pair = summary.select("t", "lo", "hi", F.explode(names).alias("p"))
+    o = F.col("p.o")
+    v = {name: F.element_at("t", o + pos) for pos, name in enumerate(_PAIR_SUMS)}
+    base = len(_PAIR_SUMS)
+    flat_a = F.element_at("lo", o + base) == F.element_at("hi", o + base + 2)
+    flat_b = F.element_at("lo", o + base + 1) == F.element_at("hi", o + base + 3)
+    n = v["n"]
+    cov = n * v["sab"] - v["sa"] * v["sb"]
+    var_a, var_b = n * v["saa"] - v["sa"] * v["sa"], n * v["sbb"] - v["sb"] * v["sb"]
+    corr = F.when((n >= 2) & ~flat_a & ~flat_b & (var_a > 0) & (var_b > 0),
+                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
+    return per_pair.where(n > 0).select(
+        "p.model_a", "p.model_b", F.round(n).cast("long").alias("n"), F.round(v["agree"]).cast("long").alias("agree"),
+        (F.round(v["agree"]) / F.round(n)).alias("agreement"), F.round(v["wrong"]).cast("long").alias("both_wrong"),
+        corr.cast("double").alias("corr_p_true"))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
