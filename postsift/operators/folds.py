@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.functions.hashing import md5_key
-from postsift.operators.rank import two_level_rank
+from postsift.operators.rank import two_level_rank_and_sizes
 
 ALL_RUN = "A"
 # Hex digits of the md5 sort key used as the rank bucket (16^4 buckets per class).
@@ -23,11 +23,11 @@ BUCKET_HEX_DIGITS = 4
 def stratified_kfold(labelled: DataFrame, k: int = 4, seed: int = 3, label_col: str = "jobflag") -> DataFrame:
     """Add `fold` in 0..k-1 to labelled rows (one row per id)."""
     keyed = labelled.withColumn("_key", md5_key(F.lit(seed), F.col("id")))
-    ranked = two_level_rank(keyed, [label_col], [F.col("_key"), F.col("id")],
-                            F.substring("_key", 1, BUCKET_HEX_DIGITS), "_rank")
-    sizes = labelled.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n"))
+    # Class sizes come from the rank's own (class, bucket) counts: no extra pass.
+    ranked, sizes = two_level_rank_and_sizes(keyed, [label_col], [F.col("_key"), F.col("id")],
+                                             F.substring("_key", 1, BUCKET_HEX_DIGITS), "_rank")
     before = Window.orderBy(label_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(label_col, (F.coalesce(F.sum("_n").over(before), F.lit(0)) % k).alias("_offset"))
+    offsets = sizes.select(label_col, (F.coalesce(F.sum("_size").over(before), F.lit(0)) % k).alias("_offset"))
     return (ranked.join(F.broadcast(offsets), label_col)
             .withColumn("fold", ((F.col("_offset") + F.col("_rank") - 1) % k).cast("int"))
             .drop("_key", "_rank", "_offset"))

@@ -30,7 +30,9 @@ def _class_pairs() -> Column:
 def confusion_counts(oof: DataFrame, keys: list[str]) -> DataFrame:
     """n per (keys, jobflag, pred) for all 16 pairs of each key present, zeros included."""
     counts = oof.groupBy(*keys, "jobflag", "pred").agg(F.count(F.lit(1)).alias("n"))
-    grid = oof.select(*keys).distinct().select(*keys, F.explode(_class_pairs()).alias("_p")) \
+    # Every row lands in some count, so the keys present are those of the small
+    # count table; the input is aggregated once and never read a second time.
+    grid = counts.select(*keys).distinct().select(*keys, F.explode(_class_pairs()).alias("_p")) \
         .select(*keys, "_p.jobflag", "_p.pred")
     return grid.join(counts, [*keys, "jobflag", "pred"], "left").select(
         *keys, "jobflag", "pred", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
@@ -157,13 +159,16 @@ def probability_histogram(oof: DataFrame) -> DataFrame:
     outside [0, 1] fall in no bin.
     """
     edges = F.array(*[F.lit(e) for e in HIST_EDGES[1:HIST_BINS]])
-    values = oof.select("model", "jobflag", "correct", F.explode("probs").alias("v")) \
-        .where((F.col("v") >= 0.0) & (F.col("v") <= 1.0))
-    binned = values.withColumn("bin", F.size(F.filter(edges, lambda e: e <= F.col("v"))).cast("int"))
+    values = oof.select("model", "jobflag", "correct", F.explode("probs").alias("v"))
+    in_range = (F.col("v") >= 0.0) & (F.col("v") <= 1.0)
+    # Values outside [0, 1] keep a null bin: they match no cell but keep their
+    # model in the count table, which then also gives the models of the grid.
+    binned = values.withColumn("bin", F.when(in_range, F.size(F.filter(edges, lambda e: e <= F.col("v")))
+                                             .cast("int")))
     counts = binned.groupBy("model", "jobflag", "correct", "bin").agg(F.count(F.lit(1)).alias("n"))
     cells = F.array(*[F.struct(F.lit(j).alias("jobflag"), F.lit(c).alias("correct"), F.lit(b).alias("bin"))
                       for j in CLASSES for c in (True, False) for b in range(HIST_BINS)])
-    grid = oof.select("model").distinct().select("model", F.explode(cells).alias("_c")) \
+    grid = counts.select("model").distinct().select("model", F.explode(cells).alias("_c")) \
         .select("model", "_c.jobflag", "_c.correct", "_c.bin")
     full = grid.join(counts, ["model", "jobflag", "correct", "bin"], "left") \
         .withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))

@@ -17,14 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def two_level_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
-                   bucket: Column, rank_col: str = "rank") -> DataFrame:
-    """Add `rank_col` = 1-based position of the row in its group, by order_cols.
-
-    `bucket` must be non-decreasing along order_cols inside a group. The count
-    table has at most (groups x distinct buckets) rows; callers pick buckets with
-    a fixed number of values (such as 2^16), so it is broadcast.
-    """
+def two_level_rank_and_sizes(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
+                             bucket: Column, rank_col: str = "rank") -> tuple[DataFrame, DataFrame]:
+    """two_level_rank, plus the size of every group (group_cols, _size) from the same count table."""
     group_cols = list(group_cols)
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -34,9 +29,22 @@ def two_level_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
                             (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
     local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     numbered = tagged.withColumn("_local", F.row_number().over(local))
-    return (numbered.join(F.broadcast(offsets), [*group_cols, "_bucket"])
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_bucket", "_offset", "_local"))
+    ranked = (numbered.join(F.broadcast(offsets), [*group_cols, "_bucket"])
+              .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
+              .drop("_bucket", "_offset", "_local"))
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_size"))
+    return ranked, sizes
+
+
+def two_level_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
+                   bucket: Column, rank_col: str = "rank") -> DataFrame:
+    """Add `rank_col` = 1-based position of the row in its group, by order_cols.
+
+    `bucket` must be non-decreasing along order_cols inside a group. The count
+    table has at most (groups x distinct buckets) rows; callers pick buckets with
+    a fixed number of values (such as 2^16), so it is broadcast.
+    """
+    return two_level_rank_and_sizes(df, group_cols, order_cols, bucket, rank_col)[0]
 
 
 def id_bucket(df: DataFrame, group_cols: Sequence[str], id_col: str = "id", bits: int = 16) -> DataFrame:
