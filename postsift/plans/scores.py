@@ -368,6 +368,44 @@ SELECT model, count(*) AS n, sum(weight * nll) / sum(weight) AS log_loss, avg(nl
 FROM r GROUP BY model
 """
 
+MODEL_LEADERBOARD_SQL = "WITH " + sp.CONFUSION_CTE + "," + FOLD_F1_CTE + "," + sp.WEIGHTS_CTE + """,
+cv AS (SELECT model, CAST(count(*) AS INTEGER) AS n_folds, avg(f1) AS cv_f1 FROM ff GROUP BY model),
+acc AS (SELECT model, count(*) AS n, avg(CAST(correct AS DOUBLE)) AS accuracy FROM oof GROUP BY model),
+ll AS (SELECT oof.model, sum(sw.weight * -ln(least(greatest(oof.p_true / list_sum(oof.probs), 1e-15), 1 - 1e-15)))
+              / sum(sw.weight) AS log_loss
+       FROM oof JOIN sw USING (id) GROUP BY oof.model),
+a AS (SELECT DISTINCT model FROM store WHERE split = 'test' AND run = 'A')
+SELECT cv.model, cv.n_folds, acc.n / (SELECT count(*) FROM L) AS coverage, cv.cv_f1, mf1.macro_f1 AS pooled_f1,
+       acc.accuracy, ll.log_loss, a.model IS NOT NULL AS has_all_run,
+       CAST(row_number() OVER (ORDER BY cv.cv_f1 DESC, cv.model) AS INTEGER) AS rank
+FROM cv JOIN acc USING (model) JOIN mf1 USING (model) LEFT JOIN ll USING (model) LEFT JOIN a USING (model)
+"""
+
+PREDICTED_CLASS_SHARES_SQL = "WITH " + sp.OOF_CTE + """,
+t AS (SELECT model, id, CASE WHEN run = 'A' THEN 2.0 ELSE 1.0 END AS w, probs FROM store WHERE split = 'test'),
+avg_probs AS (
+  SELECT model, id, [sum(w * probs[1]) / sum(w), sum(w * probs[2]) / sum(w), sum(w * probs[3]) / sum(w),
+                     sum(w * probs[4]) / sum(w)] AS probs
+  FROM t GROUP BY model, id
+),
+rows_ AS (
+  SELECT model, 'valid' AS split, pred, jobflag FROM oof
+  UNION ALL
+  SELECT model, 'test' AS split, CAST(list_position(probs, list_max(probs)) AS INTEGER) AS pred, NULL AS jobflag
+  FROM avg_probs
+),
+totals AS (SELECT model, split, count(*) AS n_rows FROM rows_ GROUP BY model, split),
+grid AS (SELECT model, split, n_rows, range AS cls FROM totals, range(1, 5))
+SELECT g.model, g.split, CAST(g.cls AS INTEGER) AS jobflag,
+       (SELECT count(*) FROM rows_ r WHERE r.model = g.model AND r.split = g.split AND r.pred = g.cls) AS n_pred,
+       (SELECT count(*) FROM rows_ r WHERE r.model = g.model AND r.split = g.split AND r.pred = g.cls)
+         / g.n_rows AS share_pred,
+       CASE WHEN g.split = 'valid' THEN
+         (SELECT count(*) FROM rows_ r WHERE r.model = g.model AND r.split = 'valid' AND r.jobflag = g.cls)
+         / g.n_rows END AS share_true
+FROM grid g
+"""
+
 CROSS_ENTROPY_SQL = "WITH " + sp.OOF_CTE + "," + sp.WEIGHTS_CTE + f""",
 r AS (SELECT oof.model, cw.weight AS w, {sp.CE_ROW} AS ce FROM oof JOIN cw USING (jobflag))
 SELECT model, sum(w * ce) AS ce_sum, sum(w * ce) / sum(w) AS ce_mean, avg(ce) AS ce_plain FROM r GROUP BY model
