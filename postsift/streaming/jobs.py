@@ -93,9 +93,22 @@ def stream_clean_test_posts(spark: SparkSession, source_path: str, checkpoint: s
 
 # De-duplicating stored probabilities.
 
-def prediction_dedup_stream(source: DataFrame) -> DataFrame:
-    """Usable rows, one per store key; repeats written after a restart are dropped (state per key)."""
-    return source.where(usable(F.col("probs"))).dropDuplicates(STORE_KEY)
+# How late a repeat of a store row may arrive, by written_at, and still be
+# dropped inside the stream. Keys older than this leave the state, so the state
+# holds the keys of one such window instead of every key ever written.
+DEDUP_DELAY = "7 days"
+
+
+def prediction_dedup_stream(source: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Usable rows, one per store key; repeats written after a restart are dropped.
+
+    Dropping uses state per key bounded by a watermark on written_at. A repeat
+    later than `delay` reaches the output table as a second row; readers of the
+    table keep one row per key (see stream_prediction_dedup), so the result is
+    the same either way.
+    """
+    return source.where(usable(F.col("probs"))).withWatermark("written_at", delay) \
+        .dropDuplicatesWithinWatermark(STORE_KEY)
 
 
 def stream_prediction_dedup(spark: SparkSession, source_path: str, checkpoint: str, out: str) -> DataFrame:
