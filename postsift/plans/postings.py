@@ -129,7 +129,7 @@ def repeated_postings_report(spark: SparkSession, table_dir: str) -> DataFrame:
         "first_at", "last_at")
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# SQL statements (DuckDB, tables as views) stating what the jobs above return.
 
 CLEAN_DESCRIPTIONS_SQL = f"""
 SELECT 'train' AS source, id, {sp.clean_sql('description')} AS description FROM train_posts

@@ -281,7 +281,7 @@ def blend_submission(spark: SparkSession, table_dir: str, weights: dict[str, flo
     return blended
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# SQL statements (DuckDB, tables as views) stating what the jobs above return.
 
 LOAD_PREDICTION_STORE_SQL = "WITH " + sp.STORE_CTE + "\nSELECT model, run, split, id, probs, written_at FROM store"
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL statements (DuckDB dialect).
+"""Shared pieces of the SQL statements that restate the jobs (DuckDB dialect).
 
 The statements restate what a job returns, independently of the Spark code,
 over the project's tables registered as views under their own names. They

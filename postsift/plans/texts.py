@@ -125,7 +125,7 @@ def vocabulary_size_estimate(spark: SparkSession, table_dir: str) -> DataFrame:
     return voc.vocabulary_size_estimate(plain_texts(spark, table_dir))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# SQL statements (DuckDB, tables as views) stating what the jobs above return.
 
 URL_TOKEN_COUNTS_SQL = "WITH " + sp.LABELLED_CTE + """,
 rows AS (SELECT jobflag, description FROM L UNION ALL SELECT 0 AS jobflag, description FROM test_posts),

@@ -77,7 +77,7 @@ SCHEMAS = {
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     def simple(dt: T.DataType) -> str:
-        # Nullability of array elements is not part of the contract.
+        # Nullability of array elements is not checked.
         if isinstance(dt, T.ArrayType):
             return f"array<{simple(dt.elementType)}>"
         return dt.simpleString()
