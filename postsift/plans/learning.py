@@ -276,7 +276,8 @@ def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = DEFA
 
     def folds_for(seed: int) -> DataFrame:
         if seed not in folds_by_seed:
-            folds_by_seed[seed] = training_folds(spark, table_dir, seed).persist()
+            # Every trial with this seed fits four runs on it: kept in the checkpoint folder.
+            folds_by_seed[seed] = training_folds(spark, table_dir, seed).checkpoint()
         return folds_by_seed[seed]
 
     settings = [trial_settings(p) for *_, p in plan]
@@ -293,12 +294,8 @@ def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = DEFA
         cv = per_fold.agg(F.avg("macro_f1")).first()[0]
         return (g, int(t), name, float(cv), float(smoothing), int(seed))
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, range(len(plan))))
-    finally:
-        for df in folds_by_seed.values():
-            df.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, range(len(plan))))
     return spark.createDataFrame(results, GRID_RESULT)
 
 
