@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.functions.hashing import hash64, top_bits, unit_draw
-from postsift.functions.text import split_items
+from postsift.functions.text import split_items, strip_html
 from postsift.operators.rank import id_bucket, two_level_rank
-from postsift.operators.vocab import CLS_ID, MASK_ID, MAX_LEN, PAD_ID, SEP_ID
+from postsift.operators.vocab import CLS_ID, MASK_ID, MAX_LEN, PAD_ID, SEP_ID, encode_sequences
 
 SEED = 0
 IGNORE_INDEX = -100
@@ -40,13 +40,18 @@ def oversample_to_max(labelled: DataFrame, label_col: str = "jobflag") -> DataFr
     return originals.unionByName(copies).withColumn("is_augmented", F.col("copy") > 0)
 
 
-def shuffle_items(copies: DataFrame, seed: int = SEED) -> DataFrame:
-    """id, copy, text: the '<li>' pieces of `description` in a hashed order, joined with ''."""
-    pieces = split_items(F.col("description"))
+def shuffled_items(description: Column, seed: int = SEED) -> Column:
+    """The '<li>' pieces of a description in an order hashed from (seed, id, copy, piece), joined with ''."""
+    pieces = split_items(description)
     keyed = F.transform(pieces, lambda p, i: F.struct(hash64(F.lit(seed), F.col("id"), F.col("copy"), i).alias("h"),
                                                       i.alias("i"), p.alias("p")))
     ordered = F.transform(F.array_sort(keyed), lambda s: s["p"])
-    return copies.select("id", "copy", F.array_join(ordered, "").alias("text"))
+    return F.array_join(ordered, "")
+
+
+def shuffle_items(copies: DataFrame, seed: int = SEED) -> DataFrame:
+    """id, copy, text: the '<li>' pieces of `description` in a hashed order, joined with ''."""
+    return copies.select("id", "copy", shuffled_items(F.col("description"), seed).alias("text"))
 
 
 def substitute_synonyms(copies: DataFrame, thesaurus: DataFrame, seed: int = SEED, share: float = 0.3) -> DataFrame:
@@ -154,3 +159,39 @@ def mlm_examples(encoded: DataFrame, vocab_words: int, epochs: int = 10, p: floa
         .alias("input_ids"),
         "attention_mask",
         _frame(F.transform("_r", lambda r: r["label"]), F.col("_lc"), ignore, ignore, ignore).alias("labels"))
+
+
+# Augmentation methods by letter: l = shuffle list items, s = synonyms from a
+# thesaurus, m = mask encoded tokens. Applied in the order l, strip markup, s,
+# encode, m; originals (copy 0) are never changed.
+AUGMENT_METHODS = ("l", "s", "m")
+
+
+def augment(rows: DataFrame, methods: str, vocab: DataFrame, thesaurus: DataFrame | None = None,
+            ratio: float = 0.1, seed: int = SEED) -> DataFrame:
+    """id, copy, input_ids, attention_mask, label for rows (id, copy, description, label).
+
+    `description` is the cleaned text with its list markup; copy 0 rows are
+    originals and copy > 0 rows are augmented with the methods named by the
+    letters of `methods` (see AUGMENT_METHODS). An empty string gives plain
+    repeats. Unknown letters are an error.
+    """
+    unknown = sorted(set(methods) - set(AUGMENT_METHODS))
+    if unknown:
+        raise ValueError(f"unknown augmentation method(s) {unknown}; known: {list(AUGMENT_METHODS)}")
+    if "s" in methods and thesaurus is None:
+        raise ValueError("method 's' needs a thesaurus table (word, synonyms)")
+    is_copy = F.col("copy") > 0
+    text = F.col("description")
+    if "l" in methods:
+        text = F.when(is_copy, shuffled_items(text, seed)).otherwise(text)
+    docs = rows.select("id", "copy", "label", strip_html(text).alias("text"))
+    if "s" in methods:
+        swapped = substitute_synonyms(docs.where(is_copy).select("id", "copy", "text"), thesaurus, seed)
+        copies = docs.where(is_copy).select("id", "copy", "label").join(swapped.select("id", "copy", "text"),
+                                                                         ["id", "copy"])
+        docs = docs.where(~is_copy).unionByName(copies)
+    encoded = encode_sequences(docs, vocab, keys=("id", "copy"))
+    if "m" in methods:
+        encoded = mask_tokens(encoded, ratio, seed)
+    return encoded.select("id", "copy", "input_ids", "attention_mask", "label")

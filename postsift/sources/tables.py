@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postsift.session import table_path
@@ -129,3 +130,29 @@ def thesaurus(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def grid_specs(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_named(spark, table_dir, "grid_specs")
+
+
+def _csv_reader(spark: SparkSession, schema: T.StructType):
+    """CSV with a header that must name the schema's columns; quoted fields may span lines."""
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("multiLine", True).option("escape", '"').option("mode", "FAILFAST"))
+
+
+LABELLED_CSV = T.StructType([f for f in TRAIN_POSTS.fields if f.name != "posted_at"])
+UNLABELLED_CSV = T.StructType([f for f in TEST_POSTS.fields if f.name != "posted_at"])
+
+
+def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled postings from CSV (id, description, jobflag) in the train_posts layout.
+
+    A CSV export carries no export time, so posted_at is null; the kept row of
+    an id repeated in the file is then chosen by description and jobflag.
+    """
+    rows = _csv_reader(spark, LABELLED_CSV).csv(path)
+    return rows.withColumn("posted_at", F.lit(None).cast("timestamp")).select(*TRAIN_POSTS.names)
+
+
+def read_unlabelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Unlabelled postings from CSV (id, description) in the test_posts layout, posted_at null."""
+    rows = _csv_reader(spark, UNLABELLED_CSV).csv(path)
+    return rows.withColumn("posted_at", F.lit(None).cast("timestamp")).select(*TEST_POSTS.names)
