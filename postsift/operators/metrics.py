@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postsift.functions import losses
 from postsift.functions.probs import N_CLASSES
 from postsift.operators.rank import id_bucket, two_level_rank
+from postsift.session import keep
 
 CLASSES = list(range(1, N_CLASSES + 1))
 HIST_BINS = 10
@@ -256,8 +257,8 @@ def model_agreement(oof: DataFrame) -> DataFrame:
     a zero variance exactly. No row per (id, pair) is emitted, and the driver
     only turns the few summed numbers into one row per pair.
     """
-    # Read twice (the model list, then the sums): written once to the checkpoint folder.
-    narrow = oof.select("model", "id", "jobflag", "pred", "p_true").checkpoint()
+    # Read twice (the model list, then the sums): computed once and kept.
+    narrow = keep(oof.select("model", "id", "jobflag", "pred", "p_true"), "agreement_rows")
     return _agreement_rows(oof.sparkSession, narrow)
 
 

@@ -27,7 +27,7 @@ from postsift.operators import metrics as m
 from postsift.operators import model as ml
 from postsift.plans import texts as tx
 from postsift.plans.postings import K_FOLDS, fold_table
-from postsift.session import materialize, run_folder
+from postsift.session import keep, materialize, run_folder
 from postsift.sources import sinks, tables
 
 MODEL_NAME = "postsift/naive-bayes_hashed-words"
@@ -191,7 +191,8 @@ def pretrain_embeddings(spark: SparkSession, table_dir: str, vector_size: int =
 
     Output: run, id, vector (array<double>) for every labelled and test posting.
     """
-    folds = training_folds(spark, table_dir)
+    # Five fits read the fold table: computed once and kept.
+    folds = keep(training_folds(spark, table_dir), "embedding_folds")
     test = test_rows(spark, table_dir)
     everyone = folds.select("id", "tokens").unionByName(test)
     parts = []
@@ -276,8 +277,8 @@ def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = DEFA
 
     def folds_for(seed: int) -> DataFrame:
         if seed not in folds_by_seed:
-            # Every trial with this seed fits four runs on it: kept in the checkpoint folder.
-            folds_by_seed[seed] = training_folds(spark, table_dir, seed).checkpoint()
+            # Every trial with this seed fits four runs on it: computed once and kept.
+            folds_by_seed[seed] = keep(training_folds(spark, table_dir, seed), "grid_folds")
         return folds_by_seed[seed]
 
     settings = [trial_settings(p) for *_, p in plan]

@@ -18,7 +18,7 @@ from postsift.operators import folds as fold_ops
 from postsift.operators import model as ml
 from postsift.plans.learning import load_run_models, training_folds
 from postsift.plans.postings import K_FOLDS
-from postsift.session import job_folder, run_folder, table_path
+from postsift.session import job_folder, keep, run_folder, table_path
 from postsift.sources import sinks
 from postsift.streaming import jobs
 
@@ -68,7 +68,8 @@ def stored_models(spark: SparkSession, table_dir: str, base: str) -> dict[str, P
     if first is not None:
         return load_run_models(first["p"].rsplit("/ready/", 1)[0])
     set_dir = run_folder(spark, "model_set", f"{base}/model_sets")
-    for run, model in ml.fit_runs(training_folds(spark, table_dir), K_FOLDS).items():
+    folds = keep(training_folds(spark, table_dir), "score_postings_folds")
+    for run, model in ml.fit_runs(folds, K_FOLDS).items():
         model.write().save(f"{set_dir}/models/{run}")
     sinks.write_result_record(spark, {"runs": fold_ops.run_names(K_FOLDS)}, f"{set_dir}/ready")
     return load_run_models(set_dir)

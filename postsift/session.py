@@ -95,3 +95,19 @@ def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     # The written schema is given back to the reader, so partition columns keep
     # their types instead of being inferred from folder names.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def keep(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), spread: int | None = None) -> DataFrame:
+    """df computed once and written below the checkpoint folder, read back from there.
+
+    Used where a job reads the same intermediate table several times (search
+    rounds, model fits). Unlike an eager Dataset.checkpoint(), which runs the
+    plan once to count and again to write, this runs it once; the lineage is
+    cut at the written files either way. With `spread`, rows are dealt
+    round-robin over that many files first, so a small table that feeds
+    CPU-heavy work is still read by that many tasks.
+    """
+    spark = df.sparkSession
+    if spread:
+        df = df.repartition(spread)
+    return materialize(df, run_folder(spark, name, job_folder(spark, "tables", name)), partition_by)
