@@ -110,3 +110,56 @@ SMOOTHED_ROW = ("(-list_sum(list_transform(range(1, 5), lambda c: CASE WHEN c =
                 f"THEN 0.9 * pow(1 - probs[c], 2) * {ln_sql('probs[c]')} "
                 f"ELSE (0.1 / 3) * {ln_sql('probs[c]')} END)))")
 DICE_ROW = ("(1 - (2 * (pow(1 - p_true, 2) * p_true) + 1) / ((pow(1 - p_true, 2) * p_true) + 1 + 1))")
+
+
+def _entity_map_sql() -> str:
+    """HTML named character references as a DuckDB MAP (the standard library's table plus apos)."""
+    from html.entities import name2codepoint
+    names = dict(name2codepoint)
+    names.setdefault("apos", 0x27)
+    pairs = ", ".join("'{}': '{}'".format(n, chr(c).replace("'", "''")) for n, c in sorted(names.items()))
+    return "MAP {" + pairs + "}"
+
+
+def decode_refs_sql(expr: str) -> str:
+    """Character references decoded, piece by piece after each '&' (DuckDB)."""
+    ref = "regexp_extract(p, '^(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;)', 1)"
+    body = f"regexp_replace({ref}, ';$', '')"
+    is_hex = f"(starts_with({body}, '#x') OR starts_with({body}, '#X'))"
+    is_dec = f"(starts_with({body}, '#') AND NOT {is_hex})"
+    hex_digits, dec_digits = f"{body}[3:]", f"{body}[2:]"
+    number = (f"(CASE WHEN {is_hex} AND length({hex_digits}) <= 8 THEN TRY_CAST(('0x' || {hex_digits}) AS BIGINT) "
+              f"WHEN {is_dec} AND length({dec_digits}) <= 10 THEN TRY_CAST({dec_digits} AS BIGINT) END)")
+    valid = f"({number} IS NOT NULL AND {number} > 0 AND {number} <= 1114111 AND NOT ({number} BETWEEN 55296 AND 57343))"
+    char = f"chr(CAST(CASE WHEN {valid} THEN {number} ELSE 65533 END AS INTEGER))"
+    named = f"{_entity_map_sql()}[{body}]"
+    repl = f"(CASE WHEN {is_hex} OR {is_dec} THEN {char} ELSE {named} END)"
+    piece = (f"(CASE WHEN length({ref}) > 0 AND {repl} IS NOT NULL THEN {repl} || p[length({ref}) + 1:] "
+             f"ELSE '&' || p END)")
+    parts = f"string_split({expr}, '&')"
+    decoded = f"({parts}[1] || array_to_string(list_transform({parts}[2:], lambda p: {piece}), ''))"
+    return f"(CASE WHEN contains({expr}, '&') THEN {decoded} ELSE {expr} END)"
+
+
+def strip_html_sql(expr: str) -> str:
+    """Plain text: script and style elements, comments and tags removed, references decoded (DuckDB)."""
+    s = f"regexp_replace({expr}, '(?is)<script\\b[^>]*>.*?</script\\s*>', '', 'g')"
+    s = f"regexp_replace({s}, '(?is)<style\\b[^>]*>.*?</style\\s*>', '', 'g')"
+    s = f"regexp_replace({s}, '(?s)<!--.*?-->', '', 'g')"
+    s = f"regexp_replace({s}, '<[A-Za-z/!][^>]*>', '', 'g')"
+    return decode_refs_sql(s)
+
+
+def words_sql(expr: str) -> str:
+    """Lower-cased runs of letters, digits and '_' (empty list for null)."""
+    return f"list_transform(regexp_extract_all(coalesce({expr}, ''), '[\\p{{L}}\\p{{Nd}}_]+'), lambda w: lower(w))"
+
+
+# Plain text of L and of the test postings (class 0), as the text jobs read it.
+PLAIN_CTE = LABELLED_CTE + """,
+posts AS (
+  SELECT id, jobflag, description FROM L
+  UNION ALL SELECT id, 0 AS jobflag, description FROM test_posts
+),
+plain AS (SELECT id, jobflag, """ + strip_html_sql(clean_sql("description")) + """ AS text FROM posts),
+worded AS (SELECT id, jobflag, text, """ + words_sql("text") + """ AS w FROM plain)"""

@@ -153,3 +153,66 @@ SELECT id, pos, item,
          AS n_words
 FROM x
 """
+
+STRIP_HTML_TEXT_SQL = "WITH " + sp.PLAIN_CTE + "\nSELECT id, text FROM plain"
+
+# Word counts over every plain text, ranked by count then word (code-point order).
+_VOCAB_CTE = sp.PLAIN_CTE + """,
+counts AS (SELECT t AS token, count(*) AS n FROM (SELECT unnest(w) AS t FROM worded) GROUP BY t),
+top AS (SELECT token, n, row_number() OVER (ORDER BY n DESC, token) AS r FROM counts)"""
+
+
+def vocabulary_sql(size: int) -> str:
+    return "WITH " + _VOCAB_CTE + f"""
+SELECT * FROM (VALUES ('[PAD]', 0, NULL::BIGINT), ('[UNK]', 1, NULL), ('[CLS]', 2, NULL), ('[SEP]', 3, NULL),
+                      ('[MASK]', 4, NULL)) v(token, id, n)
+UNION ALL SELECT token, CAST(r + 4 AS INTEGER) AS id, n FROM top WHERE r <= {size}
+"""
+
+
+BUILD_VOCABULARY_SQL = vocabulary_sql(VOCAB_SIZE)
+
+CONTENT_LENGTH_SQL = "WITH " + sp.PLAIN_CTE + """
+SELECT id, CAST(least(len(w), 510) AS INTEGER) AS n_tokens, len(w) > 510 AS truncated FROM worded
+"""
+
+TEXT_LENGTH_PROFILE_SQL = "WITH " + sp.PLAIN_CTE + """,
+agg AS (
+  SELECT jobflag, count(*) AS n_docs, sum(CASE WHEN len(w) = 0 THEN 1 ELSE 0 END) AS n_empty,
+         avg(length(text)) AS chars_avg, avg(len(w)) AS words_avg, max(len(w)) AS words_max,
+         sum(CASE WHEN len(w) > 510 THEN 1 ELSE 0 END) AS over_510
+  FROM worded WHERE text IS NOT NULL GROUP BY jobflag
+)
+SELECT CAST(g.range AS INTEGER) AS jobflag, coalesce(a.n_docs, 0) AS n_docs, coalesce(a.n_empty, 0) AS n_empty,
+       a.chars_avg, a.words_avg, CAST(a.words_max AS BIGINT) AS words_max, coalesce(a.over_510, 0) AS over_510,
+       a.over_510 / a.n_docs AS share_over_510
+FROM range(0, 5) g LEFT JOIN agg a ON a.jobflag = g.range
+"""
+
+# Per class of L: occurrences and containing rows of every word.
+_CLASS_WORDS_CTE = sp.PLAIN_CTE + """,
+cw AS (
+  SELECT jobflag, token, sum(c) AS n, count(*) AS docs FROM (
+    SELECT jobflag, id, t AS token, count(*) AS c FROM (SELECT jobflag, id, unnest(w) AS t FROM worded WHERE jobflag > 0)
+    GROUP BY jobflag, id, t) GROUP BY jobflag, token
+)"""
+
+CLASS_TERM_FREQUENCIES_SQL = "WITH " + _CLASS_WORDS_CTE + """,
+sizes AS (SELECT jobflag, count(*) AS rows_ FROM worded WHERE jobflag > 0 GROUP BY jobflag),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY jobflag ORDER BY n DESC, token) AS r FROM cw)
+SELECT CAST(r.jobflag AS INTEGER) AS jobflag, CAST(r.r AS INTEGER) AS rank, r.token AS word, r.n, r.docs,
+       r.docs / s.rows_ AS share
+FROM ranked r JOIN sizes s USING (jobflag) WHERE r.r <= 20
+"""
+
+OOV_TERMS_SQL = "WITH " + _VOCAB_CTE + """,
+cw AS (
+  SELECT jobflag, token, sum(c) AS n, count(*) AS docs FROM (
+    SELECT jobflag, id, t AS token, count(*) AS c FROM (SELECT jobflag, id, unnest(w) AS t FROM worded WHERE jobflag > 0)
+    GROUP BY jobflag, id, t) GROUP BY jobflag, token
+),
+outside AS (SELECT * FROM cw WHERE token NOT IN (SELECT token FROM top WHERE r <= """ + str(SMALL_VOCAB_SIZE) + """)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY jobflag ORDER BY n DESC, token) AS r FROM outside)
+SELECT CAST(jobflag AS INTEGER) AS jobflag, CAST(r AS INTEGER) AS rank, token AS word, n, docs
+FROM ranked WHERE r <= 50
+"""
