@@ -216,3 +216,19 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY jobflag ORDER BY n DESC, to
 SELECT CAST(jobflag AS INTEGER) AS jobflag, CAST(r AS INTEGER) AS rank, token AS word, n, docs
 FROM ranked WHERE r <= 50
 """
+
+ENCODE_SEQUENCES_SQL = "WITH " + _VOCAB_CTE + """,
+vocab AS (SELECT token, CAST(r + 4 AS INTEGER) AS tid FROM top WHERE r <= """ + str(VOCAB_SIZE) + """),
+pos AS (SELECT id, u.t AS token, u.i AS i FROM worded, unnest(w[1:510]) WITH ORDINALITY AS u(t, i)),
+ids AS (
+  SELECT p.id, list(coalesce(v.tid, 1) ORDER BY p.i) AS content
+  FROM pos p LEFT JOIN vocab v USING (token) GROUP BY p.id
+)
+SELECT w.id,
+       [2] || coalesce(ids.content, []::INTEGER[]) || [3]
+         || list_transform(range(510 - len(coalesce(ids.content, []))), lambda x: 0) AS input_ids,
+       list_transform(range(len(coalesce(ids.content, [])) + 2), lambda x: 1)
+         || list_transform(range(510 - len(coalesce(ids.content, []))), lambda x: 0) AS attention_mask,
+       CASE WHEN w.jobflag > 0 THEN CAST(w.jobflag - 1 AS INTEGER) END AS label
+FROM worded w LEFT JOIN ids USING (id)
+"""
