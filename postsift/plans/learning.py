@@ -267,8 +267,12 @@ def trial_settings(params: dict) -> tuple[float, int]:
 
 
 def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = DEFAULT_GRID,
-                    parallelism: int = 4) -> DataFrame:
-    """Cross-validated macro F1 of every trial of a grid (all grids when grid is None), several at a time."""
+                    parallelism: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Cross-validated macro F1 of every trial of a grid (all grids when grid is None), several at a time.
+
+    Trials run as concurrent Spark jobs from a thread pool; the scores are
+    recorded as a table (`trials`) in a new run folder and returned from there.
+    """
     trials = grid_ops.expand_grid(tables.grid_specs(spark, table_dir))
     if grid is not None:
         trials = trials.where(F.col("grid") == grid)
@@ -297,7 +301,8 @@ def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = DEFA
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, range(len(plan))))
-    return spark.createDataFrame(results, GRID_RESULT)
+    run_dir = run_folder(spark, "grid_search_run", out_dir)
+    return materialize(spark.createDataFrame(results, GRID_RESULT), f"{run_dir}/trials")
 
 
 __all__ = ["train_cross_validated", "predict_test_submission", "item_level_predictions", "pretrain_embeddings",
