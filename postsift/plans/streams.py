@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from postsift.operators import folds as fold_ops
 from postsift.operators import model as ml
 from postsift.plans.learning import load_run_models, training_folds
+from postsift.plans import scores, training
+from postsift.plans import sql_parts as sp
 from postsift.plans.postings import K_FOLDS
 from postsift.session import job_folder, keep, run_folder, table_path
 from postsift.sources import sinks
@@ -81,3 +83,27 @@ def stream_score_postings(spark: SparkSession, table_dir: str) -> DataFrame:
     checkpoint, out = _folders(spark, "score_postings", src)
     models = stored_models(spark, table_dir, checkpoint.rsplit("/", 1)[0])
     return jobs.stream_score_postings(spark, src, models, checkpoint, out)
+
+
+# SQL statements (DuckDB, tables as views) of the final result of each stream
+# once all input is processed: the batch result over the whole table.
+
+STREAM_CLEAN_TEST_POSTS_SQL = ("SELECT id, " + sp.clean_sql("description") + " AS description, posted_at "
+                               "FROM test_posts")
+
+STREAM_PREDICTION_DEDUP_SQL = scores.LOAD_PREDICTION_STORE_SQL
+
+STREAM_BEST_EPOCH_SQL = training.SELECT_CHECKPOINT_SQL
+
+STREAM_VOCABULARY_COUNTS_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, """ + sp.words_sql(sp.strip_html_sql(sp.clean_sql("description"))) + """
+           AS w FROM test_posts),
+t AS (SELECT rid, unnest(w) AS token FROM r)
+SELECT token, count(*) AS n, count(DISTINCT rid) AS docs FROM t GROUP BY token
+"""
+
+STREAM_PREDICTION_COVERAGE_SQL = """
+SELECT model, run, split, count(DISTINCT CASE WHEN probs IS NOT NULL THEN id END) AS n_ids, count(*) AS n_rows,
+       CAST(sum(CASE WHEN probs IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_null, max(written_at) AS last_written
+FROM predictions GROUP BY model, run, split
+"""
