@@ -136,3 +136,14 @@ def test_training_stores_models_metrics_and_scores(spark, tiny, out_dir):
     assert _csv_rows(f"{sub_run}/submission") == sorted(zip(sub.id, sub.label))
     store = spark.read.parquet(f"{sub_run}/predictions").toPandas()
     assert set(store.run) == {"0", "1", "2", "3", "A", "avg"}
+
+
+def test_outputs_never_replace_an_existing_folder(spark, out_dir):
+    from postsift.session import materialize, run_folder
+    first, second = run_folder(spark, "job", out_dir), run_folder(spark, "job", out_dir)
+    assert first != second
+    df = spark.range(3)
+    assert materialize(df, f"{first}/t").count() == 3
+    with pytest.raises(Exception):
+        materialize(df, f"{first}/t")
+    assert spark.read.parquet(f"{first}/t").count() == 3
