@@ -48,12 +48,15 @@ def get_spark(app_name: str = "postsift", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and job output.
 
-    Taken from ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder).
-    Jobs that must survive restarts keep their state below it.
+    ``spark.checkpoint.dir`` itself when set; else the folder that was given to
+    ``SparkContext.setCheckpointDir``. Spark appends a random part to the latter
+    in each session, which is cut off here: jobs that resume after a restart
+    must find the same folder again.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        session_path = spark.sparkContext.getCheckpointDir()
+        path = session_path.rstrip("/").rpartition("/")[0] if session_path else None
     if not path:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
