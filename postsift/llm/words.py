@@ -1,50 +1,109 @@
-"""Words of a text as bytes, and their 64-bit hashes, for work inside Arrow batches."""
+"""Words of many texts at once, as 64-bit hashes, for work inside Arrow batches."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+
 import numpy as np
-import pandas as pd
 
-# Every ASCII character that is neither a letter nor a digit becomes a space;
-# bytes above 0x7F (parts of other letters) stay.
-TO_SPACE = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+BLOCK_BYTES = 1 << 20
+STEP = 0x9E3779B97F4A7C15
+BACK = pow(STEP, -1, 1 << 64)
 
 
-def spaced_words(text: str | None) -> list[bytes]:
-    """Runs of characters other than ASCII white space, A-Z in lower case."""
-    return text.encode().lower().split() if text else []
+def mix(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of unsigned 64-bit numbers (the finalizer of splitmix64)."""
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
 
 
-def plain_words(text: str | None) -> list[bytes]:
-    """Runs of ASCII letters and digits and of all non-ASCII characters, A-Z in lower case."""
-    return text.encode().lower().translate(TO_SPACE).split() if text else []
+BYTES = np.arange(256)
+CAPITAL = (BYTES >= 65) & (BYTES <= 90)
+# One random number for each byte; A-Z and a-z share theirs.
+VALUE = mix(np.where(CAPITAL, BYTES + 32, BYTES).astype(np.uint64) + np.uint64(1))
+# Words between ASCII white space.
+SPACED = ~((BYTES == 32) | (BYTES >= 9) & (BYTES <= 13))
+# Words of ASCII letters and digits and of all other characters beyond ASCII.
+PLAIN = CAPITAL | (BYTES >= 48) & (BYTES <= 57) | (BYTES >= 97) & (BYTES <= 122) | (BYTES > 127)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """One stable unsigned 64-bit hash for each word."""
-    if not words:
-        return np.empty(0, np.uint64)
-    return pd.util.hash_array(np.array(words, dtype=object), categorize=True)
+@lru_cache(maxsize=8)
+def powers(factor: int, size: int) -> np.ndarray:
+    out = np.full(size, factor, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
 
-def mix(h: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit numbers (the finalizer of splitmix64)."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+class Block:
+    """The words of some neighbouring texts, found in one pass over their bytes.
 
+    first: index of the block's first text; bounds: the words of its k-th text
+    are those from bounds[k] to bounds[k + 1]; starts, ends: where each word lies
+    in `data`; hashes: equal for words that differ in A-Z and a-z only.
+    """
 
-def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of each run of `width` neighbours; the order within a run counts."""
+    def __init__(self, first: int, texts: list[bytes], letters: np.ndarray):
+        self.first, self.data = first, b" ".join(texts)
+        raw = np.frombuffer(self.data + b" ", np.uint8)
+        inside = letters[raw]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        edges = np.concatenate([[0], edges]) if inside[0] else edges
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        self.bounds = np.searchsorted(self.starts, self.offsets)
+        size = 1 << max(20, len(raw).bit_length())
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUE[raw] * powers(STEP, size)[:len(raw)])])
+        self._back = powers(BACK, size)
+        self.hashes = self.prefix_hashes()
+
+    def prefix_hashes(self, length: int | None = None) -> np.ndarray:
+        """Hash of each word's first `length` bytes; of whole words by default."""
+        ends = self.ends if length is None else np.minimum(self.starts + length, self.ends)
+        return mix((self._sums[ends] - self._sums[self.starts]) * self._back[self.starts])
+
+    def texts(self) -> Iterator[tuple[int, slice]]:
+        """The index of each text and the slice of its words."""
+        for k, (start, end) in enumerate(zip(self.bounds[:-1], self.bounds[1:])):
+            yield self.first + k, slice(start, end)
+
+
+def blocks(texts: Iterable[str | None], letters: np.ndarray) -> Iterator[Block]:
+    """All texts in order, some at a time; a null text has no words."""
+    first, held, size = 0, [], 0
+    for text in texts:
+        data = text.encode() if text else b""
+        if held and size + len(data) > BLOCK_BYTES:
+            yield Block(first, held, letters)
+            first, held, size = first + len(held), [], 0
+        held.append(data)
+        size += len(data) + 1
+    if held:
+        yield Block(first, held, letters)
+
+
+def word_hashes(phrase: str, letters: np.ndarray = PLAIN) -> np.ndarray:
+    """The hashes of one short text's words."""
+    return Block(0, [phrase.encode()], letters).hashes
+
+
+def run_hashes(hashes: np.ndarray, width: int, used: tuple[int, ...] | None = None) -> np.ndarray:
+    """Hash of each run of `width` neighbours, in order; of the positions `used` alone, if given."""
     n = len(hashes) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
     out = np.zeros(n, np.uint64)
-    for k in range(width):
+    for k in used or range(width):
         out = mix(out + hashes[k:k + n] + np.uint64(k + 1))
     return out
 
 
+def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Sorted distinct runs of `width` words; fewer words count as one run, none as no run."""
+    return np.unique(run_hashes(hashes, min(width, len(hashes)))) if len(hashes) else hashes
+
+
 def as_signed(hashes: np.ndarray) -> np.ndarray:
     """The same bits as Spark's bigint."""
-    return hashes.astype(np.uint64).view(np.int64)
+    return hashes.view(np.int64)
