@@ -166,7 +166,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     classes = sets.select("h1", "h2", "node").join(reach, "node", "left").select(
         "h1", "h2", F.coalesce("component", "node").alias("component"))
-    component = F.coalesce("component", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return rows.select("id", "n_shingles", "h1", "h2").join(classes, ["h1", "h2"], "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

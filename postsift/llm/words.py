@@ -88,15 +88,19 @@ def word_hashes(phrase: str, letters: np.ndarray = PLAIN) -> np.ndarray:
     return Block(0, [phrase.encode()], letters).hashes
 
 
+# An odd factor for each position in a run of words.
+FACTOR = mix(np.arange(256, 512, dtype=np.uint64)) | np.uint64(1)
+
+
 def run_hashes(hashes: np.ndarray, width: int, used: tuple[int, ...] | None = None) -> np.ndarray:
-    """Hash of each run of `width` neighbours, in order; of the positions `used` alone, if given."""
+    """Hash of each run of `width` neighbours, at most 256, in order; only of the positions `used`, if given."""
     n = len(hashes) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
     out = np.zeros(n, np.uint64)
     for k in used or range(width):
-        out = mix(out + hashes[k:k + n] + np.uint64(k + 1))
-    return out
+        out += hashes[k:k + n] * FACTOR[k]
+    return mix(out)
 
 
 def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
