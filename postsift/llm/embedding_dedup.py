@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postsift.llm.groups import components, in_tile, roots, tiles, whole_groups
+from postsift.llm.groups import by_tile, components, in_tile, roots, tiles, whole_groups
 from postsift.session import keep, table_path
 
 SLACK = 1e-9  # widens a cell's border by more than the rounding errors of a distance
@@ -131,7 +131,7 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, group_col: st
                 yield pd.DataFrame({"node": node[found], "links": (linked @ copies)[found],
                                     "root": node[roots(linked)[found]]})
 
-    links = keep(tiles(placed, "cell", "node", tile_rows).mapInPandas(compare, "node long, links long, root long"),
+    links = keep(by_tile(tiles(placed, "cell", "node", tile_rows), "node").mapInPandas(compare, "node long, links long, root long"),
                  "near_vectors")
     reach = components(links, "near_vectors", "node", "root")
     per_point = (points.select("h1", "h2", "node", "copies")

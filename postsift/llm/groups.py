@@ -20,7 +20,6 @@ def tiles(members: DataFrame, key: str, member: str, limit: int) -> DataFrame:
     and each pair of blocks becomes a tile, so no task holds more than about
     2 x limit rows of a group, however large it is. Adds the columns `tile`,
     `block` and `across` (true: only pairs of different blocks belong to the tile).
-    Rows are dealt out and sorted by tile, ready for whole_groups().
     """
     sizes = members.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     split = (members.join(sizes, key)
@@ -30,8 +29,12 @@ def tiles(members: DataFrame, key: str, member: str, limit: int) -> DataFrame:
     low, high = F.least("block", "other"), F.greatest("block", "other")
     return (split.withColumn("tile", F.xxhash64(F.col(key), low, high))
             .withColumn("across", low < high)
-            .drop("group_size", "blocks", "other")
-            .repartition("tile").sortWithinPartitions("tile", member))
+            .drop("group_size", "blocks", "other"))
+
+
+def by_tile(rows: DataFrame, member: str) -> DataFrame:
+    """Rows dealt out and sorted by tile, ready for whole_groups()."""
+    return rows.repartition("tile").sortWithinPartitions("tile", member)
 
 
 def whole_groups(frames: Iterable[pd.DataFrame], key: str = "tile") -> Iterator[pd.DataFrame]:

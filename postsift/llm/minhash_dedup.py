@@ -9,42 +9,77 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.llm.groups import components, in_tile, tiles, whole_groups
+from postsift.llm.groups import by_tile, components, in_tile, tiles, whole_groups
 from postsift.llm.words import SPACED, as_signed, blocks, mix, shingle_set
 from postsift.session import keep, table_path
 
-BANDS, ROWS = 32, 4
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 256
-FACTORS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
-SHIFTS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)[:, None]
-SAMPLE_NO = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
+BANDS, ROWS = 32, 5
+SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
+FACTORS = (SEEDS >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
+SHIFTS = SEEDS.astype(np.uint32)[:, None]
 
+BINS = 1024  # samples of an odd sketch, and bits of its bitmap
+TILE_ROWS = 1024
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """SAMPLES MinHash values of a set, each marked with its number."""
-    low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(low), 2048):
-        np.minimum(least, ((low[start:start + 2048] ^ SHIFTS) * FACTORS).min(axis=1), out=least)
-    return mix(SAMPLE_NO + least)
 
+def band_hashes(shingles: np.ndarray) -> np.ndarray:
+    """One hash for each band of ROWS MinHash values of a set."""
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(SEEDS), 0xFFFFFFFF, np.uint32)
+    for start in range(0, len(values), 2048):
+        np.minimum(least, ((values[start:start + 2048] ^ SHIFTS) * FACTORS).min(axis=1), out=least)
+    bands = np.arange(BANDS, dtype=np.uint64)
+    for row in least.reshape(ROWS, BANDS):
+        bands = mix(bands + row)
+    return bands
 
-def odd_sketch(samples: np.ndarray) -> bytes:
-    """A bitmap in which each bit tells whether an odd number of samples fell on it."""
-    return np.packbits(np.bincount(samples % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1).tobytes()
 
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each bit tells whether an odd number of MinHash samples fell on it.
 
-def most_odd_bits(percent: int) -> int:
-    """The number of bits in which two sketches differ at most if their sets are that similar.
+    The hashes, sorted, are cut into BINS ranges, and the least of each range is
+    a sample. Samples that two sets share cancel out in the XOR of their bitmaps.
+    """
+    samples = shingles[np.flatnonzero(np.diff(shingles >> np.uint64(54), prepend=np.uint64(BINS)))]
+    return np.packbits(np.bincount(mix(samples) % np.uint64(BINS), minlength=BINS) & 1).view(np.uint64)
+
+
+def most_odd_bits(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The most bits that the XOR of two sketches has if the sets are similar enough.
 
-    Five standard deviations are left for the samples that differ and three for
-    the bits they fall on, so that a pair at the limit passes all but surely.
+    sizes: the two sets' sizes added up. Allows for four standard deviations of
+    the number of samples that differ and of the bits they fall on.
     """
-    share = 1 - percent / 100
-    differ = min(SAMPLES, SAMPLES * share + 5 * np.sqrt(SAMPLES * share * (1 - share)))
-    odd = (1 - (1 - 2 / SKETCH_BITS) ** (2 * differ)) / 2
-    return int(SKETCH_BITS * odd + 3 * np.sqrt(SKETCH_BITS * odd * (1 - odd))) + 1
+    alike = percent / 100
+    union = np.maximum(sizes / (1 + alike), 1)
+    filled = BINS * -np.expm1(-union / BINS)
+    differ = filled * (1 - alike)
+    both = -np.expm1(-sizes / 2 / BINS)  # how often the other set has a sample in the same range
+    spread = filled * alike * (1 - alike) * (1 - filled / union) * (1 + both) ** 2 + differ * both * (1 - both)
+    changes = differ * (1 + both) + 4 * np.sqrt(np.maximum(spread, 0)) + 1
+    odd = BINS / 2 * -np.expm1(-2 * changes / BINS)
+    return np.minimum(changes, odd + 4 * np.sqrt(2 * changes ** 2 / BINS))
+
+
+def similar_sets(sets: list[np.ndarray], wanted: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all sets which similar pairs connect.
+
+    Every pair in `wanted` whose sketches are close is decided on the full sets,
+    unless a chain of pairs found before connects it.
+    """
+    sketches, sizes = np.stack([odd_sketch(s) for s in sets]), np.array([len(s) for s in sets])
+    group, links = np.arange(len(sets)), []
+    for k in range(len(sets) - 1):
+        both = sizes[k] + sizes[k + 1:]
+        odd = np.bitwise_count(sketches[k] ^ sketches[k + 1:]).sum(axis=1, dtype=int)
+        near = (odd <= most_odd_bits(both, percent)) & wanted[k, k + 1:]
+        for other in np.flatnonzero(near & (group[k + 1:] != group[k])) + k + 1:
+            if group[other] != group[k]:
+                common = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
+                if 100 * common >= percent * (sizes[k] + sizes[other] - common):
+                    links.append((k, other))
+                    group[group == group[other]] = group[k]
+    return links
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -54,14 +89,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     A text is the set of its runs of `width` words between white space, A-Z in
     lower case (as 64-bit hashes); a shorter text is one run, and a text that is
     null or without words links with nothing. Texts with equal sets are one from
-    the start. Sets that share a band of MinHash values are candidates. The odd
-    sketches of a pair, combined by XOR, must differ in few enough bits, and the
-    full sets then decide. A text at 80 % is missed by all bands once in 20
-    million cases, one at 85 % once in 10 billion.
+    the start. Sets that share a band of MinHash values are candidates; a pair at
+    80 % misses all bands once in 300,000 cases, one at 85 % once in 100 million.
 
-    In each bucket the most central set is compared with the others first, and
-    then only pairs of sets that no chain of links connects yet. So a large
-    group of near copies costs about one comparison for each member.
+    The buckets of a band value are gathered around their most central set, which
+    is nearly always the same for one group of copies, so a text is sent to few
+    places. There the odd sketches of each pair must be close, and the full sets
+    then decide. Groups of more than TILE_ROWS sets are compared in blocks.
 
     Returns one row per input row: the id, n_shingles, component_id (smallest id
     reachable by links, itself included) and kept (id = component_id). A row
@@ -76,23 +110,16 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             for block in blocks(frame["text"], SPACED):
                 for _, words in block.texts():
                     found = shingle_set(block.hashes[words], width)
-                    if not len(found):
-                        out.append((0, None, None, None, None))
-                        continue
-                    samples = min_hashes(found)
-                    bands = np.zeros(BANDS, np.uint64)
-                    for row in samples.reshape(ROWS, BANDS):
-                        bands = mix(bands + row)
                     out.append((len(found), found.sum().view(np.int64), mix(found).sum().view(np.int64),
-                                odd_sketch(samples), as_signed(bands)))
-            yield pd.DataFrame(out, columns=["n_shingles", "h1", "h2", "sketch", "bands"]).assign(
-                id=frame["id"].to_numpy())
+                                as_signed(band_hashes(found))) if len(found) else (0, None, None, None))
+            yield pd.DataFrame(out, columns=["n_shingles", "h1", "h2", "bands"]).astype(
+                {"h1": "Int64", "h2": "Int64"}).assign(id=frame["id"].to_numpy())
 
-    rows = keep(texts.mapInPandas(describe, "n_shingles long, h1 long, h2 long, sketch binary, bands array<long>, id long"),
+    rows = keep(texts.mapInPandas(describe, "n_shingles long, h1 long, h2 long, bands array<long>, id long"),
                 "near_duplicates")
     sets = keep(rows.where("id is not null and h1 is not null").groupBy("h1", "h2")
-                .agg(F.min(F.struct("id", "sketch", "bands")).alias("s"))
-                .select("h1", "h2", F.col("s.id").alias("node"), "s.sketch", "s.bands"), "near_duplicates")
+                .agg(F.min(F.struct("id", "bands")).alias("s"))
+                .select("h1", "h2", F.col("s.id").alias("node"), "s.bands"), "near_duplicates")
 
     buckets = sets.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -101,68 +128,21 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     central = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = (buckets.join(central, "node").groupBy("bucket")
             .agg(F.max(F.struct("weight", "node")).alias("hub")).select("bucket", F.col("hub.node").alias("hub")))
-    sketches = sets.select("node", "sketch")
-    limit = most_odd_bits(percent)
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose full sets are similar enough."""
-        members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-
-        def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                found = [shingle_set(block.hashes[words], width).tobytes()
-                         for block in blocks(frame["text"], SPACED) for _, words in block.texts()]
-                yield pd.DataFrame({"id": frame["id"], "shingles": found})
-
-        full = keep(texts.join(members, "id").mapInPandas(build, "id long, shingles binary"), "near_duplicates")
-
-        @F.pandas_udf("boolean")
-        def enough(a: pd.Series, b: pd.Series) -> pd.Series:
-            out = []
-            for x, y in zip(a, b):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                out.append(100 * common >= percent * (len(x) + len(y) - common))
-            return pd.Series(out, dtype=bool)
-
-        return keep(pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-                    .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-                    .where(enough("x", "y")).select("a", "b").distinct(), "near_duplicates")
-
-    @F.pandas_udf("boolean")
-    def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        if not len(a):
-            return pd.Series([], dtype=bool)
-        x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(len(s), -1) for s in (a, b))
-        return pd.Series(np.bitwise_count(x ^ y).sum(axis=1) <= limit)
-
-    pairs = (buckets.join(hubs, "bucket").where("hub <> node")
-             .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
-    stars = keep(pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
-                 .where(close("x", "y")).select("a", "b"), "near_duplicates")
-    links = similar(stars)
-    reach = components(links, "near_duplicates")
-
-    # Buckets whose sets are not all connected yet.
-    placed = buckets.select("bucket", "node").join(reach, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    apart = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("bucket"))
+    around = keep(buckets.join(hubs, "bucket").select("hub", "node").distinct(), "near_duplicates")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(frames):
-            bits = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(group), -1)
-            node, part, wanted = group["node"].to_numpy(), group["component"].to_numpy(), in_tile(group)
-            for k in range(len(group) - 1):
-                near = np.bitwise_count(bits[k] ^ bits[k + 1:]).sum(axis=1) <= limit
-                other = node[k + 1:][near & wanted[k, k + 1:] & (part[k] != part[k + 1:])]
-                if len(other):
-                    yield pd.DataFrame({"a": np.minimum(node[k], other), "b": np.maximum(node[k], other)})
-
-    rest = (tiles(placed.join(apart, "bucket").join(sketches, "node"), "bucket", "node", 2048)
-            .mapInPandas(compare, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"))
-    more = similar(keep(rest, "near_duplicates"))
-    reach = components(links.unionByName(more), "near_duplicates")
+            found = [shingle_set(block.hashes[words], width)
+                     for block in blocks(group["text"], SPACED) for _, words in block.texts()]
+            links = similar_sets(found, in_tile(group), percent)
+            if links:
+                node = group["node"].to_numpy()
+                yield pd.DataFrame(node[np.array(links)], columns=["a", "b"])
+
+    placed = tiles(around, "hub", "node", TILE_ROWS).select("node", "tile", "block", "across")
+    links = (by_tile(placed.join(texts.where("text is not null").withColumnRenamed("id", "node"), "node"), "node")
+             .mapInPandas(compare, "a long, b long"))
+    reach = components(links, "near_duplicates")
 
     classes = sets.select("h1", "h2", "node").join(reach, "node", "left").select(
         "h1", "h2", F.coalesce("component", "node").alias("component"))
