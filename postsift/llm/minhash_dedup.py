@@ -140,7 +140,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                 yield pd.DataFrame(node[np.array(links)], columns=["a", "b"])
 
     placed = tiles(around, "hub", "node", TILE_ROWS).select("node", "tile", "block", "across")
-    links = (by_tile(placed.join(texts.where("text is not null").withColumnRenamed("id", "node"), "node"), "node")
+    # Merged at every size, so that cost grows in step with the texts.
+    links = (by_tile(placed.hint("merge").join(texts.where("text is not null").withColumnRenamed("id", "node"), "node"), "node")
              .mapInPandas(compare, "a long, b long"))
     reach = components(links, "near_duplicates")
 
