@@ -55,6 +55,8 @@ LOSSES: dict[str, Callable[..., Column]] = {
     "FL": focal,
     "focal": focal,
     "SFL": focal_smoothed,
+    "FLS": focal_smoothed,
+    "FLwS": focal_smoothed,
     "DL": dice,
     "dice": dice,
 }

@@ -6,7 +6,8 @@ chain of them collapses into one projection with whole-stage code generation.
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+import json
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,13 +40,16 @@ CHAR_REF_PATTERN = r"^(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;)"
 
 
 def _entity_map() -> Column:
-    """HTML named character references (the standard library's HTML 4 table, plus apos)."""
-    names = dict(name2codepoint)
-    names.setdefault("apos", 0x27)
-    args = []
-    for name in sorted(names):
-        args += [F.lit(name), F.lit(chr(names[name]))]
-    return F.create_map(*args)
+    """All named character references of HTML 5, as one constant; the most frequent come first."""
+    names = {name: html5[f"{name};"] for name in ("amp", "lt", "gt", "quot", "nbsp")}
+    names |= {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
+    return F.from_json(F.lit(json.dumps(names)), "map<string,string>")
+
+
+def _control_map() -> Column:
+    """Code points 128 to 159 stand for the characters of Windows-1252, as browsers read them."""
+    pairs = [(n, bytes([n]).decode("cp1252", "ignore")) for n in range(128, 160)]
+    return F.create_map(*[F.lit(v).cast("bigint") for n, c in pairs if c for v in (n, ord(c))])
 
 
 def clean_description(c: Column) -> Column:
@@ -80,7 +84,7 @@ def decode_char_refs(c: Column) -> Column:
     Code points that are not characters (0, surrogates, above U+10FFFF) become
     U+FFFD. Only texts holding '&' are touched.
     """
-    entities = _entity_map()
+    entities, controls = _entity_map(), _control_map()
     pieces = F.split(c, "&", -1)
 
     def one(p: Column) -> Column:
@@ -94,11 +98,11 @@ def decode_char_refs(c: Column) -> Column:
         number = F.when(is_hex & (F.length(hex_digits) <= 8), F.conv(hex_digits, 16, 10).cast("bigint")) \
             .when(is_dec & (F.length(dec_digits) <= 10), dec_digits.cast("bigint"))
         valid = number.isNotNull() & (number > 0) & (number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
-        code = F.when(valid, number).otherwise(F.lit(0xFFFD))
+        code = F.when(valid, F.coalesce(F.try_element_at(controls, number), number)).otherwise(F.lit(0xFFFD))
         # UTF-32 behind an explicit big-endian byte-order mark, so that U+FEFF
         # itself is read as a character and not taken for the mark.
         char = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
-        replacement = F.when(is_hex | is_dec, char).otherwise(F.element_at(entities, body))
+        replacement = F.when(is_hex | is_dec, char).otherwise(F.try_element_at(entities, body))
         rest = p.substr(F.length(ref) + 1, F.lit(1 << 30))
         return F.when((F.length(ref) > 0) & replacement.isNotNull(), F.concat(replacement, rest)) \
             .otherwise(F.concat(F.lit("&"), p))

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.functions.probs import N_CLASSES, pred_label
@@ -31,10 +32,10 @@ def with_tokens(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.withColumn("tokens", words(F.col(text_col)))
 
 
-def classifier(num_features: int = NUM_FEATURES, smoothing: float = SMOOTHING, weighted: bool = True) -> Pipeline:
+def classifier(num_features: int = NUM_FEATURES, smoothing: float = SMOOTHING) -> Pipeline:
     stages = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
               NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial",
-                         **({"weightCol": "weight"} if weighted else {}))]
+                         weightCol="weight")]
     return Pipeline(stages=stages)
 
 
@@ -48,17 +49,35 @@ def training_rows(folds: DataFrame, run: str) -> DataFrame:
 
 
 def fit_runs(folds: DataFrame, k: int = 4, num_features: int = NUM_FEATURES, smoothing: float = SMOOTHING,
-             weighted: bool = True, runs: Iterable[str] | None = None) -> dict[str, PipelineModel]:
-    """One fitted pipeline per run (runs 0..k-1 and 'A'); folds has tokens, jobflag, fold."""
-    pipe = classifier(num_features, smoothing, weighted)
-    return {run: pipe.fit(training_rows(folds, run)) for run in (runs or run_names(k))}
+             runs: Iterable[str] | None = None) -> dict[str, PipelineModel]:
+    """One fitted pipeline per run (runs 0..k-1 and 'A'); folds has tokens, jobflag, fold.
+
+    Every class gets one empty row of no real weight, so that each model has
+    all four classes in order, also where a run's training side lacks one.
+    """
+    pipe = classifier(num_features, smoothing)
+    empty = folds.sparkSession.range(N_CLASSES).select(
+        F.array().cast("array<string>").alias("tokens"), F.col("id").cast("double").alias("label"),
+        F.lit(1e-9).alias("weight"))
+    return {run: pipe.fit(training_rows(folds, run).select("tokens", "label", "weight").unionByName(empty))
+            for run in (runs or run_names(k))}
+
+
+def four_probs(model: PipelineModel, probability: str) -> Column:
+    """Probabilities of classes 1..4; 0 for a class that the model has seen no words of."""
+    probs = vector_to_array(probability)
+    seen = np.ptp(model.stages[-1].theta.toArray(), axis=1) > 0
+    if seen.all() or not seen.any():
+        return probs
+    total = sum((F.element_at(probs, j + 1) for j in range(N_CLASSES) if seen[j]), F.lit(0.0))
+    return F.array(*[F.element_at(probs, j + 1) / total if seen[j] else F.lit(0.0) for j in range(N_CLASSES)])
 
 
 def class_probs(model: PipelineModel, rows: DataFrame, name: str = "probs") -> DataFrame:
     """rows plus `name` = the model's class probabilities as array<double>."""
     scored = model.transform(rows)
     keep = [c for c in rows.columns]
-    return scored.select(*keep, vector_to_array("probability").alias(name))
+    return scored.select(*keep, four_probs(model, "probability").alias(name))
 
 
 def out_of_fold(models: dict[str, PipelineModel], folds: DataFrame, k: int = 4) -> DataFrame:
@@ -106,7 +125,7 @@ def score_columns(models: dict[str, PipelineModel], rows: DataFrame, all_weight:
         nb.setProbabilityCol(name).setRawPredictionCol(f"_raw_{run}").setPredictionCol(f"_pred_{run}")
         if "features" not in out.columns:
             out = tf.transform(out)
-        out = nb.transform(out).withColumn(name, vector_to_array(name)).drop(f"_raw_{run}", f"_pred_{run}")
+        out = nb.transform(out).withColumn(name, four_probs(model, name)).drop(f"_raw_{run}", f"_pred_{run}")
         names.append((run, name))
     weights = [(float(all_weight) if run == ALL_RUN else 1.0, name) for run, name in names]
     total = sum(w for w, _ in weights)

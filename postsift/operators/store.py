@@ -35,24 +35,25 @@ def load_prediction_store(pred: DataFrame) -> DataFrame:
 
 
 def store_report(pred: DataFrame) -> DataFrame:
-    """Per (model, run, split): rows kept, repeats dropped, failed rows dropped."""
+    """Per (model, run, split): all rows, rows kept, further rows of kept ids, failed rows."""
     per_key = pred.groupBy(*STORE_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(usable(F.col("probs")).cast("int")).alias("good"))
     return per_key.groupBy("model", "run", "split").agg(
-        F.sum((F.col("good") > 0).cast("long")).alias("kept"),
-        F.sum(F.greatest(F.col("good") - 1, F.lit(0))).cast("long").alias("repeats_dropped"),
-        F.sum(F.col("rows") - F.col("good")).cast("long").alias("failed_dropped"))
+        F.sum("rows").alias("n_rows"),
+        F.sum((F.col("good") > 0).cast("long")).alias("n_kept"),
+        F.sum(F.greatest(F.col("good") - 1, F.lit(0))).cast("long").alias("n_repeats"),
+        F.sum(F.col("rows") - F.col("good")).cast("long").alias("n_failed"))
 
 
-def missing_keys(present: DataFrame, ids: DataFrame, key_cols: list[str]) -> DataFrame:
-    """(key_cols..., id): every id of `ids` that a key seen in `present` has no row for.
+def missing_keys(present: DataFrame, ids: DataFrame, key_cols: list[str], raw: DataFrame) -> DataFrame:
+    """(key_cols..., id): every id of `ids` that a key of the raw store has no row for in `present`.
 
-    The keys seen (models, or model and run) are a short list, so it travels
+    Keys whose rows all failed count too. The keys (models, or model and run) are a short list, so it travels
     as a literal; each id compares its own set of keys with it. No pairing of
     all ids with all keys is built, only the missing rows are emitted.
     """
-    keys = [tuple(r) for r in present.select(*key_cols).distinct().orderBy(*key_cols).collect()]
+    keys = [tuple(r) for r in raw.select(*key_cols).distinct().orderBy(*key_cols).collect()]
     key_type = "struct<" + ",".join(f"{c}:string" for c in key_cols) + ">"
     every = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(key_cols, k)]) for k in keys]) \
         .cast(f"array<{key_type}>")
@@ -64,9 +65,9 @@ def missing_keys(present: DataFrame, ids: DataFrame, key_cols: list[str]) -> Dat
     return gaps.select(*[F.col(f"k.{c}").alias(c) for c in key_cols], "id")
 
 
-def missing_test_ids(store: DataFrame, test_ids: DataFrame) -> DataFrame:
-    """(model, run, id): test ids a (model, run) of the test split has no row for."""
-    return missing_keys(store.where(F.col("split") == "test"), test_ids, ["model", "run"])
+def missing_test_ids(store: DataFrame, test_ids: DataFrame, raw: DataFrame) -> DataFrame:
+    """(model, run, id): test ids for which a (model, run) of the raw store has no usable row."""
+    return missing_keys(store.where(F.col("split") == "test"), test_ids, ["model", "run"], raw)
 
 
 def assemble_oof(store: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -96,9 +97,9 @@ def oof_coverage(oof: DataFrame, labelled: DataFrame) -> DataFrame:
         (F.lit(n_labelled) - F.col("n_rows")).alias("missing"))
 
 
-def missing_oof_ids(oof: DataFrame, labelled: DataFrame) -> DataFrame:
-    """(model, id): ids of L that a model with out-of-fold rows has no row for."""
-    return missing_keys(oof.select("model", "id"), labelled, ["model"])
+def missing_oof_ids(oof: DataFrame, labelled: DataFrame, raw: DataFrame) -> DataFrame:
+    """(model, id): ids of L for which a model of the raw store has no out-of-fold row."""
+    return missing_keys(oof.select("model", "id"), labelled, ["model"], raw)
 
 
 def align_models(store: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -118,8 +118,9 @@ def load_run_models(model_dir: str, k: int = K_FOLDS) -> dict[str, PipelineModel
         path = os.path.join(model_dir, "models", run)
         try:
             found[run] = PipelineModel.load(path)
-        except Exception:
-            continue
+        except Exception as e:
+            if "does not exist" not in str(e) and "PATH_NOT_FOUND" not in str(e):
+                raise
     return found
 
 
@@ -170,7 +171,7 @@ def item_level_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Classify every list item with the all-rows model and average item probabilities per posting.
 
     Items without words are left out of the average; a posting without any
-    worded item gets no row.
+    worded item has n_items 0 and neither probabilities nor a prediction.
     """
     folds = training_folds(spark, table_dir)
     model = ml.fit_runs(folds, K_FOLDS, runs=[fold_ops.ALL_RUN])[fold_ops.ALL_RUN]
@@ -179,8 +180,10 @@ def item_level_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     items = ml.with_tokens(items.withColumn("text", strip_html(F.col("item")))).where(F.size("tokens") > 0)
     scored = ml.class_probs(model, items.select("id", "jobflag", "pos", "tokens"), "item_probs")
     sums = [F.avg(F.element_at("item_probs", j + 1)).alias(f"_p{j}") for j in range(4)]
-    agg = scored.groupBy("id", "jobflag").agg(F.count(F.lit(1)).cast("int").alias("n_items"), *sums)
-    probs = F.array(*[F.col(f"_p{j}") for j in range(4)])
+    agg = docs.select("id", "jobflag").distinct().join(
+        scored.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("_n"), *sums), "id", "left").withColumn(
+        "n_items", F.coalesce("_n", F.lit(0)))
+    probs = F.when(F.col("n_items") > 0, F.array(*[F.col(f"_p{j}") for j in range(4)]))
     return agg.select("id", F.when(F.col("jobflag") > 0, F.col("jobflag")).alias("jobflag"), "n_items",
                       probs.alias("probs"), pred_label(probs).alias("pred"))
 

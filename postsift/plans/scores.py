@@ -47,10 +47,26 @@ def load_prediction_store(spark: SparkSession, table_dir: str, out_dir: str | No
     loaded = materialize(st.load_prediction_store(raw), f"{run}/store", ("model", "split"))
     loaded = loaded.select(*st.STORE_KEY, "probs", "written_at")
     test_ids = tables.test_posts(spark, table_dir).select("id")
-    sinks.write_table(st.missing_test_ids(loaded, test_ids), f"{run}/missing_test_ids")
+    sinks.write_table(st.missing_test_ids(loaded, test_ids, raw), f"{run}/missing_test_ids")
     return loaded
 
 
+def store_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows kept, repeated and failed per model, run and split of the stored predictions."""
+    return st.store_report(tables.predictions(spark, table_dir))
+
+
+def missing_test_ids(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Test postings that a model's run must score again."""
+    return st.missing_test_ids(store(spark, table_dir), tables.test_posts(spark, table_dir).select("id"),
+                               tables.predictions(spark, table_dir))
+
+
+def missing_oof_ids(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Accepted labelled postings for which a model has no out-of-fold row."""
+    return st.missing_oof_ids(oof(spark, table_dir), labelled_set(spark, table_dir), tables.predictions(spark, table_dir))
+
+
 def softmax_logits(spark: SparkSession, table_dir: str) -> DataFrame:
     return st.softmax_logits(store(spark, table_dir))
 
@@ -75,7 +91,8 @@ def assemble_oof(spark: SparkSession, table_dir: str, out_dir: str | None = None
     """
     run = run_folder(spark, "assemble_oof", out_dir)
     rows = materialize(oof(spark, table_dir), f"{run}/oof")
-    sinks.write_table(st.missing_oof_ids(rows, labelled_set(spark, table_dir)), f"{run}/missing_oof_ids")
+    sinks.write_table(st.missing_oof_ids(rows, labelled_set(spark, table_dir),
+                                         tables.predictions(spark, table_dir)), f"{run}/missing_oof_ids")
     return rows
 
 

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ BATCH_COL = "_batch"
 ATTEMPT_COL = "_attempt"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 500) -> DataFrame:
     """A parquet file stream with a fixed schema.
 
     `path` is a folder that receives files, or one file: then its folder is
@@ -73,7 +74,9 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str], schema: T.Str
     """Rows of the latest micro-batch per key from a batch-folder table."""
     try:
         rows = spark.read.parquet(out)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # no micro-batch has been written yet
+            raise
         return spark.createDataFrame([], schema)
     cols = [c for c in rows.columns if c not in keys and c not in (BATCH_COL, ATTEMPT_COL)]
     latest = F.max(F.struct(F.col(BATCH_COL), *[F.col(c) for c in cols])).alias("k")
@@ -93,22 +96,14 @@ def stream_clean_test_posts(spark: SparkSession, source_path: str, checkpoint: s
 
 # De-duplicating stored probabilities.
 
-# How late a repeat of a store row may arrive, by written_at, and still be
-# dropped inside the stream. Keys older than this leave the state, so the state
-# holds the keys of one such window instead of every key ever written.
-DEDUP_DELAY = "7 days"
+def prediction_dedup_stream(source: DataFrame) -> DataFrame:
+    """Usable rows, one per store key, in whatever order runs arrive.
 
-
-def prediction_dedup_stream(source: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Usable rows, one per store key; repeats written after a restart are dropped.
-
-    Dropping uses state per key bounded by a watermark on written_at. A repeat
-    later than `delay` reaches the output table as a second row; readers of the
-    table keep one row per key (see stream_prediction_dedup), so the result is
-    the same either way.
+    The state holds every key seen, split over the shuffle partitions and kept
+    on disk. A watermark would bound it, but would also drop whole runs that
+    arrive later than newer ones.
     """
-    return source.where(usable(F.col("probs"))).withWatermark("written_at", delay) \
-        .dropDuplicatesWithinWatermark(STORE_KEY)
+    return source.where(usable(F.col("probs"))).dropDuplicates(STORE_KEY)
 
 
 def stream_prediction_dedup(spark: SparkSession, source_path: str, checkpoint: str, out: str) -> DataFrame:

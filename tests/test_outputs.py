@@ -76,10 +76,10 @@ def test_store_reports_match_brute_force(spark, odd, out_dir):
     for key, g in raw.groupby(["model", "run", "split"]):
         per_id = g.groupby("id").good.sum()
         r = report.loc[key]
-        assert r.kept == (per_id > 0).sum()
-        assert r.repeats_dropped == (per_id - 1).clip(lower=0).sum()
-        assert r.failed_dropped == (~g.good).sum()
-    assert report.kept.sum() == loaded.count()
+        assert r.n_kept == (per_id > 0).sum()
+        assert r.n_repeats == (per_id - 1).clip(lower=0).sum()
+        assert r.n_failed == (~g.good).sum()
+    assert report.n_kept.sum() == loaded.count()
     test_ids = set(pd.read_parquet(f"{odd}/test_posts.parquet").id)
     missing = spark.read.parquet(f"{run}/missing_test_ids").toPandas()
     good_test = raw[raw.good & (raw.split == "test")]

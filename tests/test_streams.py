@@ -91,3 +91,15 @@ def test_coverage_stream_counts_ids_per_run(spark, tiny):
         F.count(F.lit(1)).alias("n_rows"))
     cols = ["model", "run", "split", "n_ids", "n_rows"]
     assert same_multiset(rows_of_spark(got, cols), rows_of_spark(want, cols))
+
+
+def test_late_runs_stay_in_the_store(spark, tmp_path):
+    """Files that arrive newest first, months apart, lose no run."""
+    source = str(tmp_path / "source")
+    for k, month in enumerate(("2025-06-02", "2025-06-01", "2025-01-05")):
+        rows = spark.range(20).selectExpr(
+            f"'m{k}' as model", "'0' as run", "'valid' as split", "id", "array(0.1D, 0.2D, 0.3D, 0.4D) as probs",
+            f"timestamp'{month} 00:00:00' as written_at")
+        rows.unionByName(rows).coalesce(1).write.mode("append").parquet(source)
+        got = jobs.stream_prediction_dedup(spark, source, str(tmp_path / "ckpt"), str(tmp_path / "out"))
+        assert got.count() == 20 * (k + 1)

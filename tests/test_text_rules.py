@@ -58,3 +58,23 @@ def test_words_are_lower_case_letter_digit_runs(spark):
     got = [r["w"] for r in df.select(words(F.col("t")).alias("w")).collect()]
     assert got[0] == ["data", "scientist", "ｒust_2", "café", "東京", "x"]
     assert got[1] == []
+
+
+def test_html5_references_are_decoded(spark):
+    import html
+
+    from postsift.functions.text import decode_char_refs
+    texts = ["&check; &colon;&NewLine;", "&#150; &#x93;", "a &amp; b &unknown; &fjlig;", "&#0;&#xD800;"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(decode_char_refs(F.col("t")).alias("o"))
+    assert [r.o for r in got.collect()] == [html.unescape(t) for t in texts]
+
+
+def test_class_missing_from_a_training_side(spark):
+    from postsift.operators.model import fit_runs, out_of_fold
+    words = {1: "red", 2: "green", 3: "blue", 4: "black"}
+    rows = [(10 * c + i, c, i % 2 if c != 2 else 0, [words[c], "the"]) for c in words for i in range(6)]
+    folds = spark.createDataFrame(rows, "id long, jobflag int, fold int, tokens array<string>")
+    got = out_of_fold(fit_runs(folds, 2), folds, 2).collect()
+    assert all(len(r.probs) == 4 and abs(sum(r.probs) - 1) < 1e-9 for r in got)
+    assert all(r.pred == r.jobflag for r in got if r.jobflag != 2)
+    assert all(r.probs[1] == 0 for r in got if r.fold == 0)
