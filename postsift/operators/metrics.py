@@ -23,20 +23,18 @@ HIST_BINS = 10
 HIST_EDGES = [i * 0.1 for i in range(HIST_BINS + 1)]
 
 
-def _class_pairs() -> Column:
-    """All 16 (jobflag, pred) pairs as an array of structs."""
-    return F.array(*[F.struct(F.lit(t).alias("jobflag"), F.lit(p).alias("pred")) for t in CLASSES for p in CLASSES])
-
-
 def confusion_counts(oof: DataFrame, keys: list[str]) -> DataFrame:
-    """n per (keys, jobflag, pred) for all 16 pairs of each key present, zeros included."""
-    counts = oof.groupBy(*keys, "jobflag", "pred").agg(F.count(F.lit(1)).alias("n"))
-    # Every row lands in some count, so the keys present are those of the small
-    # count table; the input is aggregated once and never read a second time.
-    grid = counts.select(*keys).distinct().select(*keys, F.explode(_class_pairs()).alias("_p")) \
-        .select(*keys, "_p.jobflag", "_p.pred")
-    return grid.join(counts, [*keys, "jobflag", "pred"], "left").select(
-        *keys, "jobflag", "pred", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    """n per (keys, jobflag, pred) for all 16 pairs of each key present, zeros included.
+
+    One aggregation with a count for each pair, so the input is read once. Rows
+    without a key are left out.
+    """
+    pairs = [(t, p) for t in CLASSES for p in CLASSES]
+    counts = oof.dropna(subset=keys).groupBy(*keys).agg(*[
+        F.count_if((F.col("jobflag") == t) & (F.col("pred") == p)).alias(f"_n{t}{p}") for t, p in pairs])
+    cells = F.array(*[F.struct(F.lit(t).alias("jobflag"), F.lit(p).alias("pred"), F.col(f"_n{t}{p}").alias("n"))
+                      for t, p in pairs])
+    return counts.select(*keys, F.inline(cells))
 
 
 def confusion_matrix(oof: DataFrame) -> DataFrame:
@@ -229,9 +227,9 @@ def clipped_true_share(probs: Column, y0: Column) -> Column:
     return F.least(F.greatest(p_t, F.lit(LOG_CLIP)), F.lit(1.0 - LOG_CLIP))
 
 
-def log_loss_by_model(oof: DataFrame, sample_weight: DataFrame) -> DataFrame:
-    """Weighted log loss with balanced sample weights, and the plain mean."""
-    rows = oof.join(sample_weight.select("id", "weight"), "id")
+def log_loss_by_model(oof: DataFrame, class_weight: DataFrame) -> DataFrame:
+    """Log loss weighted by class (class_weight: jobflag, weight), and the plain mean."""
+    rows = oof.join(F.broadcast(class_weight.select("jobflag", "weight")), "jobflag")
     nll = -F.log(clipped_true_share(F.col("probs"), F.col("jobflag") - 1))
     return rows.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"),

@@ -92,14 +92,22 @@ def out_of_fold(models: dict[str, PipelineModel], folds: DataFrame, k: int = 4)
     return out.select("id", "fold", "jobflag", "probs", pred_label(F.col("probs")).alias("pred"))
 
 
+def with_run_probs(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    """rows (with tokens) plus a column _p_<run> of class probabilities for each run; words are hashed once."""
+    first = next(iter(models.values()))
+    out = first.stages[0].transform(rows)
+    for run, model in models.items():
+        name = f"_p_{run}"
+        bayes = model.stages[-1].copy()
+        bayes.setProbabilityCol(name).setRawPredictionCol(f"_raw_{run}").setPredictionCol(f"_pred_{run}")
+        out = bayes.transform(out).withColumn(name, four_probs(model, name)).drop(f"_raw_{run}", f"_pred_{run}")
+    return out.drop("features")
+
+
 def score_runs(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
     """run, id, probs for every present run model over rows (id, tokens)."""
-    parts = [class_probs(model, rows.select("id", "tokens")).select(F.lit(run).alias("run"), "id", "probs")
-             for run, model in models.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    each = F.array(*[F.struct(F.lit(run).alias("run"), "id", F.col(f"_p_{run}").alias("probs")) for run in models])
+    return with_run_probs(models, rows.select("id", "tokens")).select(F.inline(each))
 
 
 def average_runs(scored: DataFrame, all_weight: float = 2.0) -> DataFrame:
@@ -116,19 +124,8 @@ def score_columns(models: dict[str, PipelineModel], rows: DataFrame, all_weight:
     Each run model adds a probability column to the same rows, so this also
     works on a streaming DataFrame.
     """
-    out = rows
-    names = []
-    for run, model in models.items():
-        nb = model.stages[-1].copy()
-        tf = model.stages[0]
-        name = f"_p_{run}"
-        nb.setProbabilityCol(name).setRawPredictionCol(f"_raw_{run}").setPredictionCol(f"_pred_{run}")
-        if "features" not in out.columns:
-            out = tf.transform(out)
-        out = nb.transform(out).withColumn(name, four_probs(model, name)).drop(f"_raw_{run}", f"_pred_{run}")
-        names.append((run, name))
-    weights = [(float(all_weight) if run == ALL_RUN else 1.0, name) for run, name in names]
+    weights = [(float(all_weight) if run == ALL_RUN else 1.0, f"_p_{run}") for run in models]
     total = sum(w for w, _ in weights)
     avg = F.array(*[sum((F.lit(w) * F.element_at(n, j + 1) for w, n in weights), F.lit(0.0)) / F.lit(total)
                     for j in range(N_CLASSES)])
-    return out.withColumn("probs", avg).drop("features", *[n for _, n in names])
+    return with_run_probs(models, rows).withColumn("probs", avg).drop(*[n for _, n in weights])

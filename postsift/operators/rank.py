@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsift.session import keep
 
 def two_level_rank_and_sizes(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
                              bucket: Column, rank_col: str = "rank") -> tuple[DataFrame, DataFrame]:
@@ -29,7 +30,7 @@ def two_level_rank_and_sizes(df: DataFrame, group_cols: Sequence[str], order_col
                             (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
     local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     numbered = tagged.withColumn("_local", F.row_number().over(local))
-    ranked = (numbered.join(F.broadcast(offsets), [*group_cols, "_bucket"])
+    ranked = (numbered.join(offsets, [*group_cols, "_bucket"])
               .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
               .drop("_bucket", "_offset", "_local"))
     sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_size"))
@@ -41,23 +42,25 @@ def two_level_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     """Add `rank_col` = 1-based position of the row in its group, by order_cols.
 
     `bucket` must be non-decreasing along order_cols inside a group. The count
-    table has at most (groups x distinct buckets) rows; callers pick buckets with
-    a fixed number of values (such as 2^16), so it is broadcast.
+    table has at most (groups x distinct buckets) rows; Spark broadcasts it where
+    it is small, and else merges it with the rows, which lie by bucket already.
     """
     return two_level_rank_and_sizes(df, group_cols, order_cols, bucket, rank_col)[0]
 
 
-def id_bucket(df: DataFrame, group_cols: Sequence[str], id_col: str = "id", bits: int = 16) -> DataFrame:
-    """Add `_id_bucket`: (id - min id of group) shifted so a group spans at most 2^bits buckets.
+def id_bucket(df: DataFrame, group_cols: Sequence[str], id_col: str = "id", bits: int = 8) -> DataFrame:
+    """Add `_id_bucket`: which of 2^bits about equally full ranges of its group's ids a row is in.
 
     Monotone in id inside a group, so it can drive two_level_rank ordered by id.
-    The per-group min/max table has one row per group.
+    The limits are approximate quantiles, so a few far-off ids don't crowd all
+    others into one bucket. They are written once and read back: a second
+    estimate could differ, and ranks counted with both would be wrong.
     """
-    group_cols = list(group_cols)
-    bounds = df.groupBy(*group_cols).agg(F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
-    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    shift = F.greatest(F.lit(0), (F.ceil(F.log2(span)) - F.lit(bits)).cast("int"))
-    bounds = bounds.select(*group_cols, "_lo", shift.alias("_shift"))
-    return (df.join(F.broadcast(bounds), group_cols)
-            .withColumn("_id_bucket", F.expr(f"shiftright({id_col} - _lo, _shift)"))
-            .drop("_lo", "_shift"))
+    group_cols, n = list(group_cols), 1 << bits
+    limits = keep(df.groupBy(*group_cols).agg(
+        F.percentile_approx(id_col, [k / n for k in range(1, n)], 10 * n).alias("_limits")), "id_limits")
+    # Binary search for the number of limits that the id has reached.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bits))])
+    reached = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.element_at("_limits", at + step) <= F.col(id_col), step).otherwise(0))
+    return df.join(limits, group_cols).withColumn("_id_bucket", reached).drop("_limits")

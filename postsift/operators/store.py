@@ -25,13 +25,14 @@ def usable(c_probs) -> F.Column:
 def load_prediction_store(pred: DataFrame) -> DataFrame:
     """One row per store key with usable probs; the latest write wins, values unchanged.
 
-    A max over (written_at, probs) per key is a partial aggregation, so repeated
-    copies are combined before the shuffle.
+    The four values are aggregated as plain numbers: Spark can then hash the keys
+    instead of sorting the table, and combines repeated rows before the shuffle.
     """
-    latest = F.max(F.struct("written_at", "probs")).alias("w")
+    written = F.coalesce("written_at", F.lit("0001-01-01").cast(pred.schema["written_at"].dataType))
+    values = [F.max_by(F.element_at("probs", j + 1), written).alias(f"_p{j}") for j in range(N_CLASSES)]
     return (pred.where(usable(F.col("probs")))
-            .groupBy(*STORE_KEY).agg(latest)
-            .select(*STORE_KEY, "w.probs", "w.written_at"))
+            .groupBy(*STORE_KEY).agg(F.max("written_at").alias("written_at"), *values)
+            .select(*STORE_KEY, F.array(*[f"_p{j}" for j in range(N_CLASSES)]).alias("probs"), "written_at"))
 
 
 def store_report(pred: DataFrame) -> DataFrame:

@@ -31,7 +31,6 @@ from postsift.session import keep, materialize, run_folder
 from postsift.sources import sinks, tables
 
 MODEL_NAME = "postsift/naive-bayes_hashed-words"
-DEFAULT_GRID = "g_base"
 
 
 def training_folds(spark: SparkSession, table_dir: str, seed: int = 3) -> DataFrame:
@@ -251,61 +250,58 @@ def pretrain_language_model(spark: SparkSession, table_dir: str) -> DataFrame:
 GRID_RESULT = T.StructType([
     T.StructField("grid", T.StringType()), T.StructField("trial", T.IntegerType()),
     T.StructField("name", T.StringType()), T.StructField("cv_f1", T.DoubleType()),
-    T.StructField("smoothing", T.DoubleType()), T.StructField("seed", T.IntegerType()),
+    T.StructField("smoothing", T.DoubleType()), T.StructField("num_features", T.IntegerType()),
+    T.StructField("unused", T.ArrayType(T.StringType())),
 ])
+# Trial parameters that set something of the classifier: its regularisation and the size of its word table.
+TRIAL_KEYS = {"weight_decay": "smoothing", "smoothing": "smoothing", "num_features": "num_features"}
 
 
-def trial_settings(params: dict) -> tuple[float, int]:
-    """Classifier settings a trial's parameters map to: weight_decay -> additive smoothing, seed -> fold seed."""
-    try:
-        smoothing = float(params.get("weight_decay", ml.SMOOTHING))
-    except ValueError:
-        smoothing = ml.SMOOTHING
-    smoothing = smoothing if smoothing > 0 else ml.SMOOTHING
-    try:
-        seed = int(params.get("seed", 3))
-    except ValueError:
-        seed = 3
-    return smoothing, seed
+def trial_settings(params: dict[str, str]) -> tuple[float, int, list[str]]:
+    """Smoothing and number of hashed features of a trial, and its parameters that set neither.
+
+    A value that isn't a number above 0 is an error.
+    """
+    found = {"smoothing": ml.SMOOTHING, "num_features": ml.NUM_FEATURES}
+    for key, value in params.items():
+        if key in TRIAL_KEYS:
+            number = float(value)
+            if not number > 0:
+                raise ValueError(f"{key} must be above 0, not {value}")
+            found[TRIAL_KEYS[key]] = number
+    return float(found["smoothing"]), int(found["num_features"]), sorted(set(params) - set(TRIAL_KEYS))
 
 
-def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = DEFAULT_GRID,
+def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = None,
                     parallelism: int = 4, out_dir: str | None = None) -> DataFrame:
     """Cross-validated macro F1 of every trial of a grid (all grids when grid is None), several at a time.
 
-    Trials run as concurrent Spark jobs from a thread pool; the scores are
-    recorded as a table (`trials`) in a new run folder and returned from there.
+    All trials are judged on the same folds. Trials that mean the same settings
+    share one fit; `unused` lists the parameters of a trial that this classifier
+    has no setting for. Fits run as concurrent Spark jobs from a thread pool; the
+    scores are recorded as a table (`trials`) in a new run folder and returned
+    from there.
     """
     trials = grid_ops.expand_grid(tables.grid_specs(spark, table_dir))
     if grid is not None:
         trials = trials.where(F.col("grid") == grid)
-    plan = [(r["grid"], r["trial"], r["name"], dict(r["params"])) for r in trials.orderBy("grid", "trial").collect()]
-    folds_by_seed: dict[int, DataFrame] = {}
-
-    def folds_for(seed: int) -> DataFrame:
-        if seed not in folds_by_seed:
-            # Every trial with this seed fits four runs on it: computed once and kept.
-            folds_by_seed[seed] = keep(training_folds(spark, table_dir, seed), "grid_folds")
-        return folds_by_seed[seed]
-
-    settings = [trial_settings(p) for *_, p in plan]
-    for _, seed in settings:
-        folds_for(seed)
-
-    def run(i: int) -> tuple:
-        g, t, name, _ = plan[i]
-        smoothing, seed = settings[i]
-        folds = folds_for(seed)
-        models = ml.fit_runs(folds, K_FOLDS, smoothing=smoothing, runs=[str(j) for j in range(K_FOLDS)])
-        oof = ml.out_of_fold(models, folds, K_FOLDS).select(F.lit(name).alias("model"), "fold", "jobflag", "pred")
-        per_fold = m.macro_f1(m.confusion_counts(oof, ["model", "fold"]), ["model", "fold"])
-        cv = per_fold.agg(F.avg("macro_f1")).first()[0]
-        return (g, int(t), name, float(cv), float(smoothing), int(seed))
+    plan = [(r["grid"], int(r["trial"]), r["name"], *trial_settings(dict(r["params"])))
+            for r in trials.orderBy("grid", "trial").collect()]
+    folds = keep(training_folds(spark, table_dir), "grid_folds")
+
+    def cv_f1(settings: tuple[float, int]) -> float | None:
+        smoothing, num_features = settings
+        models = ml.fit_runs(folds, K_FOLDS, num_features, smoothing, [str(j) for j in range(K_FOLDS)])
+        oof = ml.out_of_fold(models, folds, K_FOLDS)
+        return m.macro_f1(m.confusion_counts(oof, ["fold"]), ["fold"]).agg(F.avg("macro_f1")).first()[0]
 
+    different = sorted({(smoothing, size) for *_, smoothing, size, _ in plan})
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, range(len(plan))))
-    run_dir = run_folder(spark, "grid_search_run", out_dir)
-    return materialize(spark.createDataFrame(results, GRID_RESULT), f"{run_dir}/trials")
+        scores = dict(zip(different, pool.map(cv_f1, different)))
+    results = [(g, trial, name, scores[smoothing, size], smoothing, size, unused)
+               for g, trial, name, smoothing, size, unused in plan]
+    return materialize(spark.createDataFrame(results, GRID_RESULT),
+                       f"{run_folder(spark, 'grid_search_run', out_dir)}/trials")
 
 
 __all__ = ["train_cross_validated", "predict_test_submission", "item_level_predictions", "pretrain_embeddings",

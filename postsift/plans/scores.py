@@ -138,7 +138,7 @@ def _all_rows_class_weights(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def log_loss(spark: SparkSession, table_dir: str) -> DataFrame:
     labelled = labelled_set(spark, table_dir)
-    return m.log_loss_by_model(oof(spark, table_dir), weight_ops.sample_weights(labelled))
+    return m.log_loss_by_model(oof(spark, table_dir), weight_ops.all_rows_weights(labelled))
 
 
 def cross_entropy(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def model_leaderboard(spark: SparkSession, table_dir: str) -> DataFrame:
     n_labelled = labelled.count()
     cv = m.cv_macro_f1(rows)
     acc = m.accuracy_by_model(rows).select("model", F.col("n").alias("_rows"), "accuracy")
-    ll = m.log_loss_by_model(rows, weight_ops.sample_weights(labelled)).select("model", "log_loss")
+    ll = m.log_loss_by_model(rows, weight_ops.all_rows_weights(labelled)).select("model", "log_loss")
     has_a = (store(spark, table_dir).where((F.col("split") == "test") & (F.col("run") == st.ALL_RUN))
              .select("model").distinct().withColumn("has_all_run", F.lit(True)))
     board = cv.join(acc, "model").join(ll, "model", "left").join(has_a, "model", "left")

@@ -25,6 +25,14 @@ def test_two_level_rank_equals_row_number(spark):
     assert joined.count() == 3000
 
 
+def test_id_buckets_stay_even_with_a_far_off_id(spark):
+    ids = spark.range(5000).unionByName(spark.range(1 << 60, (1 << 60) + 1)).select(F.lit("g").alias("g"), "id")
+    bucketed = rank_ops.id_bucket(ids, ["g"]).cache()
+    assert max(r["count"] for r in bucketed.groupBy("_id_bucket").count().collect()) < 100
+    ranked = rank_ops.two_level_rank(bucketed, ["g"], [F.col("id")], F.col("_id_bucket"), "r")
+    assert [r["r"] for r in ranked.orderBy("id").collect()] == list(range(1, 5002))
+
+
 def test_folds_are_balanced_and_stable(spark, sf001):
     folds = postings.prepare_folds(spark, sf001)
     counts = folds.groupBy("jobflag", "fold").count().collect()
