@@ -1,4 +1,4 @@
-"""Passages that repeat within or between documents, found as runs of sentences."""
+"""Passages that repeat within or between documents, found as runs of sentences and of words."""
 
 from __future__ import annotations
 
@@ -15,34 +15,67 @@ from postsift.session import keep, table_path
 ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
-def reach(words: np.ndarray, sentences: int, least: int, enough: int) -> np.ndarray:
-    """For each sentence the end of the shortest run that starts with it and is long enough.
+# Any so many neighbouring words hold a place where passages may start and end.
+SPAN = 21
 
-    words: number of words before each sentence, and in total.
+
+def inner_places(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where passages may start and end besides at the words that begin sentences.
+
+    Of each SPAN neighbouring words without a sentence's begin these are the ones
+    with the smallest hash, so the same words have the same places in any text.
+    """
+    if len(words) < SPAN:
+        return np.empty(0, np.int64)
+    rank = mix(words) | np.uint64(1)
+    rank[begins] = 0
+
+    def spread(values, best, width):
+        # Windows of 1, 2, 4, ... neighbours, then two that overlap.
+        size = 1
+        while 2 * size <= width:
+            values, size = best(values[:-size], values[size:]), 2 * size
+        return best(values[:len(values) - (width - size)], values[width - size:])
+    least = spread(rank, np.minimum, SPAN)
+    edge = np.zeros(SPAN - 1, np.uint64)
+    return np.flatnonzero((spread(np.concatenate([edge, least, edge]), np.maximum, SPAN) == rank) & (rank > 0))
+
+
+def reach(begins: np.ndarray, sentences: int, least: int, enough: int) -> np.ndarray:
+    """For each sentence the end of the shortest passage that starts with it.
+
+    begins: number of words before each sentence, and in total.
     """
-    several = np.maximum(np.arange(len(words) - 1) + sentences, np.searchsorted(words, words[:-1] + least))
-    return np.minimum(several, np.searchsorted(words, words[:-1] + enough))
+    several = np.maximum(np.arange(len(begins) - 1) + sentences, np.searchsorted(begins, begins[:-1] + least))
+    ends = np.append(begins, begins[-1] + enough)[np.minimum(several, len(begins))]
+    return np.minimum(ends, begins[:-1] + enough)
 
 
-def sentence_runs(words: np.ndarray, sentences: int, least: int, enough: int) -> np.ndarray:
-    """First and last-plus-one sentence of every shortest run that starts or ends with some sentence."""
-    count = len(words) - 1
-    forward = reach(words, sentences, least, enough)
-    backward = count - reach(words[-1] - words[::-1], sentences, least, enough)[::-1]
-    runs = np.concatenate([np.stack([np.arange(count), forward], 1), np.stack([backward, np.arange(1, count + 1)], 1)])
-    runs = runs[(runs[:, 0] >= 0) & (runs[:, 1] <= count)]
-    return np.unique(runs, axis=0) if len(runs) else runs
+def passages(begins: np.ndarray, inner: np.ndarray, sentences: int, least: int, enough: int) -> np.ndarray:
+    """First and last-plus-one word of every shortest passage that starts or ends at some place, in order."""
+    total = begins[-1]
+    low = np.concatenate([begins[:-1], total - reach(total - begins[::-1], sentences, least, enough)[::-1], inner, inner - enough])
+    high = np.concatenate([reach(begins, sentences, least, enough), begins[1:], inner + enough, inner])
+    fits = (low >= 0) & (high <= total)
+    runs = np.unique(low[fits] << 32 | high[fits])
+    return np.stack([runs >> 32, runs & 0xFFFFFFFF], 1)
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    sentences: int = 3, words: int = 20, enough_words: int = 30) -> DataFrame:
-    """Texts without the sentences of any passage that stands elsewhere before.
+    """Texts without any passage that stands elsewhere before.
 
-    A sentence ends at a line break, or at `.`, `!` or `?` before white space. A
-    passage is a run of at least `sentences` sentences and `words` words, or of
-    `enough_words` words in fewer sentences; runs are equal if their words (letters
-    and digits, A-Z in lower case) are. Of equal runs the first in the document
-    with the smallest id stays, and all others go, sentence by sentence.
+    A sentence ends at a line break, at `.`, `!` or `?` before white space, or at
+    a full stop of another script. A passage is a run of at least `sentences`
+    sentences and `words` words, or of `enough_words` words, which may lie inside
+    sentences; runs are equal if their words (letters and digits, A-Z in lower
+    case; single characters in scripts without spaces) are. Of equal runs the
+    first in the document with the smallest id stays, and all others go.
+
+    Passages are compared where sentences begin, and inside long sentences at
+    places that the words there decide. So every repeat of enough_words + SPAN
+    words is found, though up to SPAN words may stay at an end that lies inside a
+    sentence; shorter ones are found if such a place leaves them enough words.
 
     Returns one row per input row: the id, n_removed (passages of the text found
     to stand elsewhere before, merged where they touch), chars_removed, and the text that is left
@@ -55,35 +88,40 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for block in blocks(frame["text"], PLAIN):
+            for block in blocks(frame["text"], PLAIN, scripts=True):
                 raw = np.frombuffer(block.data + b" ", np.uint8)
                 stops = np.flatnonzero((raw[:-1] == 10) | ENDS[raw[:-1]] & ~SPACED[raw[1:]]) + 1
-                stops = np.union1d(stops, block.offsets[:-1])
+                stops = np.union1d(np.union1d(stops, block.stops), block.offsets[:-1])
                 size = 1 << max(20, len(block.hashes).bit_length())
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
                     block.hashes * powers(STEP, size)[:len(block.hashes)])])
                 back = powers(BACK, size)
+                # Where each word's part of the text begins: after the word before, or with its sentence.
+                edges = np.concatenate([[0], block.ends])
+                # Sentences without words belong to the next one.
+                firsts, at = np.unique(np.searchsorted(block.starts, stops), return_index=True)
+                edges[firsts] = stops[at]
+                firsts = firsts[firsts < len(block.hashes)]
+                inner = inner_places(block.hashes, firsts)
                 for row, own in block.texts():
+                    if own.start == own.stop:
+                        continue
                     start, end = block.offsets[row - block.first:row - block.first + 2]
-                    begins = stops[np.searchsorted(stops, start):np.searchsorted(stops, end)]
-                    # Sentences without words belong to the next one.
-                    firsts, at = np.unique(np.searchsorted(block.starts, begins), return_index=True)
-                    at = at[firsts < own.stop]
-                    firsts = firsts[firsts < own.stop]
-                    runs = sentence_runs(np.append(firsts, own.stop) - own.start, sentences, words, enough_words)
+                    begins = firsts[np.searchsorted(firsts, own.start):np.searchsorted(firsts, own.stop)]
+                    within = inner[np.searchsorted(inner, own.start):np.searchsorted(inner, own.stop)]
+                    runs = passages(np.append(begins, own.stop) - own.start, within - own.start, sentences, words, enough_words)
                     if not len(runs):
                         continue
-                    edges = np.append(begins[at], end - 1) - start
-                    edges[0] = 0
-                    word = np.append(firsts, own.stop)
-                    low, high = word[runs[:, 0]], word[runs[:, 1]]
+                    edge = edges[own.start:own.stop + 1] - start
+                    edge[0], edge[-1] = 0, end - 1 - start
+                    low, high = (runs + own.start).T
                     # The number of words counts too: equal hashes then mean equal runs.
                     found = mix((sums[high] - sums[low]) * back[low] + (high - low).astype(np.uint64))
-                    _, new = np.unique(found, return_index=True)
-                    again = np.ones(len(found), bool)
-                    again[new] = False
+                    # A run that overlaps the first of its kind is part of what stays.
+                    _, new, kind = np.unique(found, return_index=True, return_inverse=True)
+                    again = low >= high[new][kind]
                     rows.append((frame["id"].iloc[row], as_signed(np.where(again, np.uint64(0), found)),
-                                 edges[runs[:, 0]].astype(np.int32), edges[runs[:, 1]].astype(np.int32)))
+                                 edge[runs[:, 0]].astype(np.int32), edge[runs[:, 1]].astype(np.int32)))
             yield pd.DataFrame(rows, columns=["id", "runs", "starts", "ends"])
 
     found = keep(texts.where("id is not null").mapInPandas(
@@ -104,14 +142,20 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             if whole is None or ranges is None:
                 out.append((whole, 0, 0))
                 continue
-            data, kept, done, passages = whole.encode(), [], 0, 0
+            data, kept, done, cuts = whole.encode(), [], 0, []
             for span in ranges:
-                if span["start"] > done or not passages:
-                    kept.append(data[done:span["start"]])
-                    passages += 1
-                done = max(done, span["end"])
+                if cuts and span["start"] <= cuts[-1][1]:
+                    cuts[-1][1] = max(cuts[-1][1], span["end"])
+                else:
+                    cuts.append([span["start"], span["end"]])
+            for start, end in cuts:
+                # Words that white space parted must not grow together.
+                if 0 < start and end < len(data) and [data[k:k + 1].isspace() for k in (start - 1, end - 1, end)] == [False, True, False]:
+                    end -= 1
+                kept.append(data[done:start])
+                done = end
             left = b"".join([*kept, data[done:]]).decode()
-            out.append((left, passages, len(whole) - len(left)))
+            out.append((left, len(cuts), len(whole) - len(left)))
         return pd.DataFrame(out, columns=["text", "n_removed", "chars_removed"])
 
     return (texts.join(repeats, "id", "left").withColumn("out", without("text", "spans"))

@@ -28,6 +28,24 @@ SPACED = ~((BYTES == 32) | (BYTES >= 9) & (BYTES <= 13))
 # Words of ASCII letters and digits and of all other characters beyond ASCII.
 PLAIN = CAPITAL | (BYTES >= 48) & (BYTES <= 57) | (BYTES >= 97) & (BYTES <= 122) | (BYTES > 127)
 
+# Characters of scripts that put no spaces between words, as ranges of code points.
+UNSPACED = ((0xE01, 0xE5B), (0xE81, 0xEDF), (0x1000, 0x1049), (0x1780, 0x17D3), (0x3005, 0x3007), (0x3041, 0x30FA),
+            (0x30FC, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9D), (0x20000, 0x3FFFE))
+# Marks beyond ASCII that part words, and those that end sentences.
+MARKS = "\u060c\u061b\u3000\u3001\u3008\u3009\u300a\u300b\u300c\u300d\u300e\u300f\u3010\u3011\u30fb\uff08\uff09\uff0c\uff1a\uff1b\uff62\uff63\uff64"
+FULL_STOPS = "\u0589\u061f\u06d4\u0964\u0965\u104a\u104b\u1362\u1367\u17d4\u17d5\u3002\uff01\uff0e\uff1f\uff61"
+
+
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """By code point: 1 for characters that are words, 2 for marks, 3 for full stops, 0 for others."""
+    kinds = np.zeros(0x40000, np.uint8)
+    for low, high in UNSPACED:
+        kinds[low:high + 1] = 1
+    kinds[[ord(c) for c in MARKS]] = 2
+    kinds[[ord(c) for c in FULL_STOPS]] = 3
+    return kinds
+
 
 @lru_cache(maxsize=8)
 def powers(factor: int, size: int) -> np.ndarray:
@@ -41,16 +59,24 @@ class Block:
 
     first: index of the block's first text; bounds: the words of its k-th text
     are those from bounds[k] to bounds[k + 1]; starts, ends: where each word lies
-    in `data`; hashes: equal for words that differ in A-Z and a-z only.
+    in `data`; hashes: equal for words that differ in A-Z and a-z only. With
+    `scripts`, each character of a script without spaces is a word, marks of
+    other scripts part words, and `stops` has the ends of their full stops.
     """
 
-    def __init__(self, first: int, texts: list[bytes], letters: np.ndarray):
+    def __init__(self, first: int, texts: list[bytes], letters: np.ndarray, scripts: bool = False):
         self.first, self.data = first, b" ".join(texts)
         raw = np.frombuffer(self.data + b" ", np.uint8)
         inside = letters[raw]
+        self.stops = np.empty(0, np.int64)
+        # All characters in question have a first byte from 0xD6 on.
+        characters = self._part_scripts(raw, inside) if scripts and (raw >= 0xD6).any() else None
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         edges = np.concatenate([[0], edges]) if inside[0] else edges
         self.starts, self.ends = edges[::2], edges[1::2]
+        if characters is not None:
+            inner = characters[inside[characters] & inside[characters - 1] & (characters > 0)]
+            self.starts, self.ends = np.union1d(self.starts, inner), np.union1d(self.ends, inner)
         self.offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
         self.bounds = np.searchsorted(self.starts, self.offsets)
         size = 1 << max(20, len(raw).bit_length())
@@ -58,6 +84,16 @@ class Block:
         self._back = powers(BACK, size)
         self.hashes = self.prefix_hashes()
 
+    def _part_scripts(self, raw: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Take marks out of `inside` and return where characters that are words start and end."""
+        points = np.frombuffer(self.data.decode().encode("utf-32-le"), np.uint32)
+        at = np.append(np.flatnonzero((raw[:-1] & 0xC0) != 0x80), len(raw) - 1)
+        kinds = character_kinds()[np.minimum(points, 0x3FFFF)]
+        inside[:-1] &= np.repeat(kinds < 2, np.diff(at))
+        self.stops = at[np.flatnonzero(kinds == 3) + 1]
+        words = np.flatnonzero(kinds == 1)
+        return np.union1d(at[words], at[words + 1])
+
     def prefix_hashes(self, length: int | None = None) -> np.ndarray:
         """Hash of each word's first `length` bytes; of whole words by default."""
         ends = self.ends if length is None else np.minimum(self.starts + length, self.ends)
@@ -69,18 +105,18 @@ class Block:
             yield self.first + k, slice(start, end)
 
 
-def blocks(texts: Iterable[str | None], letters: np.ndarray) -> Iterator[Block]:
+def blocks(texts: Iterable[str | None], letters: np.ndarray, scripts: bool = False) -> Iterator[Block]:
     """All texts in order, some at a time; a null text has no words."""
     first, held, size = 0, [], 0
     for text in texts:
         data = text.encode() if text else b""
         if held and size + len(data) > BLOCK_BYTES:
-            yield Block(first, held, letters)
+            yield Block(first, held, letters, scripts)
             first, held, size = first + len(held), [], 0
         held.append(data)
         size += len(data) + 1
     if held:
-        yield Block(first, held, letters)
+        yield Block(first, held, letters, scripts)
 
 
 def word_hashes(phrase: str, letters: np.ndarray = PLAIN) -> np.ndarray:

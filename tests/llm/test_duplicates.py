@@ -122,3 +122,39 @@ def test_repeated_passages_stay_once(spark):
     for i in (3, 9, 10, 11, None, 12, 13):
         assert left[i].text == dict(documents)[i] and left[i].n_removed == 0
     assert remove_repeats(frame(spark, documents).where("false")).count() == 0
+
+
+def test_passages_inside_long_sentences_stay_once(spark):
+    rng = random.Random(9)
+    documents, shared = [], []
+    for k in range(0, 60, 2):
+        passage = prose(rng, 51)
+        shared.append(passage)
+        documents += [(k, f"{prose(rng, 40 + k)} {passage} {prose(rng, 70)}"),
+                      (k + 1, f"{prose(rng, 3)}. {prose(rng, k)} {passage}, {prose(rng, 9)}")]
+    left = {r.doc_id: r for r in remove_repeats(frame(spark, documents)).collect()}
+    for i, text in documents:
+        if i % 2:
+            words, kept = re.findall(r"\w+", text), re.findall(r"\w+", left[i].text)
+            gone = len(words) - len(kept)
+            start = next(k for k in range(len(words)) if words[:k] + words[k + gone:] == kept)
+            assert left[i].n_removed == 1 and gone >= 30, i
+            assert " ".join(words[start:start + gone]) in shared[i // 2]
+        else:
+            assert left[i].text == text
+
+
+def test_passages_in_scripts_without_spaces(spark):
+    rng = random.Random(10)
+
+    def signs(n):
+        # Random signs, not real text.
+        return "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    passage = f"{signs(9)}\u3002{signs(8)}\uff0c{signs(7)}\uff01{signs(12)}\u3002"
+    own = [f"{signs(14)}\u3002" for _ in range(4)]
+    inside = signs(60)
+    documents = [(1, own[0] + passage), (2, own[1] + passage + own[2]),
+                 (3, signs(30) + inside + signs(20)), (4, signs(25) + inside + signs(30))]
+    left = {r.doc_id: r.text for r in remove_repeats(frame(spark, documents)).collect()}
+    assert (left[1], left[2], left[3]) == (documents[0][1], own[1] + own[2], documents[2][1])
+    assert 55 <= len(left[4]) <= 85
