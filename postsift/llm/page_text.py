@@ -25,6 +25,12 @@ ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "cookies", "disclaimer", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar"}
 MAIN_TAGS = {"article", "main"}
+# What a start tag ends without a closing tag: an open paragraph, or the item, term or cell before.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "dialog", "dd", "div", "dl", "dt", "fieldset", "figcaption",
+                  "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol",
+                  "p", "pre", "search", "section", "summary", "table", "ul"}
+ITEM_PARTS = INLINE | {"address", "div", "p"}
+ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 MAX_BROADCAST_PATHS = 100_000
 
 
@@ -33,7 +39,8 @@ def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
 
     The path names the open elements with their classes and ids. A closing tag
     ends the nearest open element of its name and all that stand open inside; one
-    without an open element is ignored. Character references are decoded.
+    without an open element is ignored. Paragraphs, list items, terms and cells
+    may also end without one, as HTML allows. Character references are decoded.
     """
     found, pieces, stack = [], [], []
     aside = main = done = 0
@@ -43,6 +50,19 @@ def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
         if text:
             found.append(("/".join(s[1] for s in stack if s[0] not in INLINE), text, main > 0))
         pieces.clear()
+
+    def end_elements(first: int):
+        nonlocal aside, main
+        for _, _, side, own in stack[first:]:
+            aside, main = aside - side, main - own
+        del stack[first:]
+
+    def end_open(names: set[str], through: set[str] | None):
+        for k in range(len(stack) - 1, -1, -1):
+            if stack[k][0] in names:
+                return end_elements(k)
+            if stack[k][0] == "table" or through is not None and stack[k][0] not in through:
+                return None
     for token in TOKEN.finditer(page or ""):
         if not aside:
             pieces.append(page[done:token.start()])
@@ -53,15 +73,15 @@ def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
         if tag not in INLINE:
             end_block()
         if closing:
-            if any(s[0] == tag for s in stack):
-                while True:
-                    name, _, side, own = stack.pop()
-                    aside, main = aside - side, main - own
-                    if name == tag:
-                        break
-        elif tag not in VOID and not attributes.endswith("/"):
-            if tag == "p" and stack and stack[-1][0] == "p":
-                stack.pop()
+            last = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
+            if last is not None:
+                end_elements(last)
+            continue
+        if tag in ENDS_BEFORE:
+            end_open(ENDS_BEFORE[tag], None if tag[0] == "t" else ITEM_PARTS)
+        if tag in ENDS_PARAGRAPH:
+            end_open({"p"}, INLINE)
+        if tag not in VOID and not attributes.endswith("/"):
             roles = " ".join("".join(filter(None, m)) for m in ROLE.findall(attributes)).lower()
             side = tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", roles))
             if side and not aside and pieces:

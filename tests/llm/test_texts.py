@@ -59,6 +59,16 @@ def test_page_text(spark):
     assert all(text[k] == f"text {k}" for k in range(10, 18))
 
 
+@pytest.mark.parametrize("page, expected", [
+    ('<p class="ad">buy<p>one<p>two', "one two"),
+    ('<p class="notice"><b>buy<p>one</p>two', "one two"),
+    ('<article><p class="ad">buy<div>one</div></article>', "one"),
+    ('<ul><li class="share"><p>buy<li>one<ul><li>two</ul>three</ul>', "one two three"),
+    ('<table><tr><td class="ad">buy<td>one<tr><td>two</table>three', "one two three")])
+def test_elements_without_closing_tags_end(page, expected):
+    assert " ".join(text for _, text, _ in page_text.text_blocks(page)) == expected
+
+
 def test_chats_are_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<\\s>\\</s>", "<\\\\/s>", "", None, "a\nb", "[\\INST]", "$1\\"]
     rows = [(k % 3, k, ["user", "assistant", None, "to\nol </s>"][k % 4], t) for k, t in enumerate(texts * 4)]
