@@ -19,12 +19,14 @@ ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
-# Elements, and words in class, id or role, that say what isn't main text.
+# Elements, and whole names in class, id or role, that say what isn't main text.
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "head", "title", "button", "dialog", "menu"}
-ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
+ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
                "cookies", "disclaimer", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar"}
 MAIN_TAGS = {"article", "main"}
+# Names alone never make these side matter.
+WHOLE_TAGS = MAIN_TAGS | {"html", "body"}
 # What a start tag ends without a closing tag: an open paragraph, or the item, term or cell before.
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "dialog", "dd", "div", "dl", "dt", "fieldset", "figcaption",
                   "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol",
@@ -41,20 +43,27 @@ def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
     ends the nearest open element of its name and all that stand open inside; one
     without an open element is ignored. Paragraphs, list items, terms and cells
     may also end without one, as HTML allows. Character references are decoded.
+    A class, id or role never drops the page's body, an article, or what holds one.
     """
     found, pieces, stack = [], [], []
-    aside = main = done = 0
+    # Elements with a side name, by number: those open now, and those that turned out to hold an article.
+    named, cleared = [], set()
+    aside = main = done = count = 0
 
     def end_block():
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            found.append(("/".join(s[1] for s in stack if s[0] not in INLINE), text, main > 0))
+            found.append((("/".join(s[1] for s in stack if s[0] not in INLINE), text, main > 0), tuple(named)))
         pieces.clear()
 
     def end_elements(first: int):
         nonlocal aside, main
-        for _, _, side, own in stack[first:]:
+        if any(s[4] for s in stack[first:]):
+            end_block()
+        for _, _, side, own, by_name in stack[first:]:
             aside, main = aside - side, main - own
+            if by_name:
+                named.pop()
         del stack[first:]
 
     def end_open(names: set[str], through: set[str] | None):
@@ -83,15 +92,22 @@ def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
             end_open({"p"}, INLINE)
         if tag not in VOID and not attributes.endswith("/"):
             roles = " ".join("".join(filter(None, m)) for m in ROLE.findall(attributes)).lower()
-            side = tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", roles))
-            if side and not aside and pieces:
+            side = tag in ASIDE_TAGS
+            by_name = not side and tag not in WHOLE_TAGS and not ASIDE_NAMES.isdisjoint(roles.split())
+            if (side or by_name) and pieces:
                 end_block()
-            stack.append((tag, f"{tag}.{roles}" if roles else tag, side, tag in MAIN_TAGS))
+            # Articles inside an article are its comments and the like.
+            if tag in MAIN_TAGS and not any(s[0] == "article" for s in stack):
+                cleared.update(named)
+            stack.append((tag, f"{tag}.{roles}" if roles else tag, side, tag in MAIN_TAGS, by_name))
             aside, main = aside + side, main + (tag in MAIN_TAGS)
+            if by_name:
+                count += 1
+                named.append(count)
     if not aside:
         pieces.append((page or "")[done:])
     end_block()
-    return found
+    return [block for block, inside in found if cleared.issuperset(inside)]
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -99,7 +115,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """The main text of each page, without what its site repeats around it.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments go by
-    the role that tag, class or id states. If a page has an article, its text is
+    the role that tag, class or id states by its whole name. If a page has an article, its text is
     the article's. Otherwise the pages of a host are merged into a tree of
     element paths. The importance of a path is the entropy of what stands there
     over the host's pages, divided by the largest possible one. Paths with at

@@ -69,6 +69,16 @@ def test_elements_without_closing_tags_end(page, expected):
     assert " ".join(text for _, text, _ in page_text.text_blocks(page)) == expected
 
 
+@pytest.mark.parametrize("page, expected", [
+    ('<body class="has-sidebar"><p>one</p><div class="sidebar">links</div></body>', "one"),
+    ('<body class="menu"><div class="no-comments"><p>one</p></div></body>', "one"),
+    ('<article class="post share"><p>one</p><div id="comments"><article class="comment">reader</article></div></article>', "one"),
+    ('<div class="sidebar right"><main><p>one <span class="ad">buy</span>two</p></main></div><div class="ad">buy</div>', "one two"),
+    ('<header class="x"><p>top</p></header><div class="header">top</div>one', "one")])
+def test_names_do_not_drop_what_holds_the_article(page, expected):
+    assert " ".join(text for _, text, _ in page_text.text_blocks(page)) == expected
+
+
 def test_chats_are_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<\\s>\\</s>", "<\\\\/s>", "", None, "a\nb", "[\\INST]", "$1\\"]
     rows = [(k % 3, k, ["user", "assistant", None, "to\nol </s>"][k % 4], t) for k, t in enumerate(texts * 4)]
