@@ -116,10 +116,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments go by
     the role that tag, class or id states by its whole name. If a page has an article, its text is
-    the article's. Otherwise the pages of a host are merged into a tree of
-    element paths. The importance of a path is the entropy of what stands there
-    over the host's pages, divided by the largest possible one. Paths with at
-    least `least_pages` pages and an importance below `least_importance` go.
+    the article's. The pages of a host are merged into a tree of element paths.
+    The importance of a path is the entropy of what stands there over the host's
+    pages, divided by the largest possible one. Pages with the same blocks count
+    as one, and so do equal blocks at one path of a page. Paths where something
+    stands on at least `least_pages` pages and whose importance is below
+    `least_importance` go, inside articles too.
 
     Returns one row per input row: the id, the url and text: blocks in page
     order with one space between, empty for a null or empty page. Rows without a
@@ -131,7 +133,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             for page in frame["html"]:
                 blocks = text_blocks(page)
                 article = [b for b in blocks if b[2]]
-                out.append([{"path": "" if inside else path, "text": text} for path, text, inside in article or blocks])
+                out.append([{"path": path, "text": text} for path, text, _ in article or blocks])
             yield frame[["id", "url", "site"]].assign(blocks=out)
 
     key = pages.schema[id_col].dataType.simpleString()
@@ -140,11 +142,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                                .alias("site"))
                   .mapInPandas(parse, f"id {key}, url string, site string, blocks array<struct<path string, text string>>"),
                   "main_text")
-    # Blocks outside articles only: each content of a path, then the entropy of the path.
-    contents = (parsed.select("site", F.explode("blocks").alias("b")).where("b.path <> ''")
-                .groupBy("site", "b.path", F.xxhash64("b.text").alias("content")).agg(F.count(F.lit(1)).alias("n")))
-    low = (contents.groupBy("site", "path").agg(F.sum("n").alias("all"), F.sum(F.expr("n * ln(n)")).alias("same"))
-           .where((F.col("all") >= least_pages) & (1 - F.col("same") / F.col("all") / F.log("all") < least_importance))
+    # On how many different pages each content of a path stands, then the entropy of the path.
+    contents = (parsed.select("site", F.xxhash64("blocks").alias("page"), F.explode(F.array_distinct("blocks")).alias("b"))
+                .select("site", "b.path", F.xxhash64("b.text").alias("content"), "page").distinct()
+                .groupBy("site", "path", "content").agg(F.count(F.lit(1)).alias("n")))
+    low = (contents.groupBy("site", "path").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.sum(F.expr("n * ln(n)")).alias("same"))
+           .where((F.col("most") >= least_pages) & (1 - F.col("same") / F.col("all") / F.log("all") < least_importance))
            .groupBy("site").agg(F.collect_list("path").alias("low")))
     low = keep(low, "main_text")
     if (low.select(F.sum(F.size("low"))).first()[0] or 0) <= MAX_BROADCAST_PATHS:

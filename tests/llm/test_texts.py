@@ -79,6 +79,19 @@ def test_names_do_not_drop_what_holds_the_article(page, expected):
     assert " ".join(text for _, text, _ in page_text.text_blocks(page)) == expected
 
 
+def test_copies_of_pages_are_no_template(spark):
+    def page(k):
+        return "<body>" + "".join(f"<p>text {k} {n}</p>" for n in range(5)) + "</body>"
+    copies = [(k, "http://a.org/", page(0)) for k in range(1000)] + [(k, "http://a.org/", page(k)) for k in range(1000, 1100)]
+    alike = [(2000, "http://b.org/", "<p>so</p>" * 6)]
+    notices = [(k, "http://c.org/", f"<article><p>text {k}</p><div>Same in all articles</div></article>") for k in range(3000, 3008)]
+    frame = spark.createDataFrame(copies + alike + notices, "page_id long, url string, html string")
+    text = {r.page_id: r.text for r in page_text.main_text(frame).collect()}
+    assert text[0] == text[999] == " ".join(f"text 0 {n}" for n in range(5)) and text[1099].startswith("text 1099 0 ")
+    assert text[2000] == "so so so so so so"
+    assert all(text[k] == f"text {k}" for k in range(3000, 3008))
+
+
 def test_chats_are_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<\\s>\\</s>", "<\\\\/s>", "", None, "a\nb", "[\\INST]", "$1\\"]
     rows = [(k % 3, k, ["user", "assistant", None, "to\nol </s>"][k % 4], t) for k, t in enumerate(texts * 4)]
