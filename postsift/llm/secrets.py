@@ -17,15 +17,28 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "named")
 
 # name = literal, in the forms of common languages and configuration files:
-# = or : or := or => after a plain, quoted or bracketed name.
-PAIR = re.compile(r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]*+[ \t]*+(?::=|=>|[=:])(?!=)[ \t]*+
-                      (?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]<>]+))""", re.A | re.X)
+# = or : or := or => after a plain, quoted or bracketed name, or : type =; the
+# quotes may be triple and have a prefix.
+PREFIX = r"""(?:(?:[bBrRuUfFtTL]{1,2}|u8R?|[@$]{1,2}|b?r\#+)(?=["']))?+(?:""(?=")|''(?='))?+"""
+PAIR = re.compile(rf"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]*+[ \t]*+
+                       (?:\??:[ \t]*+(?:&(?:'\w++[ \t]++)?)?[A-Za-z_][\w.:]*+(?:[\[<][^\n=;"']{{0,80}}[\]>])?\??(?:[ \t]*+\|[ \t]*+[\w.]++)*+
+                          (?:[ \t]++=(?![=>])|=(?=[ \t]*+{PREFIX}["']))
+                         |(?::=|=>|[=:])(?!=))[ \t]*+{PREFIX}
+                       (?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){{}}\[\]<>]+))""", re.A | re.X)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How surely a name with this part, or pair of parts, names a secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9,
              "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "bearer": 0.8, "signature": 0.5,
              "api key": 1.0, "private key": 1.0, "access key": 1.0, "signing key": 0.9, "encryption key": 0.9}
 MIN_SCORE = 0.6
+# From this score of its name on, a quoted literal may consist of plain words or letters, unless it is a placeholder.
+STRONG_NAME = 0.9
+PLACEHOLDER = re.compile(r"[$#]?\{.*\}|<.*>|\[.*\]|%.*%|%\(\w+\)s|\$\w+|\$\(.*\)", re.S)
+PLACEHOLDER_WORDS = set("""a access an and api apikey auth below bearer change changeme confirm credential credentials current default
+                           dummy empty encryption enter example field forgot here hidden incorrect input insert invalid is key me
+                           missing must my new none not null of old optional or passphrase passwd password passwords placeholder
+                           please private provide pwd redacted repeat replace required reset sample secret set signing string test
+                           text the this to todo token type undefined unknown user username value with wrong your""".split())
 
 
 def name_score(name: str) -> float:
@@ -33,9 +46,19 @@ def name_score(name: str) -> float:
     return max((SENSITIVE.get(p, 0.0) for p in [*parts, *map(" ".join, zip(parts, parts[1:]))]), default=0.0)
 
 
-def literal_score(value: str) -> float:
-    """0 for what reads like a word, a path or a placeholder; up to 1 for long varied strings."""
-    if len(value) < 8 or any(c.isspace() for c in value) or not any(c.isdigit() for c in value):
+def is_placeholder(value: str) -> bool:
+    """Whether a value stands for a secret still to be put in, or speaks about one."""
+    parts = [p.lower() for p in PART.findall(value)]
+    return bool(PLACEHOLDER.fullmatch(value) or parts and PLACEHOLDER_WORDS.issuperset(parts))
+
+
+def literal_score(value: str, any_words: bool = False) -> float:
+    """0 for what reads like a word, a path or a placeholder; up to 1 for long varied strings.
+
+    any_words: only placeholders and short values get 0.
+    """
+    plain = any(c.isspace() for c in value) or not any(c.isdigit() for c in value)
+    if len(value) < 8 or plain and (not any_words or is_placeholder(value)):
         return 0.0
     return min(1.0, len(set(value)) / 8)
 
@@ -50,8 +73,10 @@ def named_literals(text: str) -> list[tuple[int, int]]:
         if group == 4:
             span = known.get(pair[4], span)
         known[name] = span
-        if (score := name_score(name)) and score * literal_score(text[slice(*span)]) >= MIN_SCORE:
-            found.add(span)
+        if score := name_score(name):
+            quoted = text[span[0] - 1] in "\"'"
+            if score * literal_score(text[slice(*span)], quoted and score >= STRONG_NAME) >= MIN_SCORE:
+                found.add(span)
     return sorted(found)
 
 

@@ -22,6 +22,24 @@ def test_secrets_by_pattern_name_and_constant():
     assert secrets.find_spans(None) == secrets.find_spans("") == secrets.find_spans("The secret: of it. " * 9999) == []
 
 
+@pytest.mark.parametrize("text, secret", [
+    # All credentials here are made up.
+    ('password: str = "hunter2hunter2"', "hunter2hunter2"),
+    ('const apiKey: string = "q7Zp2m4Xw9k"', "q7Zp2m4Xw9k"),
+    ("db_password: Optional[str]='n0t-a-w0rd!'", "n0t-a-w0rd!"),
+    ("pwd: str | None = BASE", None),
+    ('pwd = b"n0t-a-w0rd!"', "n0t-a-w0rd!"),
+    ('pwd = """n0t-a-w0rd!"""', "n0t-a-w0rd!"),
+    ('pwd: "kqzvhwpxjm"', "kqzvhwpxjm"),
+    ("passphrase = 'correct horse battery staple'", "correct horse battery staple"),
+    ('WORDS = "violet umbrella orchard"\nprivate_key: str = WORDS', "violet umbrella orchard"),
+    ("pwd: q7Zp2m4Xw9k= x", "q7Zp2m4Xw9k="),
+    ("passphrase: somewhere", None), ('pwd = "Enter your password"', None), ('pwd = "${DB_PASSWORD}"', None),
+    ('signature = "with kind regards"', None), ('pwd = "********"', None)])
+def test_secrets_behind_types_and_prefixes_or_of_plain_words(text, secret):
+    assert [text[s:e] for s, e in secrets.named_literals(text)] == ([secret] if secret else [])
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, 'é token = "abcdefghijkl1234" z', 0), (2, None, 0), (None, "clean", 0)]
     got = spark.createDataFrame(rows, "doc_id long, text string, spans int").select(
