@@ -24,8 +24,18 @@ def seed_hashes(words: np.ndarray) -> list[np.ndarray]:
     return [run_hashes(words, used[-1] + 1, used) + np.uint64(k) for k, used in enumerate(SEEDS)]
 
 
+def whole_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of `length` words at every word, for items of fewer than LENGTH words."""
+    return run_hashes(words, length) + np.uint64(len(SEEDS) + length)
+
+
 def overlaps(document: np.ndarray, item: np.ndarray, shift: int) -> bool:
-    """Whether LENGTH neighbouring words agree but for SUBSTITUTIONS, item[i + shift] standing on document[i]."""
+    """Whether LENGTH neighbouring words agree but for SUBSTITUTIONS, item[i + shift] standing on document[i].
+
+    Of a shorter item all words must agree.
+    """
+    if len(item) < LENGTH:
+        return shift <= 0 and np.array_equal(document[-shift:len(item) - shift], item)
     start, end = max(0, -shift), min(len(document), len(item) - shift)
     if end - start < LENGTH:
         return False
@@ -37,7 +47,11 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str =
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that share 13 neighbouring words with a benchmark item, up to two of them substituted.
 
-    Words are runs of letters and digits, A-Z in lower case. Both sides are
+    Items of fewer than 13 words are found where all their words stand in a row,
+    so an item of one common word marks every document that has it.
+
+    Words are runs of letters and digits, A-Z in lower case, and single characters
+    in scripts that put no spaces between words. Both sides are
     hashed with seeds that skip some positions. A bitmap of the items' seeds, of
     fixed size however large the benchmark is, goes to every task and keeps most
     document seeds from being shuffled; the rest are joined, and each match is
@@ -45,20 +59,20 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str =
 
     Returns one row per input row: the id, contaminated, n_items and item_ids
     (sorted ids of the items found; an item without an id counts, but is not
-    listed). Items of fewer than 13 words cannot be found. A document without
-    an id is never marked, and rows that share an id are marked together. Null
-    and empty texts match nothing. Other columns are ignored.
+    listed). A document without an id is never marked, and rows that share an id
+    are marked together. Null and empty texts match nothing. Other columns are
+    ignored.
     """
     spark = documents.sparkSession
 
     def cut_items(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for block in blocks(frame["text"], PLAIN):
+            for block in blocks(frame["text"], PLAIN, scripts=True):
                 for row, words in block.texts():
-                    if words.stop - words.start >= LENGTH:
+                    if words.stop > words.start:
                         own = block.hashes[words]
-                        seeds = seed_hashes(own)
+                        seeds = seed_hashes(own) if len(own) >= LENGTH else [whole_hashes(own, len(own))]
                         rows.append((frame["item_id"].iloc[row], frame["item"].iloc[row], own.tobytes(),
                                      as_signed(np.concatenate(seeds)),
                                      np.concatenate([np.arange(len(s), dtype=np.int32) for s in seeds])))
@@ -82,13 +96,15 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str =
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
     bitmap[bytes_set["at"].to_numpy(int)] = bytes_set["bits"].to_numpy(int)
     shared = spark.sparkContext.broadcast(bitmap)
+    n_words = (F.length("item_words") / 8).cast("int")
+    short_lengths = [r.n for r in items.select(n_words.alias("n")).where(F.col("n") < LENGTH).distinct().collect()]
 
     def cut_documents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for frame in frames:
             rows = []
-            for block in blocks(frame["text"], PLAIN):
-                seeds = seed_hashes(block.hashes)
+            for block in blocks(frame["text"], PLAIN, scripts=True):
+                seeds = seed_hashes(block.hashes) + [whole_hashes(block.hashes, n) for n in short_lengths]
                 hits = []
                 for k, found in enumerate(seeds):
                     at = (found & np.uint64(FILTER_BITS - 1)).astype(np.int64)

@@ -94,11 +94,24 @@ def test_passages_with_two_substitutions_are_found(spark):
     got = {r.doc_id: r for r in find_contaminated(frame(spark, documents), benchmark).collect()}
     for i, (_, k, n) in enumerate(cases):
         assert (got[i].contaminated, got[i].item_ids) == ((n < 3), [k] if n < 3 else []), (i, k, n)
-    assert [got[i].contaminated for i in (1000, 1001, 1002, None, 1003)] == [False, False, False, False, True]
+    assert [got[i].contaminated for i in (1000, 1001, 1002, None, 1003)] == [False, False, True, False, True]
     assert (got[1003].n_items, got[1003].item_ids) == (1, [])
     assert find_contaminated(frame(spark, documents), benchmark.where("false")).where("contaminated").count() == 0
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    rng = random.Random(6)
+    # Random signs, not real text.
+    signs = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n)) for n in (7, 20, 15)]
+    items = [(n, prose(rng, n)) for n in range(2, 13)] + [(100, signs[0] + "\uff1f"), (101, signs[1])]
+    documents = [(n, f"{prose(rng, 30)}: {t.upper()}? {prose(rng, n)}") for n, t in items[:11]]
+    documents += [(20 + n, f"{prose(rng, 30)} {changed(rng, t, 1)} {prose(rng, 9)}") for n, t in items[:11]]
+    documents += [(100, signs[2] + signs[0] + signs[2]), (101, f"{signs[2]}\u3002{signs[1][:9]}\u4e00{signs[1][10:]}{signs[2]}"), (102, signs[2]),
+                  (103, items[10][1].rsplit(" ", 1)[0]), (104, items[10][1].rsplit(" ", 1)[1])]
+    got = find_contaminated(frame(spark, documents), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: r.item_ids for r in got} == {i: [i] if i in dict(items) else [] for i, _ in documents}
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(8)
 
