@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,19 +65,27 @@ LAYOUTS = [
 BY_FINGERPRINT = {fingerprint(set(layout.fields)): layout for layout in LAYOUTS}
 
 
+def filled(layout: Layout) -> list[Column]:
+    """For each field of a layout, whether a row has something there."""
+    return [F.coalesce(F.size(f.split("[]")[0]) > 0, F.lit(False)) if "[]" in f else F.col(f).isNotNull() for f in sorted(layout.fields)]
+
+
 def canonical_turns(conversations: DataFrame, id_col: str) -> DataFrame:
     """Rows of (id, turn, role, text) from any known layout.
 
-    The layout is chosen by the hash of the schema's field paths; fields that no
-    layout knows are left out of it, and where several layouts fit, the first in
-    LAYOUTS counts. A null role or text is an empty one.
+    Layouts are known by the hash of the schema's field paths; fields that no
+    layout knows are left out of it. Where several fit, each row has the first in
+    LAYOUTS whose fields it fills, all of them if possible, or else some. A null
+    role or text is an empty one.
     """
     paths = field_paths(conversations.schema)
-    for layout in LAYOUTS:
-        chosen = BY_FINGERPRINT.get(fingerprint(paths & layout.fields))
-        if chosen is layout:
-            return conversations.select(F.col(id_col).alias("id"), F.explode(layout.turns()).alias("t")).select("id", "t.*")
-    raise ValueError(f"no layout for the fields {sorted(paths)}")
+    fitting = [layout for layout in LAYOUTS if BY_FINGERPRINT.get(fingerprint(paths & layout.fields)) is layout]
+    if not fitting:
+        raise ValueError(f"no layout for the fields {sorted(paths)}")
+    turns = fitting[0].turns()
+    if len(fitting) > 1:
+        turns = F.coalesce(*(F.when(reduce(join, filled(layout)), layout.turns()) for join in (and_, or_) for layout in fitting), turns)
+    return conversations.select(F.col(id_col).alias("id"), F.explode(turns).alias("t")).select("id", "t.*")
 
 
 def escape(text: Column) -> Column:

@@ -134,6 +134,17 @@ def test_layouts_give_the_same_chats(spark):
         chat_format.format_chats(spark.sql("select 1L conv_id, 2 other"))
 
 
+def test_rows_of_several_layouts_share_a_table(spark):
+    # Turns made up for the test.
+    rows = [(1, [("user", "hi"), ("assistant", "there")], None, None, None), (2, None, "hi", "there", None),
+            (3, [], "hi", None, "there"), (4, None, "hi", None, None)]
+    frame = spark.createDataFrame(rows, "conv_id long, messages array<struct<role string, content string>>, "
+                                        "prompt string, response string, completion string")
+    got = {r.conv_id: r.formatted for r in chat_format.format_chats(frame).collect()}
+    both = "[INST]user\nhi[/INST]<s>there</s>"
+    assert got == {1: both, 2: both, 3: both, 4: "[INST]user\nhi[/INST]<s></s>"}
+
+
 def test_shares_and_routes():
     assert mixing.share_out(90, [5, 2, 1], [20, 100, 100]) == pytest.approx([20, 140 / 3, 70 / 3])
     # Only the shared pattern can serve b; repeats are used where nothing else is left.
