@@ -28,6 +28,9 @@ SPACED = ~((BYTES == 32) | (BYTES >= 9) & (BYTES <= 13))
 # Words of ASCII letters and digits and of all other characters beyond ASCII.
 PLAIN = CAPITAL | (BYTES >= 48) & (BYTES <= 57) | (BYTES >= 97) & (BYTES <= 122) | (BYTES > 127)
 
+# For bytes.translate(): A-Z lower-cased, all that parts PLAIN words a space.
+TO_PLAIN = np.where(PLAIN, np.where(CAPITAL, BYTES + 32, BYTES), 32).astype(np.uint8).tobytes()
+
 # Characters of scripts that put no spaces between words, as ranges of code points.
 UNSPACED = ((0xE01, 0xE5B), (0xE81, 0xEDF), (0x1000, 0x1049), (0x1780, 0x17D3), (0x3005, 0x3007), (0x3041, 0x30FA),
             (0x30FC, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9D), (0x20000, 0x3FFFE))
@@ -54,6 +57,11 @@ def powers(factor: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def plain_words(text: str | None) -> bytes:
+    """The PLAIN words of a text, only A-Z lower-cased, with one space between them; none for null."""
+    return b" ".join(text.encode().translate(TO_PLAIN).split()) if text else b""
+
+
 class Block:
     """The words of some neighbouring texts, found in one pass over their bytes.
 
