@@ -20,23 +20,24 @@ SEED = 0
 IGNORE_INDEX = -100
 
 
-def oversample_to_max(labelled: DataFrame, label_col: str = "jobflag") -> DataFrame:
+def oversample_to_max(labelled: DataFrame, label_col: str = "jobflag", keys: tuple[str, ...] = ()) -> DataFrame:
     """id, jobflag, copy, is_augmented: originals plus round-robin copies up to the largest class.
 
     In a class of c rows (ordered by id, r = 0..c-1) row r gets
     (M - c) div c + (1 if r < (M - c) mod c) copies, M the largest class size.
+    With `keys`, which come first in the result, each of their values is balanced by itself.
     """
-    base = labelled.select("id", label_col)
-    sizes = base.groupBy(label_col).agg(F.count(F.lit(1)).alias("_c"))
-    sizes = sizes.withColumn("_M", F.max("_c").over(Window.partitionBy()))
-    ranked = two_level_rank(id_bucket(base, [label_col]), [label_col], [F.col("id")], F.col("_id_bucket"), "_r") \
-        .drop("_id_bucket")
+    group = [*keys, label_col]
+    base = labelled.select(*keys, "id", label_col)
+    sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias("_c"))
+    sizes = sizes.withColumn("_M", F.max("_c").over(Window.partitionBy(*keys)))
+    ranked = two_level_rank(id_bucket(base, group), group, [F.col("id")], F.col("_id_bucket"), "_r").drop("_id_bucket")
     gap = F.col("_M") - F.col("_c")
     n_copies = (F.floor(gap / F.col("_c")) + F.when((F.col("_r") - 1) < gap % F.col("_c"), 1).otherwise(0)).cast("int")
-    with_n = ranked.join(F.broadcast(sizes), label_col).withColumn("_n", n_copies)
-    originals = with_n.select("id", label_col, F.lit(0).alias("copy"))
+    with_n = ranked.join(F.broadcast(sizes), group).withColumn("_n", n_copies)
+    originals = with_n.select(*keys, "id", label_col, F.lit(0).alias("copy"))
     copies = with_n.where(F.col("_n") > 0).select(
-        "id", label_col, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
+        *keys, "id", label_col, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
     return originals.unionByName(copies).withColumn("is_augmented", F.col("copy") > 0)
 
 
@@ -113,6 +114,17 @@ def mask_tokens(encoded: DataFrame, ratio: float = 0.1, seed: int = SEED, mask_i
     return encoded.withColumn("input_ids", F.when(F.col("copy") > 0, masked).otherwise(F.col("input_ids")))
 
 
+def masked_words(words: Column, ratio: float = 0.1, seed: int = SEED) -> Column:
+    """A row's words (id, copy) without those that mask_tokens() hides in its encoding; their order is not kept.
+
+    For models that count words, where a mask says nothing.
+    """
+    n_masked = F.floor(F.lit(float(ratio)) * F.size(words)).cast("int")
+    keyed = F.transform(words, lambda w, j: F.struct(hash64(F.lit(seed), F.col("id"), F.col("copy"), j + 1).alias("h"),
+                                                    j.alias("j"), w.alias("w")))
+    return F.transform(F.slice(F.array_sort(keyed), n_masked + 1, F.size(words)), lambda s: s["w"])
+
+
 def epoch_batches(rows: DataFrame, epochs: int = 10, batch: int = 16, seed: int = SEED) -> DataFrame:
     """epoch, id, copy, batch: per epoch a hashed order of all rows cut into batches."""
     expanded = rows.select("id", "copy", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))

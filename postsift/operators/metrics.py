@@ -7,17 +7,23 @@ counts per (model, class) leave before the shuffle, however many rows a model ha
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.functions import losses
-from postsift.functions.probs import N_CLASSES
+from postsift.functions.probs import N_CLASSES, pred_label
 from postsift.operators.rank import id_bucket, two_level_rank
 from postsift.session import keep
 
 CLASSES = list(range(1, N_CLASSES + 1))
+SPREAD_DRAWS = 20_000
 HIST_BINS = 10
 # Bin edges are the doubles i * 0.1 (so 3 * 0.1 = 0.30000000000000004 > 0.3).
 HIST_EDGES = [i * 0.1 for i in range(HIST_BINS + 1)]
@@ -97,6 +103,30 @@ def macro_f1_by_model(oof: DataFrame) -> DataFrame:
     return macro_f1(confusion_matrix(oof), ["model"])
 
 
+def macro_f1_spread(confusion: DataFrame, draws: int = SPREAD_DRAWS, seed: int = 0) -> DataFrame:
+    """How far each model's macro F1 moves by chance: model, n, macro_f1, se, lo, hi.
+
+    Drawing a model's n rows anew, with replacement, gives confusion counts of a
+    multinomial distribution. These are drawn directly, so the cost doesn't depend
+    on the rows. lo and hi are the 2.5 % and 97.5 % quantiles.
+    """
+    def scores(counts: np.ndarray) -> np.ndarray:
+        counts = counts.reshape(-1, N_CLASSES, N_CLASSES)
+        hits, found = counts.diagonal(axis1=1, axis2=2), counts.sum(axis=1) + counts.sum(axis=2)
+        return (2 * hits / np.maximum(found, 1)).sum(axis=1) / (found > 0).sum(axis=1)
+
+    def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for model, cells in zip(frame["model"], frame["cells"]):
+                own = np.array([cell["n"] for cell in cells])
+                drawn = scores(np.random.default_rng([seed, crc32(model.encode())]).multinomial(own.sum(), own / own.sum(), draws))
+                lo, hi = np.quantile(drawn, [0.025, 0.975], method="inverted_cdf")
+                yield pd.DataFrame({"model": [model], "n": own.sum(), "macro_f1": scores(own), "se": drawn.std(), "lo": lo, "hi": hi})
+
+    cells = confusion.groupBy("model").agg(F.array_sort(F.collect_list(F.struct("jobflag", "pred", "n"))).alias("cells"))
+    return cells.mapInPandas(spread, "model string, n long, macro_f1 double, se double, lo double, hi double")
+
+
 def accuracy_by_model(oof: DataFrame) -> DataFrame:
     return oof.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"),
@@ -237,6 +267,27 @@ def log_loss_by_model(oof: DataFrame, class_weight: DataFrame) -> DataFrame:
         F.avg(nll).alias("log_loss_unweighted"))
 
 
+def training_log(scored: DataFrame) -> DataFrame:
+    """run, name, value from scored rows (run, held_out, jobflag, probs), in one pass.
+
+    train_loss is the mean of -ln p_true over a run's training side, valid_loss that
+    over its held-out rows; valid_f1 (macro F1) and valid_acc are theirs too.
+    """
+    truth, pred = F.col("jobflag"), pred_label(F.col("probs"))
+    nll = -F.log(clipped_true_share(F.col("probs"), truth - 1))
+    held = F.col("held_out")
+    of_class = {c: F.count_if(held & (truth == c)) + F.count_if(held & (pred == c)) for c in CLASSES}
+    f1 = {c: F.when(n > 0, 2 * F.count_if(held & (truth == c) & (pred == c)) / n) for c, n in of_class.items()}
+    n_seen = sum(F.when(n > 0, 1).otherwise(0) for n in of_class.values())
+    per_run = scored.groupBy("run").agg(
+        F.avg(F.when(~held, nll)).alias("train_loss"), F.avg(F.when(held, nll)).alias("valid_loss"),
+        F.try_divide(sum(F.coalesce(v, F.lit(0.0)) for v in f1.values()), n_seen).alias("valid_f1"),
+        F.avg(F.when(held, (truth == pred).cast("double"))).alias("valid_acc"))
+    names = ["train_loss", "valid_loss", "valid_f1", "valid_acc"]
+    return per_run.select("run", F.inline(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("value")) for n in names]))) \
+        .where(F.col("value").isNotNull())
+
+
 # Per-pair values summed over ids by model_agreement, in this order.
 _PAIR_SUMS = ["n", "agree", "wrong", "sa", "sb", "saa", "sbb", "sab"]
 _PAIR_SCHEMA = ("model_a string, model_b string, n bigint, agree bigint, agreement double, both_wrong bigint, "

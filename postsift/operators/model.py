@@ -63,11 +63,17 @@ def fit_runs(folds: DataFrame, k: int = 4, num_features: int = NUM_FEATURES, smo
             for run in (runs or run_names(k))}
 
 
+def seen_classes(model: PipelineModel) -> np.ndarray:
+    """Which classes the model has seen words of; all if it has seen none at all."""
+    seen = np.ptp(model.stages[-1].theta.toArray(), axis=1) > 0
+    return seen if seen.any() else ~seen
+
+
 def four_probs(model: PipelineModel, probability: str) -> Column:
     """Probabilities of classes 1..4; 0 for a class that the model has seen no words of."""
     probs = vector_to_array(probability)
-    seen = np.ptp(model.stages[-1].theta.toArray(), axis=1) > 0
-    if seen.all() or not seen.any():
+    seen = seen_classes(model)
+    if seen.all():
         return probs
     total = sum((F.element_at(probs, j + 1) for j in range(N_CLASSES) if seen[j]), F.lit(0.0))
     return F.array(*[F.element_at(probs, j + 1) / total if seen[j] else F.lit(0.0) for j in range(N_CLASSES)])
@@ -80,6 +86,36 @@ def class_probs(model: PipelineModel, rows: DataFrame, name: str = "probs") -> D
     return scored.select(*keep, four_probs(model, "probability").alias(name))
 
 
+def deciding_words(model: PipelineModel, rows: DataFrame, k: int = 5) -> DataFrame:
+    """id, rank, word, label, p_label, drop: the k words of each text (id, tokens) that its class depends on most.
+
+    drop is what the probability of the predicted class loses if all occurrences of
+    the word are left out; words that add nothing are left out. The model's scores
+    are sums over words, so each word is scored once by itself and taken off the
+    text's sum, instead of scoring the text again without it.
+    """
+    classes = [j for j in range(N_CLASSES) if seen_classes(model)[j]]
+    prior = model.stages[-1].pi.toArray()
+
+    def label_prob(sums: list[Column]) -> Column:
+        top = F.greatest(*sums) if len(sums) > 1 else sums[0]
+        own = sum((F.when(F.col("label") == j + 1, F.exp(s - top)).otherwise(0.0) for j, s in zip(classes, sums)), F.lit(0.0))
+        return own / sum((F.exp(s - top) for s in sums), F.lit(0.0))
+
+    scored = model.transform(rows.select("id", "tokens")).select(
+        "id", pred_label(four_probs(model, "probability")).alias("label"), vector_to_array("rawPrediction").alias("sums"),
+        F.explode("tokens").alias("word"))
+    words_ = scored.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"), F.first("label").alias("label"), F.first("sums").alias("sums"))
+    alone = model.transform(words_.withColumn("tokens", F.array("word"))).withColumn("alone", vector_to_array("rawPrediction"))
+    whole = [F.col("sums")[j] for j in classes]
+    without = [F.col("sums")[j] - F.col("n") * (F.col("alone")[j] - float(prior[j])) for j in classes]
+    effects = alone.select("id", "word", "label", label_prob(whole).alias("p_label"), label_prob(without).alias("p_without")) \
+        .withColumn("drop", F.col("p_label") - F.col("p_without")).where("drop > 0")
+    order = Window.partitionBy("id").orderBy(F.col("drop").desc(), F.col("word"))
+    return effects.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "id", "rank", "word", "label", "p_label", "drop")
+
+
 def out_of_fold(models: dict[str, PipelineModel], folds: DataFrame, k: int = 4) -> DataFrame:
     """id, fold, jobflag, probs, pred: each row scored by the model of its own fold."""
     parts = []

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Word2Vec
@@ -29,8 +30,10 @@ from postsift.plans import texts as tx
 from postsift.plans.postings import K_FOLDS, fold_table
 from postsift.session import keep, materialize, run_folder
 from postsift.sources import sinks, tables
+from postsift.sources.runs import add_run
 
 MODEL_NAME = "postsift/naive-bayes_hashed-words"
+AVERAGED_RUN = "avg"
 
 
 def training_folds(spark: SparkSession, table_dir: str, seed: int = 3) -> DataFrame:
@@ -57,25 +60,32 @@ def train_cross_validated(spark: SparkSession, table_dir: str, out_dir: str | No
     return run_training(spark, table_dir, run_folder(spark, "train_cross_validated", out_dir), model_name)
 
 
-def _run_metrics(models: dict[str, PipelineModel], folds: DataFrame, oof: DataFrame) -> DataFrame:
-    """run, name, value: train_loss of every run; valid_loss, valid_f1, valid_acc of fold runs."""
-    nll = -F.log(m.clipped_true_share(F.col("probs"), F.col("jobflag") - 1))
-    train_parts = [ml.class_probs(model, ml.training_rows(folds, run).select("jobflag", "tokens"))
-                   .select(F.lit(run).alias("run"), nll.alias("nll"))
-                   for run, model in models.items()]
-    train = train_parts[0]
-    for part in train_parts[1:]:
-        train = train.unionByName(part)
-    train_loss = train.groupBy("run").agg(F.avg("nll").alias("value")) \
-        .select("run", F.lit("train_loss").alias("name"), "value")
-    per_fold = m.macro_f1(m.confusion_counts(oof, ["fold"]), ["fold"]).select("fold", "macro_f1")
-    valid = oof.groupBy("fold").agg(F.avg(nll).alias("valid_loss"),
-                                    F.avg((F.col("pred") == F.col("jobflag")).cast("double")).alias("valid_acc")) \
-        .join(per_fold, "fold")
-    valid_long = valid.select(F.col("fold").cast("string").alias("run"), F.explode(F.create_map(
-        F.lit("valid_loss"), F.col("valid_loss"), F.lit("valid_f1"), F.col("macro_f1"),
-        F.lit("valid_acc"), F.col("valid_acc"))).alias("name", "value"))
-    return train_loss.unionByName(valid_long)
+def leave_behind(out_dir: str, model_name: str, probs: DataFrame, log: DataFrame | None = None) -> None:
+    """Write a run's probabilities (run, split, id, probs) and metrics (run, name, value) and add them to the shared store.
+
+    They go to out_dir/predictions and out_dir/metric_log first, and are added from there, but for averages over runs.
+    """
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    spark, model = probs.sparkSession, F.lit(model_name).alias("model")
+    sinks.append_predictions(probs.select(model, "run", "split", "id", "probs", now.alias("written_at")), f"{out_dir}/predictions")
+    left = {"predictions": spark.read.schema(tables.PREDICTIONS).parquet(f"{out_dir}/predictions").select(*tables.PREDICTIONS.names)
+            .where(F.col("run") != AVERAGED_RUN)}
+    if log is not None:
+        rows = log.select(model, "run", F.lit(0).alias("epoch"), F.lit(0).cast("long").alias("step"), "name", "value",
+                          now.alias("logged_at"))
+        sinks.append_metric_log(rows, f"{out_dir}/metric_log")
+        left["metric_log"] = spark.read.schema(tables.METRIC_LOG).parquet(f"{out_dir}/metric_log")
+    add_run(spark, **left)
+
+
+def train_metric_log(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """run, epoch, name, value: what train_cross_validated adds to the metric log, one epoch per run.
+
+    Every run has train_loss; the fold runs also have valid_loss, valid_f1 and valid_acc.
+    """
+    run_dir = run_folder(spark, "train_metric_log", out_dir)
+    run_training(spark, table_dir, run_dir)
+    return spark.read.schema(tables.METRIC_LOG).parquet(f"{run_dir}/metric_log").select("run", "epoch", "name", "value")
 
 
 def run_training(spark: SparkSession, table_dir: str, out_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
@@ -87,6 +97,7 @@ def run_training(spark: SparkSession, table_dir: str, out_dir: str, model_name:
       oof/           id, fold, jobflag, probs, pred
       predictions/   out-of-fold rows in the prediction store layout (split 'valid')
       metric_log/    one epoch per run: train_loss, and valid_loss, valid_f1, valid_acc for fold runs
+                     (both are also added to the store that all runs share, see sources.runs)
       cv_score/      JSON record: per-fold macro F1 and their mean
     """
     folds = materialize(training_folds(spark, table_dir), f"{out_dir}/folds", ("fold",))
@@ -94,14 +105,12 @@ def run_training(spark: SparkSession, table_dir: str, out_dir: str, model_name:
     for run, model in models.items():
         model.write().save(f"{out_dir}/models/{run}")
     oof = materialize(ml.out_of_fold(models, folds, K_FOLDS), f"{out_dir}/oof")
-    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-    sinks.append_predictions(oof.select(F.lit(model_name).alias("model"), F.col("fold").cast("string").alias("run"),
-                                        F.lit("valid").alias("split"), "id", "probs", now.alias("written_at")),
-                             f"{out_dir}/predictions")
-    logged = _run_metrics(models, folds, oof).select(
-        F.lit(model_name).alias("model"), "run", F.lit(0).alias("epoch"), F.lit(0).cast("long").alias("step"),
-        "name", "value", now.alias("logged_at"))
-    sinks.append_metric_log(logged, f"{out_dir}/metric_log")
+    trained = [ml.class_probs(model, ml.training_rows(folds, run).select("jobflag", "tokens")).select(
+        F.lit(run).alias("run"), F.lit(False).alias("held_out"), "jobflag", "probs") for run, model in models.items()]
+    held_out = oof.select(F.col("fold").cast("string").alias("run"), F.lit(True).alias("held_out"), "jobflag", "probs")
+    log = m.training_log(reduce(DataFrame.unionByName, trained, held_out))
+    leave_behind(out_dir, model_name, oof.select(F.col("fold").cast("string").alias("run"), F.lit("valid").alias("split"),
+                                                 "id", "probs"), log)
     per_fold = {int(r["fold"]): float(r["macro_f1"]) for r in
                 m.macro_f1(m.confusion_counts(oof, ["fold"]), ["fold"]).collect()}
     record = {"model": model_name, "per_fold_f1": {str(k): v for k, v in sorted(per_fold.items())},
@@ -129,9 +138,6 @@ def predict_test(models: dict[str, PipelineModel], test: DataFrame) -> DataFrame
     return averaged.select("id", pred_label(F.col("probs")).alias("label"))
 
 
-AVERAGED_RUN = "avg"
-
-
 def predict_test_submission(spark: SparkSession, table_dir: str, model_dir: str | None = None,
                             out_dir: str | None = None, model_name: str = MODEL_NAME) -> DataFrame:
     """Score every test posting with runs 0..3 and A, average them, and write the submission.
@@ -154,11 +160,9 @@ def predict_test_submission(spark: SparkSession, table_dir: str, model_dir: str
         raise FileNotFoundError(f"no stored run model below {model_dir}/models")
     per_run = materialize(ml.score_runs(models, test_rows(spark, table_dir)), f"{run_dir}/per_run")
     averaged = ml.average_runs(per_run)
-    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     store_rows = per_run.select("run", "id", "probs").unionByName(
         averaged.select(F.lit(AVERAGED_RUN).alias("run"), "id", "probs"))
-    sinks.append_predictions(store_rows.select(F.lit(model_name).alias("model"), "run", F.lit("test").alias("split"),
-                                               "id", "probs", now.alias("written_at")), f"{run_dir}/predictions")
+    leave_behind(run_dir, model_name, store_rows.select("run", F.lit("test").alias("split"), "id", "probs"))
     stored = spark.read.parquet(f"{run_dir}/predictions").where(
         (F.col("split") == "test") & (F.col("run") == AVERAGED_RUN))
     submission = stored.select("id", pred_label(F.col("probs")).alias("label"))

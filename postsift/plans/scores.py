@@ -281,11 +281,11 @@ def blend_weights_logloss(spark: SparkSession, table_dir: str, models: list[str]
     weights, objective = blend_ops.search_weights_logloss(
         oof(spark, table_dir), models, weight_ops.sample_weights(labelled))
     record = {"models": models, "objective": "CE", "method": blend_ops.LOGLOSS_SEARCH_METHOD,
-              "weights": [float(w) for w in weights], "objective_value": float(objective)}
+              "weights": [float(w) for w in weights], "objective_value": objective}
     sinks.write_result_record(spark, record, f"{run_folder(spark, 'blend_weights_logloss', out_dir)}/result")
     schema = T.StructType([T.StructField("model", T.StringType()), T.StructField("weight", T.DoubleType()),
                            T.StructField("objective", T.DoubleType())])
-    return spark.createDataFrame([(mo, float(w), float(objective)) for mo, w in zip(models, weights)], schema)
+    return spark.createDataFrame([(mo, float(w), objective) for mo, w in zip(models, weights)], schema)
 
 
 def blend_submission(spark: SparkSession, table_dir: str, weights: dict[str, float] | None = None,

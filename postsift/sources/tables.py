@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postsift.session import table_path
+from postsift.sources.runs import with_added
 
 
 class SchemaMismatch(ValueError):
@@ -65,6 +66,13 @@ GRID_SPECS = T.StructType([
     T.StructField("vals", T.ArrayType(T.StringType())),
 ])
 
+FOLD_TABLES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("k", T.IntegerType()),
+    T.StructField("seed", T.IntegerType()),
+    T.StructField("fold", T.IntegerType()),
+])
+
 SCHEMAS = {
     "train_posts": TRAIN_POSTS,
     "test_posts": TEST_POSTS,
@@ -73,6 +81,7 @@ SCHEMAS = {
     "class_names": CLASS_NAMES,
     "thesaurus": THESAURUS,
     "grid_specs": GRID_SPECS,
+    "fold_tables": FOLD_TABLES,
 }
 
 
@@ -113,11 +122,13 @@ def test_posts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def predictions(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_named(spark, table_dir, "predictions")
+    """Stored probabilities; with those that runs have added, where the session names their store."""
+    return with_added(read_named(spark, table_dir, "predictions"), "predictions")
 
 
 def metric_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_named(spark, table_dir, "metric_log")
+    """The metric log; with what runs have added, where the session names their store."""
+    return with_added(read_named(spark, table_dir, "metric_log"), "metric_log")
 
 
 def class_names(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -132,6 +143,10 @@ def grid_specs(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_named(spark, table_dir, "grid_specs")
 
 
+def fold_tables(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_named(spark, table_dir, "fold_tables")
+
+
 def _csv_reader(spark: SparkSession, schema: T.StructType):
     """CSV with a header that must name the schema's columns; quoted fields may span lines."""
     return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)

@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["train_posts", "test_posts", "predictions", "metric_log", "class_names", "thesaurus", "grid_specs"]
+TABLES = ["train_posts", "test_posts", "predictions", "metric_log", "class_names", "thesaurus", "grid_specs",
+          "fold_tables"]
 
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
