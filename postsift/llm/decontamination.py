@@ -17,6 +17,8 @@ LENGTH, SUBSTITUTIONS = 13, 2
 # at least one of the seeds lies on unchanged words only.
 SEEDS = ((0, 1, 2, 4, 5, 6, 7), (0, 1, 3, 6, 8, 9, 10), (0, 1, 3, 4, 5, 8, 9))
 FILTER_BITS = 1 << 27
+# A short item that more documents than this share have, and more than this many, is common wording.
+COMMON_SHARE, COMMON_DOCUMENTS = 1000, 10
 
 
 def seed_hashes(words: np.ndarray) -> list[np.ndarray]:
@@ -47,8 +49,10 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str =
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that share 13 neighbouring words with a benchmark item, up to two of them substituted.
 
-    Items of fewer than 13 words are found where all their words stand in a row,
-    so an item of one common word marks every document that has it.
+    Items of fewer than 13 words are found where all their words stand in a row.
+    Such an item may be common wording ("yes"): it marks every document that has
+    it, but if these are more than ten and more than one in a thousand, it isn't
+    telling.
 
     Words are runs of letters and digits, A-Z in lower case, and single characters
     in scripts that put no spaces between words. Both sides are
@@ -57,9 +61,9 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str =
     document seeds from being shuffled; the rest are joined, and each match is
     checked word by word.
 
-    Returns one row per input row: the id, contaminated, n_items and item_ids
+    Returns one row per input row: the id, contaminated, n_items, item_ids
     (sorted ids of the items found; an item without an id counts, but is not
-    listed). A document without an id is never marked, and rows that share an id
+    listed) and telling (whether any of the items is more than common wording). A document without an id is never marked, and rows that share an id
     are marked together. Null and empty texts match nothing. Other columns are
     ignored.
     """
@@ -139,15 +143,22 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str =
     pairs = (explode_seeds(near, "id", "start")
              .join(item_seeds.select("item", "seed", F.col("place").alias("item_place")), "seed")
              .select("id", "start", "item", (F.col("item_place") - F.col("place")).alias("shift")).distinct())
-    found = (pairs.join(near.select("id", "start", "words"), ["id", "start"])
-             .join(items.select("item", "item_id", "item_words"), "item")
-             .where(confirmed("words", "item_words", "shift"))
-             .groupBy("id").agg(F.count_distinct("item").alias("n_items"),
+    hits = keep(pairs.join(near.select("id", "start", "words"), ["id", "start"])
+                .join(items.select("item", "item_id", "item_words"), "item")
+                .where(confirmed("words", "item_words", "shift"))
+                .select("id", "item", "item_id", (n_words < LENGTH).alias("short")).distinct(), "find_contaminated")
+    # Few items are common, so that documents needn't be sorted by item.
+    most = max(COMMON_DOCUMENTS, documents.count() // COMMON_SHARE)
+    common = (hits.where("short").groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+              .select("item", F.lit(True).alias("common")))
+    found = (hits.join(common, "item", "left")
+             .groupBy("id").agg(F.count_distinct("item").alias("n_items"), F.bool_or(F.col("common").isNull()).alias("telling"),
                                 F.sort_array(F.collect_set("item_id")).alias("item_ids")))
     return (documents.select(F.col(id_col).alias("id")).join(found, "id", "left")
             .select(F.col("id").alias(id_col), F.col("n_items").isNotNull().alias("contaminated"),
                     F.coalesce("n_items", F.lit(0)).alias("n_items"),
-                    F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids")))
+                    F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"),
+                    F.coalesce("telling", F.lit(False)).alias("telling")))
 
 
 def contaminated_documents(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "dialo
 ITEM_PARTS = INLINE | {"address", "div", "p"}
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 MAX_BROADCAST_PATHS = 100_000
+HEADING = r"(^|/)h[1-6](\.[^/]*)?$"
 
 
 def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
@@ -121,7 +122,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     pages, divided by the largest possible one. Pages with the same blocks count
     as one, and so do equal blocks at one path of a page. Paths where something
     stands on at least `least_pages` pages and whose importance is below
-    `least_importance` go, inside articles too.
+    `least_importance` go, inside articles too. A heading belongs to what follows:
+    it stays if the next block does, or the one after a second heading.
 
     Returns one row per input row: the id, the url and text: blocks in page
     order with one space between, empty for a null or empty page. Rows without a
@@ -152,7 +154,16 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     low = keep(low, "main_text")
     if (low.select(F.sum(F.size("low"))).first()[0] or 0) <= MAX_BROADCAST_PATHS:
         low = F.broadcast(low)
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
+
+    def matters(block):
+        return block.isNotNull() & ~F.coalesce(F.array_contains("low", block["path"]), F.lit(False))
+
+    def heads(block, i):
+        following = F.get("blocks", i + 1)
+        return F.rlike(block["path"], F.lit(HEADING)) & (
+            matters(following) | F.coalesce(F.rlike(following["path"], F.lit(HEADING)), F.lit(False)) & matters(F.get("blocks", i + 2)))
+
+    kept = F.filter("blocks", lambda block, i: matters(block) | heads(block, i))
     return parsed.join(low, "site", "left").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col),
         F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))

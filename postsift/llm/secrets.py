@@ -18,13 +18,19 @@ KINDS = ("assign", "access", "hex", "named")
 
 # name = literal, in the forms of common languages and configuration files:
 # = or : or := or => after a plain, quoted or bracketed name, or : type =; the
-# quotes may be triple and have a prefix.
+# quotes may be triple and have a prefix, or stand in a bracket.
 PREFIX = r"""(?:(?:[bBrRuUfFtTL]{1,2}|u8R?|[@$]{1,2}|b?r\#+)(?=["']))?+(?:""(?=")|''(?='))?+"""
 PAIR = re.compile(rf"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]*+[ \t]*+
                        (?:\??:[ \t]*+(?:&(?:'\w++[ \t]++)?)?[A-Za-z_][\w.:]*+(?:[\[<][^\n=;"']{{0,80}}[\]>])?\??(?:[ \t]*+\|[ \t]*+[\w.]++)*+
                           (?:[ \t]++=(?![=>])|=(?=[ \t]*+{PREFIX}["']))
-                         |(?::=|=>|[=:])(?!=))[ \t]*+{PREFIX}
-                       (?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){{}}\[\]<>]+))""", re.A | re.X)
+                         |(?::=|=>|[=:])(?!=))[ \t]*+(?:\([ \t]*+\n?[ \t]*+(?=[\w\#]{{0,3}}["']))?+{PREFIX}
+                       (?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"',;(){{}}\[\]<>]++)(?![ \t]*+[(\[]))""", re.A | re.X)
+# A further string that is joined to the one before, with an operator or by standing next to it.
+JOINED = re.compile(r"""[ \t]*+(?:(?:[+.&]|\|\|)[ \t]*+)?+(?:\\?\n[ \t]*+)?+(?:(?:[+.&]|\|\|)[ \t]*+)?+
+                        (?:"((?:[^"\\\n]|\\.)*+)"(?![ \t]*+[:=])|'((?:[^'\\\n]|\\.)*+)'(?![ \t]*+[:=]))""", re.A | re.X)
+# <name>literal</name>, and name: | with the literal in the indented lines below.
+TAGGED = re.compile(r"<([A-Za-z][\w.:-]*+)(?:[ \t][^<>\n]*+)?>([^<>]++)</\1[ \t]*+>", re.A)
+BLOCK = re.compile(r"^([ \t]*+)(?:- )?([A-Za-z_][\w.-]*+)[ \t]*+:[ \t]*+[|>][+-]?[ \t]*+\n((?:\1[ \t]++\S.*+(?:\n|\Z))++)", re.A | re.M)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How surely a name with this part, or pair of parts, names a secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9,
@@ -63,20 +69,41 @@ def literal_score(value: str, any_words: bool = False) -> float:
     return min(1.0, len(set(value)) / 8)
 
 
+def literal_pairs(text: str) -> list[tuple[int, str, list[tuple[int, int]], str | None]]:
+    """(place, name, spans of the literal's parts, another name if that is assigned), in the order of the text."""
+    found = []
+    for pair in PAIR.finditer(text):
+        group = pair.lastindex
+        spans = [pair.span(group)]
+        if group < 4:
+            while more := JOINED.match(text, spans[-1][1] + 1):
+                spans.append(more.span(more.lastindex))
+        found.append((pair.start(), pair[1], spans, pair[4]))
+    found += [(m.start(), m[1], [m.span(2)], None) for m in TAGGED.finditer(text)]
+    for m in BLOCK.finditer(text):
+        lines = re.finditer(r"\S(?:.*\S)?", m[3])
+        found.append((m.start(), m[2], [(m.start(3) + k.start(), m.start(3) + k.end()) for k in lines], None))
+    return sorted(found, key=lambda pair: pair[0])
+
+
 def named_literals(text: str) -> list[tuple[int, int]]:
-    """Literals that a sensitive name gets, directly or through other names."""
-    known: dict[str, tuple[int, int]] = {}
+    """Literals that a sensitive name gets, directly or through other names, wherever these are defined.
+
+    Strings that are joined are judged as one, and all their parts are found.
+    """
+    pairs = literal_pairs(text)
+    known: dict[str, tuple[list[tuple[int, int]], bool]] = {}
+    for _, name, spans, other in reversed(pairs):  # what is defined later counts where nothing is before
+        if other is None or other not in known:
+            known[name] = spans, other is None
     found = set()
-    for pair in PAIR.finditer(text):
-        name, group = pair[1], pair.lastindex
-        span = pair.span(group)
-        if group == 4:
-            span = known.get(pair[4], span)
-        known[name] = span
+    for _, name, spans, other in pairs:
+        spans, quoted = known.get(other, (spans, False)) if other else (spans, True)
+        known[name] = spans, quoted
         if score := name_score(name):
-            quoted = text[span[0] - 1] in "\"'"
-            if score * literal_score(text[slice(*span)], quoted and score >= STRONG_NAME) >= MIN_SCORE:
-                found.add(span)
+            value = "".join(text[slice(*span)] for span in spans)
+            if score * literal_score(value, quoted and score >= STRONG_NAME) >= MIN_SCORE:
+                found.update(span for span in spans if span[1] > span[0])
     return sorted(found)
 
 
@@ -101,8 +128,8 @@ def secret_spans(text: pd.Series) -> pd.Series:
 
     assign: a secret's usual name with a value of 12 characters or more; access:
     cloud access keys; hex: 16 hexadecimal digits or more; named: any literal
-    that reaches a variable or setting with a sensitive name, also through
-    constants defined before. Null and empty texts hold none.
+    that reaches a variable, setting or tag with a sensitive name, also through
+    constants; calls and expressions are no literals. Null and empty texts hold none.
     """
     return text.map(lambda t: [{"kind": KINDS[k], "start": s, "end": e} for s, k, e, _ in find_spans(t)])
 

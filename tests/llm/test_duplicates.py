@@ -112,6 +112,14 @@ def test_short_items_are_found_as_a_whole(spark):
     assert {r.doc_id: r.item_ids for r in got} == {i: [i] if i in dict(items) else [] for i, _ in documents}
 
 
+def test_common_wording_is_found_but_not_telling(spark):
+    documents = [(i, f"yes number {i}" + " the capital of Ruritania" * (i == 7)) for i in range(40)] + [(None, "yes"), (99, "no")]
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "capital of Ruritania"), (3, None)], "item_id long, text string")
+    got = {r.doc_id: r for r in find_contaminated(frame(spark, documents), benchmark).collect()}
+    assert [got[i].item_ids for i in (0, 7, 99)] == [[1], [1, 2], []]
+    assert [i for i, r in got.items() if r.telling] == [7] and sum(r.contaminated for r in got.values()) == 40
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(8)
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -40,6 +41,33 @@ def test_secrets_behind_types_and_prefixes_or_of_plain_words(text, secret):
     assert [text[s:e] for s, e in secrets.named_literals(text)] == ([secret] if secret else [])
 
 
+# Made up for the test, no real credentials.
+@pytest.mark.parametrize("text, secrets_found", [
+    (r'pwd = "abc\"def12345xyz9"', [r'abc\"def12345xyz9']),
+    ('password = "q7Zp2m" + "4Xw9kR81"', ["q7Zp2m", "4Xw9kR81"]),
+    ('db_pwd = ("q7Zp2m"\n          "4Xw9kR81")', ["q7Zp2m", "4Xw9kR81"]),
+    ("$pwd = 'q7Zp2m' .\n  '4Xw9kR81';", ["q7Zp2m", "4Xw9kR81"]),
+    ("<password>q7Zp2m4Xw9</password>", ["q7Zp2m4Xw9"]),
+    ('<db-password type="plain">q7Zp2m4Xw9</db-password>', ["q7Zp2m4Xw9"]),
+    ("db:\n  private_key: |\n    q7Zp2m4Xw9kR81\n    mB5tY8vN3c\n  port: 5432", ["q7Zp2m4Xw9kR81", "mB5tY8vN3c"]),
+    ('client.pwd = KEY_1\nKEY_1 = "q7Zp2m4Xw9"', ["q7Zp2m4Xw9"]),
+    ("token = get_token2(user1)", []),
+    ("token = tokens_by_id2[user1]", []),
+    ('"passwd": "", "user": "somebody12345"', []),
+    ("<p>password</p><p>q7Zp2m4Xw9</p>", []),
+])
+def test_secrets_in_the_syntax_of_code_and_settings(text, secrets_found):
+    assert [text[s:e] for s, e in secrets.named_literals(text)] == secrets_found
+
+
+def test_secret_search_takes_time_in_step_with_the_text():
+    for piece in ("password: ", 'a = "', "<a>", "k: |\n  x\n", '"x" + ', "\\\"", "token = x"):
+        text = piece * (200_000 // len(piece))
+        start = time.perf_counter()
+        secrets.find_spans(text)
+        assert time.perf_counter() - start < 10
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, 'é token = "abcdefghijkl1234" z', 0), (2, None, 0), (None, "clean", 0)]
     got = spark.createDataFrame(rows, "doc_id long, text string, spans int").select(
@@ -97,6 +125,14 @@ def test_names_do_not_drop_what_holds_the_article(page, expected):
     assert " ".join(text for _, text, _ in page_text.text_blocks(page)) == expected
 
 
+def test_headings_stay_with_what_they_head(spark):
+    page = ("<article><h2>Summary</h2><p>text {0}</p><h2 class='x'>More</h2><h3>Details</h3><p>more {0}</p>"
+            "<div class='box'><h4>Follow us</h4><p>Every day at ten.</p></div></article>")
+    rows = [(k, "http://a.b/%d" % k, page.format("word%d" % k)) for k in range(12)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"Summary text word{k} More Details more word{k}" for k in range(12)}
+
+
 def test_copies_of_pages_are_no_template(spark):
     def page(k):
         return "<body>" + "".join(f"<p>text {k} {n}</p>" for n in range(5)) + "</body>"
