@@ -6,11 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.probs import N_CLASSES
+from postsift.functions.text import strip_html, words
 from postsift.operators import augment as aug
 from postsift.operators import blend as blend_ops
 from postsift.operators import embed
@@ -19,12 +21,14 @@ from postsift.operators import store as st
 from postsift.operators.folds import run_names
 from postsift.plans import scores
 from postsift.plans.learning import leave_behind, test_rows, training_folds
-from postsift.plans.postings import K_FOLDS, labelled_set
+from postsift.plans.postings import K_FOLDS, fold_table, labelled_set
 from postsift.plans.training import MASK_RATIO
 from postsift.session import keep, materialize, run_folder
-from postsift.sources import sinks
+from postsift.sources import sinks, tables
 
 OWN_MODEL = "own"
+RECIPES = ("plain", "weighted", "l", "s", "m", "pretrained", "pseudo")
+COMPARED_FEATURES = 1 << 14
 PARALLEL_FITS = 4
 
 
@@ -142,3 +146,68 @@ def ensemble_submission(spark: SparkSession, table_dir: str, members: list[str]
               "objective_value": float(score), "macro_f1": float(score)}
     sinks.write_result_record(spark, record, f"{out}/result")
     return result
+
+
+def augmented_copies(folds: DataFrame, thesaurus: DataFrame) -> DataFrame:
+    """kind ('l', 's' or 'm'), jobflag, runs, tokens: the balancing copies of each augmentation method.
+
+    folds: id, description, text, tokens, jobflag, fold.
+    """
+    copies = balanced_training_rows(folds).where("copy > 0").join(folds.select("id", "description", "text", "tokens"), "id")
+    shuffled = copies.withColumn("tokens", words(strip_html(aug.shuffled_items(F.col("description")))))
+    masked = copies.withColumn("tokens", aug.masked_words(F.col("tokens"), MASK_RATIO))
+    swapped = aug.substitute_synonyms(copies.select("id", "copy", "text"), thesaurus).select("id", "copy", words(F.col("text")).alias("tokens"))
+    swapped = copies.drop("tokens").join(swapped, ["id", "copy"])
+    parts = [rows.select(F.lit(kind).alias("kind"), "jobflag", "runs", "tokens") for kind, rows in zip("lsm", (shuffled, swapped, masked))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def compare_recipes(spark: SparkSession, table_dir: str, out_dir: str | None = None, threshold: float = 0.9) -> DataFrame:
+    """What each ingredient of training gains on the same folds: recipe, fold, n_train, n_valid, macro_f1, gain.
+
+    All recipes fit the same classifier (logistic regression) with the same settings.
+    'plain' reads word counts of the other folds. 'weighted' adds balanced class
+    weights; 'l', 's' and 'm' balance the classes with copies whose items are
+    shuffled, whose words are swapped for synonyms, or masked; 'pretrained' reads
+    vectors learned from the training side's text; 'pseudo' adds the test postings
+    that the fold's plain classifier is sure of. Held-out rows are never changed.
+    gain is the difference from 'plain'; without rows to fit or score, both scores are null.
+    """
+    rows = fold_table(spark, table_dir).withColumn("text", strip_html(F.col("description"))).withColumn("tokens", words(F.col("text")))
+    folds = keep(rows, "compared_folds")
+    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=COMPARED_FEATURES)
+    copies = keep(hashed.transform(augmented_copies(folds, tables.thesaurus(spark, table_dir))).drop("tokens"), "compared_copies", ("kind",))
+    test = keep(hashed.transform(test_rows(spark, table_dir)).select("features"), "compared_test")
+    hashes = folds.select("id", "jobflag", "fold", embed.word_hashes(F.col("tokens")).alias("words"))
+    learned = embed.posting_vectors(hashes.withColumn("runs", F.lit(run_names(K_FOLDS))), embed.run_tables(embed.fold_sums(hashes), K_FOLDS))
+    learned = keep(learned.withColumn("features", array_to_vector("vector")).drop("vector"), "compared_vectors", ("run",))
+    originals = keep(hashed.transform(folds.select("jobflag", "fold", "tokens")).drop("tokens"), "compared_rows")
+
+    def score(recipe: str, fold: int, plain: LogisticRegressionModel | None = None) -> tuple[tuple, LogisticRegressionModel | None]:
+        every = learned.where(F.col("run") == str(fold)) if recipe == "pretrained" else originals
+        held_out, train = every.where(F.col("fold") == fold), every.where(F.col("fold") != fold).select("jobflag", "features")
+        if recipe in "lsm":
+            train = train.unionByName(copies.where((F.col("kind") == recipe) & F.array_contains("runs", str(fold))).select("jobflag", "features"))
+        if plain:
+            sure = plain.transform(test).where(F.array_max(vector_to_array("probability")) >= threshold)
+            train = train.unionByName(sure.select((F.col("prediction") + 1).cast("int").alias("jobflag"), "features"))
+        sizes = {r["jobflag"]: r["n"] for r in train.groupBy("jobflag").agg(F.count(F.lit(1)).alias("n")).collect()}
+        n_train, n_valid = sum(sizes.values()), held_out.count()
+        if not n_train:
+            return (recipe, fold, 0, n_valid, None), None
+        share = F.lit([n_train / N_CLASSES / sizes.get(c, n_train) if recipe == "weighted" else 1.0 for c in m.CLASSES])
+        model = LogisticRegression(family="multinomial", maxIter=30, regParam=1e-3, weightCol="weight").fit(
+            train.withColumn("label", (F.col("jobflag") - 1).cast("double")).withColumn("weight", F.element_at(share, F.col("jobflag"))))
+        scored = model.transform(held_out).select("fold", "jobflag", (F.col("prediction") + 1).cast("int").alias("pred"))
+        f1 = m.macro_f1(m.confusion_counts(scored, ["fold"]), ["fold"]).first()
+        return (recipe, fold, n_train, n_valid, f1 and f1["macro_f1"]), model
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        first = [pool.submit(score, recipe, fold) for recipe in RECIPES[:-1] for fold in range(K_FOLDS)]
+        plain = [part.result()[1] for part in first[:K_FOLDS]]
+        last = [pool.submit(score, "pseudo", fold, plain[fold]) for fold in range(K_FOLDS)]
+        found = [part.result()[0] for part in [*first, *last]]
+    base = {fold: f1 for _, fold, _, _, f1 in found[:K_FOLDS]}
+    result = [(*row, None if row[4] is None or base[row[1]] is None else row[4] - base[row[1]]) for row in found]
+    schema = "recipe string, fold int, n_train bigint, n_valid bigint, macro_f1 double, gain double"
+    return materialize(spark.createDataFrame(result, schema), f"{run_folder(spark, 'compare_recipes', out_dir)}/scores")

@@ -27,7 +27,7 @@ from postsift.functions.probs import pred_label
 from postsift.functions.text import clean_description, strip_html, words
 from postsift.operators import model as ml
 from postsift.operators.epochs import ALL_RUN
-from postsift.operators.store import STORE_KEY, usable
+from postsift.operators.store import STORE_KEY, load_prediction_store, usable
 from postsift.sources.tables import METRIC_LOG, PREDICTIONS, TEST_POSTS
 
 BATCH_COL = "_batch"
@@ -97,21 +97,19 @@ def stream_clean_test_posts(spark: SparkSession, source_path: str, checkpoint: s
 # De-duplicating stored probabilities.
 
 def prediction_dedup_stream(source: DataFrame) -> DataFrame:
-    """Usable rows, one per store key, in whatever order runs arrive.
+    """The latest usable row per store key so far, in whatever order runs arrive (update mode).
 
     The state holds every key seen, split over the shuffle partitions and kept
     on disk. A watermark would bound it, but would also drop whole runs that
     arrive later than newer ones.
     """
-    return source.where(usable(F.col("probs"))).dropDuplicates(STORE_KEY)
+    return load_prediction_store(source)
 
 
 def stream_prediction_dedup(spark: SparkSession, source_path: str, checkpoint: str, out: str) -> DataFrame:
-    run_available(prediction_dedup_stream(read_stream(spark, source_path, PREDICTIONS)), checkpoint, out)
-    stored = spark.read.parquet(out)
-    # Repeats are equal rows; should a repeat carry a later written_at, the latest is reported.
-    return stored.groupBy(*STORE_KEY).agg(F.max(F.struct("written_at", "probs")).alias("w")) \
-        .select(*STORE_KEY, "w.probs", "w.written_at")
+    run_available(prediction_dedup_stream(read_stream(spark, source_path, PREDICTIONS)), checkpoint, out, "update",
+                  batch_folder_writer(out))
+    return latest_per_key(spark, out, STORE_KEY, PREDICTIONS).select(*PREDICTIONS.names)
 
 
 # Run coverage of the prediction store.

@@ -1,5 +1,6 @@
 """Streams stopped after part of their input and started again equal the batch jobs on all of it."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -62,6 +63,20 @@ def test_dedup_stream_equals_batch_load(spark, tiny):
     assert same_multiset(rows_of_spark(got, cols), rows_of_spark(want, cols))
 
 
+def test_dedup_stream_keeps_the_latest_of_rewritten_rows(spark, tmp_path):
+    schema = tables.PREDICTIONS
+    day = [dt.datetime(2025, month, 1) for month in (1, 2, 3)]
+    batches = [[("m", "0", "valid", 1, [0.1, 0.2, 0.3, 0.4], day[1]), ("m", "0", "valid", 2, [1.0, 0.0, 0.0, 0.0], day[0])],
+               [("m", "0", "valid", 1, [0.4, 0.3, 0.2, 0.1], day[0]), ("m", "0", "valid", 2, [0.0, 1.0, 0.0, 0.0], day[2]),
+                ("m", "0", "valid", 3, None, day[2])]]
+    source = str(tmp_path / "source")
+    for rows in batches:  # the second arrives after a stop
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        got = jobs.stream_prediction_dedup(spark, source, str(tmp_path / "checkpoint"), str(tmp_path / "out"))
+    assert sorted((r.id, r.probs, r.written_at) for r in got.collect()) == [
+        (1, [0.1, 0.2, 0.3, 0.4], day[1]), (2, [0.0, 1.0, 0.0, 0.0], day[2])]
+
+
 def test_best_epoch_stream_equals_batch_choice(spark, tiny):
     src = f"{tiny}/metric_log.parquet"
     got = _two_runs(spark, src, jobs.stream_best_epoch)
