@@ -33,6 +33,48 @@ def stratified_kfold(labelled: DataFrame, k: int = 4, seed: int = 3, label_col:
             .drop("_key", "_rank", "_offset"))
 
 
+def shares_of_new(sizes: list[int], n: int, first: int) -> list[int]:
+    """How many of n new rows each fold gets, so that the smallest folds are filled up evenly.
+
+    What is left over goes to the lowest folds one by one, from fold `first` on.
+    """
+    low, high = min(sizes), min(sizes) + n
+    while low < high:  # the highest level that n rows can fill up to
+        level = (low + high + 1) // 2
+        low, high = (level, high) if sum(max(0, level - s) for s in sizes) <= n else (low, level - 1)
+    out = [max(0, low - s) for s in sizes]
+    open_folds = [f for f in ((first + i) % len(sizes) for i in range(len(sizes))) if sizes[f] <= low]
+    for f in open_folds[:n - sum(out)]:
+        out[f] += 1
+    return out
+
+
+def extend_folds(labelled: DataFrame, stored: DataFrame, k: int = 4, seed: int = 3, label_col: str = "jobflag") -> DataFrame:
+    """Add `fold` and `added` to labelled rows: ids of `stored` (id, fold) keep their fold, others get one.
+
+    New rows of a class fill up the folds that have the fewest of it. Only the
+    class sizes of the folds reach the driver.
+    """
+    known = stored.where(F.col("fold").between(0, k - 1)).groupBy("id").agg(F.min("fold").alias("fold"))
+    rows = labelled.join(known, "id", "left")
+    counts = {(r[label_col], r["fold"]): r["n"] for r in rows.groupBy(label_col, "fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    limits, before = [], 0
+    for c in sorted({c for c, _ in counts}):
+        n = counts.get((c, None), 0)
+        shares = shares_of_new([counts.get((c, f), 0) for f in range(k)], n, before % k)
+        limits += [F.lit(c), F.lit([sum(shares[:f + 1]) for f in range(k)])]
+        before += n
+    new = rows.where("fold is null").drop("fold").withColumn("_key", md5_key(F.lit(seed), F.col("id")))
+    ranked = two_level_rank_and_sizes(new, [label_col], [F.col("_key"), F.col("id")], F.substring("_key", 1, BUCKET_HEX_DIGITS), "_rank")[0]
+    if limits:
+        full = F.filter(F.element_at(F.create_map(*limits), F.col(label_col)), lambda limit: limit < F.col("_rank"))
+        ranked = ranked.withColumn("fold", F.size(full).cast("int"))
+    else:
+        ranked = ranked.withColumn("fold", F.lit(None).cast("int"))
+    return rows.where("fold is not null").withColumn("added", F.lit(False)).unionByName(
+        ranked.drop("_key", "_rank").withColumn("added", F.lit(True)))
+
+
 def run_names(k: int) -> list[str]:
     """Training runs: one per fold and 'A' on all rows."""
     return [str(i) for i in range(k)] + [ALL_RUN]

@@ -29,17 +29,40 @@ HIST_BINS = 10
 HIST_EDGES = [i * 0.1 for i in range(HIST_BINS + 1)]
 
 
+PAIRS = {f"_n{t}{p}": (t, p) for t in CLASSES for p in CLASSES}
+
+
+def pair_counts() -> list[Column]:
+    """An aggregate for each pair of true and predicted class: how many rows have it."""
+    return [F.count_if((F.col("jobflag") == t) & (F.col("pred") == p)).alias(name) for name, (t, p) in PAIRS.items()]
+
+
+def pair_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in PAIRS]
+
+
+def macro_f1_of_pairs() -> Column:
+    """Macro F1 of a row that has all pair counts as columns."""
+    f1s = []
+    for c in CLASSES:
+        found = sum(F.col(name) * ((t == c) + (p == c)) for name, (t, p) in PAIRS.items() if c in (t, p))
+        f1s.append(F.when(found > 0, 2 * F.col(f"_n{c}{c}") / found))
+    return F.try_divide(sum(F.coalesce(f1, F.lit(0.0)) for f1 in f1s), sum(f1.isNotNull().cast("int") for f1 in f1s))
+
+
+def accuracy_of_pairs() -> Column:
+    return sum(F.col(f"_n{c}{c}") for c in CLASSES) / sum(F.col(name) for name in PAIRS)
+
+
 def confusion_counts(oof: DataFrame, keys: list[str]) -> DataFrame:
     """n per (keys, jobflag, pred) for all 16 pairs of each key present, zeros included.
 
     One aggregation with a count for each pair, so the input is read once. Rows
     without a key are left out.
     """
-    pairs = [(t, p) for t in CLASSES for p in CLASSES]
-    counts = oof.dropna(subset=keys).groupBy(*keys).agg(*[
-        F.count_if((F.col("jobflag") == t) & (F.col("pred") == p)).alias(f"_n{t}{p}") for t, p in pairs])
-    cells = F.array(*[F.struct(F.lit(t).alias("jobflag"), F.lit(p).alias("pred"), F.col(f"_n{t}{p}").alias("n"))
-                      for t, p in pairs])
+    counts = oof.dropna(subset=keys).groupBy(*keys).agg(*pair_counts())
+    cells = F.array(*[F.struct(F.lit(t).alias("jobflag"), F.lit(p).alias("pred"), F.col(name).alias("n"))
+                      for name, (t, p) in PAIRS.items()])
     return counts.select(*keys, F.inline(cells))
 
 
@@ -135,15 +158,15 @@ def accuracy_by_model(oof: DataFrame) -> DataFrame:
 
 
 def cv_macro_f1(oof: DataFrame) -> DataFrame:
-    """Mean over folds of each fold's macro F1, with the pooled value, min and max."""
-    per_fold = macro_f1(confusion_counts(oof, ["model", "fold"]), ["model", "fold"])
-    folds = per_fold.groupBy("model").agg(
-        F.count(F.lit(1)).cast("int").alias("n_folds"),
-        F.avg("macro_f1").alias("cv_f1"),
-        F.min("macro_f1").alias("f1_min"),
-        F.max("macro_f1").alias("f1_max"))
-    pooled = macro_f1_by_model(oof).select("model", F.col("macro_f1").alias("pooled_f1"))
-    return folds.join(pooled, "model").select("model", "n_folds", "cv_f1", "pooled_f1", "f1_min", "f1_max")
+    """Mean over folds of each fold's macro F1, with the pooled value, min and max.
+
+    Rows are counted once, per fold; the pooled value comes from the sums of these
+    counts. Rows without a fold count in the pooled value only.
+    """
+    per_fold = oof.groupBy("model", "fold").agg(*pair_counts()).withColumn("f1", F.when(F.col("fold").isNotNull(), macro_f1_of_pairs()))
+    models = per_fold.groupBy("model").agg(F.count("f1").cast("int").alias("n_folds"), F.avg("f1").alias("cv_f1"),
+                                           F.min("f1").alias("f1_min"), F.max("f1").alias("f1_max"), *pair_sums())
+    return models.where("n_folds > 0").select("model", "n_folds", "cv_f1", macro_f1_of_pairs().alias("pooled_f1"), "f1_min", "f1_max")
 
 
 def with_batches(oof: DataFrame, batch: int = 16) -> DataFrame:
@@ -154,20 +177,34 @@ def with_batches(oof: DataFrame, batch: int = 16) -> DataFrame:
 
 
 def batch_mean_metric(oof: DataFrame, batch: int = 16) -> DataFrame:
-    """Per (model, fold): accuracy and macro F1 per batch averaged, and pooled over the fold."""
-    batched = with_batches(oof, batch)
-    keys = ["model", "fold", "batch"]
-    acc = batched.groupBy(*keys).agg(F.avg(F.col("correct").cast("double")).alias("acc"))
-    f1 = macro_f1(confusion_counts(batched, keys), keys)
-    per_batch = acc.join(f1, keys).groupBy("model", "fold").agg(
-        F.count(F.lit(1)).cast("int").alias("n_batches"),
-        F.avg("acc").alias("acc_batch_mean"),
-        F.avg("macro_f1").alias("f1_batch_mean"))
-    pooled_acc = oof.groupBy("model", "fold").agg(F.avg(F.col("correct").cast("double")).alias("acc_pooled"))
-    pooled_f1 = macro_f1(confusion_counts(oof, ["model", "fold"]), ["model", "fold"]) \
-        .select("model", "fold", F.col("macro_f1").alias("f1_pooled"))
-    return per_batch.join(pooled_acc, ["model", "fold"]).join(pooled_f1, ["model", "fold"]).select(
-        "model", "fold", "n_batches", "acc_batch_mean", "f1_batch_mean", "acc_pooled", "f1_pooled")
+    """Per (model, fold): accuracy and macro F1 per batch averaged, and pooled over the fold.
+
+    Rows are counted once, per batch; the pooled values come from the sums of these counts.
+    """
+    per_batch = with_batches(oof, batch).groupBy("model", "fold", "batch").agg(*pair_counts())
+    folds = per_batch.withColumns({"acc": accuracy_of_pairs(), "f1": macro_f1_of_pairs()}).groupBy("model", "fold").agg(
+        F.count(F.lit(1)).cast("int").alias("n_batches"), F.avg("acc").alias("acc_batch_mean"), F.avg("f1").alias("f1_batch_mean"),
+        *pair_sums())
+    return folds.select("model", "fold", "n_batches", "acc_batch_mean", "f1_batch_mean", accuracy_of_pairs().alias("acc_pooled"),
+                        macro_f1_of_pairs().alias("f1_pooled"))
+
+
+def leaderboard(oof: DataFrame, class_sizes: dict[int, int]) -> DataFrame:
+    """model, n_folds, coverage, cv_f1, pooled_f1, accuracy, log_loss from one aggregate per (model, fold).
+
+    class_sizes: labelled postings per class, for the coverage and for the balanced
+    weights of the log loss.
+    """
+    n, weights = sum(class_sizes.values()), {c: 1 / size for c, size in class_sizes.items() if size}
+    nll = -F.log(clipped_true_share(F.col("probs"), F.col("jobflag") - 1))
+    weight = sum((F.when(F.col("jobflag") == c, w).otherwise(0.0) for c, w in weights.items()), F.lit(0.0))
+    per_fold = oof.groupBy("model", "fold").agg(*pair_counts(), F.sum(weight * nll).alias("loss"), F.sum(weight).alias("weight"))
+    models = per_fold.withColumn("f1", F.when(F.col("fold").isNotNull(), macro_f1_of_pairs())).groupBy("model").agg(
+        F.count("f1").cast("int").alias("n_folds"), F.avg("f1").alias("cv_f1"), F.sum("loss").alias("loss"), F.sum("weight").alias("weight"),
+        *pair_sums())
+    return models.where("n_folds > 0").select(
+        "model", "n_folds", (sum(F.col(name) for name in PAIRS) / F.lit(float(max(n, 1)))).alias("coverage"), "cv_f1",
+        macro_f1_of_pairs().alias("pooled_f1"), accuracy_of_pairs().alias("accuracy"), F.try_divide("loss", "weight").alias("log_loss"))
 
 
 def focal_loss_coupled(oof: DataFrame, gamma: float = 2.0, batch: int = 16) -> DataFrame:
@@ -273,19 +310,56 @@ def training_log(scored: DataFrame) -> DataFrame:
     train_loss is the mean of -ln p_true over a run's training side, valid_loss that
     over its held-out rows; valid_f1 (macro F1) and valid_acc are theirs too.
     """
-    truth, pred = F.col("jobflag"), pred_label(F.col("probs"))
-    nll = -F.log(clipped_true_share(F.col("probs"), truth - 1))
+    nll = -F.log(clipped_true_share(F.col("probs"), F.col("jobflag") - 1))
+    sides = scored.withColumn("pred", pred_label(F.col("probs"))).groupBy("run", "held_out").agg(F.avg(nll).alias("loss"), *pair_counts())
     held = F.col("held_out")
-    of_class = {c: F.count_if(held & (truth == c)) + F.count_if(held & (pred == c)) for c in CLASSES}
-    f1 = {c: F.when(n > 0, 2 * F.count_if(held & (truth == c) & (pred == c)) / n) for c, n in of_class.items()}
-    n_seen = sum(F.when(n > 0, 1).otherwise(0) for n in of_class.values())
-    per_run = scored.groupBy("run").agg(
-        F.avg(F.when(~held, nll)).alias("train_loss"), F.avg(F.when(held, nll)).alias("valid_loss"),
-        F.try_divide(sum(F.coalesce(v, F.lit(0.0)) for v in f1.values()), n_seen).alias("valid_f1"),
-        F.avg(F.when(held, (truth == pred).cast("double"))).alias("valid_acc"))
-    names = ["train_loss", "valid_loss", "valid_f1", "valid_acc"]
-    return per_run.select("run", F.inline(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("value")) for n in names]))) \
-        .where(F.col("value").isNotNull())
+    values = {"train_loss": F.when(~held, F.col("loss")), "valid_loss": F.when(held, F.col("loss")),
+              "valid_f1": F.when(held, macro_f1_of_pairs()), "valid_acc": F.when(held, accuracy_of_pairs())}
+    cells = F.array(*[F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items()])
+    return sides.select("run", F.inline(cells)).where(F.col("value").isNotNull())
+
+
+TEMPERATURES = (0.1, 10.0)
+
+
+def best_temperatures(oof: DataFrame, passes: int = 5, points: int = 32) -> dict[str, tuple[int, float, float, float]]:
+    """For each model: rows, the temperature with the lowest mean of -ln p_true, that loss at 1, and at the temperature.
+
+    Values are raised to the power 1 / temperature and rescaled to sum 1. The loss
+    is convex in that power, so each pass over the rows tries some powers per model
+    and the next one looks between the best one's neighbours.
+    """
+    spark = oof.sparkSession
+    rows = keep(oof.select("model", "jobflag", "probs"), "temperature_rows")
+    powers = {r["model"]: np.linspace(1 / TEMPERATURES[1], 1 / TEMPERATURES[0], points) for r in rows.select("model").distinct().collect()}
+    tried: dict[str, dict[float, float]] = {name: {} for name in powers}
+    n: dict[str, int] = {}
+    for _ in range(passes if powers else 0):
+        shared = spark.sparkContext.broadcast({name: np.append(own, 1.0) for name, own in powers.items()})
+
+        def losses_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for model, own in frame.groupby("model"):
+                    logs = np.log(np.maximum(np.stack(own["probs"]), LOG_CLIP))
+                    truth = logs[np.arange(len(own)), own["jobflag"].to_numpy(int) - 1]
+                    scaled = shared.value[model][:, None, None] * logs
+                    top = scaled.max(axis=2)
+                    total = (np.log(np.exp(scaled - top[:, :, None]).sum(axis=2)) + top - shared.value[model][:, None] * truth).sum(axis=1)
+                    yield pd.DataFrame({"model": model, "at": range(len(total)), "loss": total, "n": len(own)})
+
+        parts = rows.mapInPandas(losses_of, "model string, at int, loss double, n long")
+        for r in parts.groupBy("model", "at").agg(F.sum("loss").alias("loss"), F.sum("n").alias("n")).collect():
+            n[r["model"]] = r["n"]
+            tried[r["model"]][float(shared.value[r["model"]][r["at"]])] = r["loss"] / r["n"]
+        for model, found in tried.items():
+            every = sorted(found)
+            at = every.index(min(every, key=found.get))
+            powers[model] = np.linspace(every[max(0, at - 1)], every[min(len(every) - 1, at + 1)], points)
+    out = {}
+    for model, found in tried.items():
+        best = min(found, key=lambda power: (found[power], abs(power - 1)))
+        out[model] = n[model], 1 / best, found[1.0], found[best]
+    return out
 
 
 # Per-pair values summed over ids by model_agreement, in this order.

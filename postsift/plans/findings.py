@@ -17,6 +17,7 @@ from postsift.plans import texts as tx
 from postsift.plans.learning import test_rows, training_folds
 from postsift.plans.postings import FOLD_SEED, K_FOLDS, labelled_set
 from postsift.plans.training import RESOLVED_CTE
+from postsift.session import keep
 from postsift.sources import tables
 
 
@@ -121,6 +122,31 @@ def first_fold_screening(spark: SparkSession, table_dir: str) -> DataFrame:
                        F.when(F.col("stop"), F.col("other_epochs")).otherwise(0).cast("long").alias("epochs_saved"))
 
 
+SAME = 1e-9  # means that differ by no more are equal
+
+
+def audit_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Labels that are probably wrong, by all models together: one row per labelled posting.
+
+    A class is likely for a posting if its mean probability reaches the average that
+    postings labelled with the class have, and is the largest of those that do. A
+    posting whose likely class isn't its label is suspect.
+    """
+    oof = scores.oof(spark, table_dir)
+    means = [F.avg(F.element_at("probs", c)).alias(f"p{c}") for c in m.CLASSES]
+    per_id = keep(oof.groupBy("id").agg(F.first("jobflag").alias("jobflag"), F.count(F.lit(1)).cast("int").alias("n_models"),
+                                        F.count_if(F.col("pred") != F.col("jobflag")).cast("int").alias("n_against"), *means), "audit_rows")
+    bars = per_id.agg(*[F.avg(F.when(F.col("jobflag") == c, F.col(f"p{c}"))) for c in m.CLASSES]).first()
+    reached = F.array(*[F.when(F.col(f"p{c}") >= bar - SAME, F.col(f"p{c}")) if bar is not None else F.lit(None).cast("double")
+                        for c, bar in zip(m.CLASSES, bars)])
+    top = F.array_max("reached")
+    likely = F.coalesce(*[F.when(F.element_at("reached", c) >= top - SAME, c) for c in m.CLASSES])
+    p = F.array(*[F.col(f"p{c}") for c in m.CLASSES])
+    return per_id.withColumn("reached", reached).withColumn("likely", likely).select(
+        "id", "jobflag", "likely", "n_models", "n_against", F.element_at(p, F.col("jobflag")).alias("p_label"),
+        F.element_at(p, F.col("likely")).alias("p_likely"), F.coalesce(F.col("likely") != F.col("jobflag"), F.lit(False)).alias("suspect"))
+
+
 MEASURES = ("chars", "words", "items")
 
 
@@ -164,6 +190,18 @@ c AS (SELECT model, word, count(*) AS docs, count(*) FILTER (pred <> oof.jobflag
 SELECT model, word, docs, wrong, wrong / docs AS error_rate, wrong / docs / nullif(share, 0) AS lift FROM c JOIN s USING (model)
 """
 
+AUDIT_LABELS_SQL = "WITH " + sp.OOF_CTE + """,
+p AS (SELECT id, any_value(jobflag) AS jobflag, CAST(count(*) AS INTEGER) AS n_models,
+             CAST(count(*) FILTER (pred <> jobflag) AS INTEGER) AS n_against,
+             [avg(probs[1]), avg(probs[2]), avg(probs[3]), avg(probs[4])] AS p FROM oof GROUP BY id),
+b AS (SELECT jobflag AS c, avg(p[jobflag]) AS bar FROM p GROUP BY jobflag),
+r AS (SELECT id, c, p[c] AS v, max(p[c]) OVER (PARTITION BY id) AS top FROM p, b WHERE p[c] >= bar - 1e-9),
+k AS (SELECT id, CAST(min(c) AS INTEGER) AS likely FROM r WHERE v >= top - 1e-9 GROUP BY id)
+SELECT id, jobflag, likely, n_models, n_against, p[jobflag] AS p_label, p[likely] AS p_likely,
+       coalesce(likely <> jobflag, false) AS suspect
+FROM p LEFT JOIN k USING (id)
+"""
+
 FOLD_SEED_CHECK_SQL = "WITH " + sp.OOF_CTE + """,
 f AS (SELECT DISTINCT ON (id, k, seed) * FROM fold_tables),
 p AS (SELECT model, k, seed, count(*) AS n_common, count(*) FILTER (oof.fold = f.fold) AS n_same FROM oof JOIN f USING (id)

@@ -68,6 +68,19 @@ def prepare_folds(spark: SparkSession, table_dir: str, out_dir: str | None = Non
     return folds
 
 
+def extend_fold_table(spark: SparkSession, table_dir: str, k: int = K_FOLDS, seed: int = FOLD_SEED, out_dir: str | None = None) -> DataFrame:
+    """The stored fold table with a place for postings that came later: id, description, jobflag, fold, added.
+
+    No stored posting moves, so earlier out-of-fold scores stay comparable. Written
+    partitioned by fold to a new run folder.
+    """
+    stored = tables.fold_tables(spark, table_dir).where((F.col("k") == k) & (F.col("seed") == seed)).select("id", "fold")
+    extended = fold_ops.extend_folds(lab.cleaned_labelled(tables.train_posts(spark, table_dir)), stored, k, seed)
+    path = f"{run_folder(spark, 'extend_fold_table', out_dir)}/folds"
+    sinks.write_fold_table(extended.select("id", "description", "jobflag", "fold", "added"), path)
+    return sinks.read_fold(spark, path).select("id", "description", "jobflag", "fold", "added")
+
+
 def fold_balance_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows and class share per (fold, jobflag), zeros included."""
     folds = fold_table(spark, table_dir).select("id", "jobflag", "fold")

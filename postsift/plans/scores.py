@@ -167,20 +167,14 @@ def loss_by_row(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, table_dir: str) -> DataFrame:
     """Models ranked by cross-validated macro F1, with accuracy, log loss, coverage and run A."""
-    labelled = labelled_set(spark, table_dir)
-    rows = oof(spark, table_dir)
-    n_labelled = labelled.count()
-    cv = m.cv_macro_f1(rows)
-    acc = m.accuracy_by_model(rows).select("model", F.col("n").alias("_rows"), "accuracy")
-    ll = m.log_loss_by_model(rows, weight_ops.all_rows_weights(labelled)).select("model", "log_loss")
-    has_a = (store(spark, table_dir).where((F.col("split") == "test") & (F.col("run") == st.ALL_RUN))
+    sizes = labelled_set(spark, table_dir).groupBy("jobflag").agg(F.count(F.lit(1)).alias("n")).collect()
+    board = m.leaderboard(oof(spark, table_dir), {r["jobflag"]: r["n"] for r in sizes})
+    has_a = (tables.predictions(spark, table_dir).where((F.col("split") == "test") & (F.col("run") == st.ALL_RUN) & st.usable(F.col("probs")))
              .select("model").distinct().withColumn("has_all_run", F.lit(True)))
-    board = cv.join(acc, "model").join(ll, "model", "left").join(has_a, "model", "left")
     rank = F.row_number().over(Window.orderBy(F.col("cv_f1").desc(), F.col("model").asc()))
-    return board.select(
-        "model", "n_folds", (F.col("_rows") / F.lit(float(n_labelled))).alias("coverage"), "cv_f1", "pooled_f1",
-        "accuracy", "log_loss", F.coalesce("has_all_run", F.lit(False)).alias("has_all_run"),
-        rank.cast("int").alias("rank"))
+    return board.join(has_a, "model", "left").select(
+        "model", "n_folds", "coverage", "cv_f1", "pooled_f1", "accuracy", "log_loss",
+        F.coalesce("has_all_run", F.lit(False)).alias("has_all_run"), rank.cast("int").alias("rank"))
 
 
 def model_agreement(spark: SparkSession, table_dir: str) -> DataFrame:

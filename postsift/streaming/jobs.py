@@ -27,7 +27,7 @@ from postsift.functions.probs import pred_label
 from postsift.functions.text import clean_description, strip_html, words
 from postsift.operators import model as ml
 from postsift.operators.epochs import ALL_RUN
-from postsift.operators.store import STORE_KEY, load_prediction_store, usable
+from postsift.operators.store import STORE_KEY, load_prediction_store
 from postsift.sources.tables import METRIC_LOG, PREDICTIONS, TEST_POSTS
 
 BATCH_COL = "_batch"
