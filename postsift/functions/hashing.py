@@ -18,11 +18,6 @@ def md5_key(*parts) -> Column:
     return F.md5(F.concat_ws(":", *cols))
 
 
-def md5_number(*parts) -> Column:
-    """The first 8 hex digits of md5_key as a non-negative bigint (0 .. 2^32-1)."""
-    return F.conv(F.substring(md5_key(*parts), 1, 8), 16, 10).cast("bigint")
-
-
 def hash64(*parts) -> Column:
     """A 64-bit hash (xxHash64) of the parts; fast and JVM-side."""
     cols = [p if isinstance(p, Column) else F.lit(p) for p in parts]

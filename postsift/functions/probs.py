@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,15 +33,6 @@ def softmax_of_log(p: Column, floor: float = LOG_FLOOR) -> Column:
     return F.transform(e, lambda x: x / total)
 
 
-def elementwise_weighted_sum(parts: Sequence[tuple[Column, Column]], n: int = N_CLASSES) -> Column:
-    """sum_k w_k * p_k, position by position, for (weight, vector) pairs of one row."""
-    return F.array(*[sum((w * F.element_at(p, j + 1) for w, p in parts), F.lit(0.0)) for j in range(n)])
-
-
-def sum_of(p: Column) -> Column:
-    return F.aggregate(p, F.lit(0.0), lambda acc, x: acc + x)
-
-
 def safe_ln(x: Column) -> Column:
     """Natural log with ln(0) = -infinity (Spark's ln gives null there)."""
     return F.when(x <= 0, F.lit(float("-inf"))).otherwise(F.log(x))

@@ -72,23 +72,6 @@ def checked_rows(train: DataFrame) -> DataFrame:
     return _with_status(train)
 
 
-def label_status(train: DataFrame) -> DataFrame:
-    """One row per input row: id, posted_at, status.
-
-    Kept row: 'bad_label' (jobflag null or outside 1..4), else 'no_text'
-    (description null), else 'ok'. Other rows: 'repeat' when equal to the kept
-    row in every column, else 'superseded'. Among exact copies of the kept row
-    the one with the smallest scan position is the kept one, so copies yield one
-    kept row and 'repeat' for the rest.
-    """
-    return _with_status(train).select("id", "posted_at", "status")
-
-
-def quarantine(train: DataFrame) -> DataFrame:
-    """Rejected input rows, all columns, with their status (everything but 'ok')."""
-    return _with_status(train).where(F.col("status") != STATUS_OK)
-
-
 def cleaned_labelled(train: DataFrame) -> DataFrame:
     """L with its description cleaned: id, description, jobflag."""
     return accepted_labelled(train).select(

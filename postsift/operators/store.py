@@ -90,14 +90,6 @@ def assemble_oof(store: DataFrame, labelled: DataFrame) -> DataFrame:
         (pred_label(F.col("probs")) == F.col("jobflag")).alias("correct"))
 
 
-def oof_coverage(oof: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Per model: out-of-fold rows, ids of L, and ids of L without an out-of-fold row."""
-    n_labelled = labelled.select(F.countDistinct("id")).first()[0]
-    return oof.groupBy("model").agg(F.count(F.lit(1)).alias("n_rows")).select(
-        "model", "n_rows", F.lit(n_labelled).alias("n_labelled"),
-        (F.lit(n_labelled) - F.col("n_rows")).alias("missing"))
-
-
 def missing_oof_ids(oof: DataFrame, labelled: DataFrame, raw: DataFrame) -> DataFrame:
     """(model, id): ids of L for which a model of the raw store has no out-of-fold row."""
     return missing_keys(oof.select("model", "id"), labelled, ["model"], raw)
@@ -145,4 +137,4 @@ def softmax_logits(store: DataFrame) -> DataFrame:
 
 
 __all__ = ["load_prediction_store", "store_report", "assemble_oof", "align_models", "average_folds",
-           "argmax_labels", "softmax_logits", "missing_test_ids", "missing_oof_ids", "oof_coverage", "argmax0"]
+           "argmax_labels", "softmax_logits", "missing_test_ids", "missing_oof_ids", "argmax0"]

@@ -14,18 +14,20 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postsift.functions.probs import pred_label
 from postsift.functions.text import clean_description, split_items, strip_html
+from postsift.operators import augment as aug
+from postsift.operators import embed
 from postsift.operators import folds as fold_ops
 from postsift.operators import grid as grid_ops
+from postsift.operators import language
 from postsift.operators import metrics as m
 from postsift.operators import model as ml
+from postsift.operators import vocab as voc
 from postsift.plans import texts as tx
 from postsift.plans.postings import K_FOLDS, fold_table
 from postsift.session import keep, materialize, run_folder
@@ -132,12 +134,6 @@ def load_run_models(model_dir: str, k: int = K_FOLDS) -> dict[str, PipelineModel
     return found
 
 
-def predict_test(models: dict[str, PipelineModel], test: DataFrame) -> DataFrame:
-    """id, label: the run-averaged prediction (fold runs 1, run A 2) of every test id."""
-    averaged = ml.average_runs(ml.score_runs(models, test))
-    return averaged.select("id", pred_label(F.col("probs")).alias("label"))
-
-
 def predict_test_submission(spark: SparkSession, table_dir: str, model_dir: str | None = None,
                             out_dir: str | None = None, model_name: str = MODEL_NAME) -> DataFrame:
     """Score every test posting with runs 0..3 and A, average them, and write the submission.
@@ -191,35 +187,47 @@ def item_level_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
                       probs.alias("probs"), pred_label(probs).alias("pred"))
 
 
-def pretrain_embeddings(spark: SparkSession, table_dir: str, vector_size: int = 32, min_count: int = 2,
-                        max_iter: int = 1) -> DataFrame:
-    """Per run, Word2Vec on that run's training text; every posting's mean word vector.
+def pretrain_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per run, word vectors learned from that run's training text; every posting's vector made of them.
 
     Output: run, id, vector (array<double>) for every labelled and test posting.
     """
-    # Five fits read the fold table: computed once and kept.
-    folds = keep(training_folds(spark, table_dir), "embedding_folds")
-    test = test_rows(spark, table_dir)
-    everyone = folds.select("id", "tokens").unionByName(test)
-    parts = []
-    for run in fold_ops.run_names(K_FOLDS):
-        train = folds if run == fold_ops.ALL_RUN else folds.where(F.col("fold") != int(run))
-        w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, maxIter=max_iter, seed=3,
-                       inputCol="tokens", outputCol="vec",
-                       numPartitions=max(1, spark.sparkContext.defaultParallelism // 2))
-        model = w2v.fit(train.select("tokens"))
-        parts.append(model.transform(everyone).select(F.lit(run).alias("run"), "id",
-                                                      vector_to_array("vec").alias("vector")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Read to learn the vectors and to apply them.
+    folds = keep(training_folds(spark, table_dir).select("id", "fold", embed.word_hashes(F.col("tokens")).alias("words")), "embedding_folds")
+    test = test_rows(spark, table_dir).select("id", embed.word_hashes(F.col("tokens")).alias("words"))
+    everyone = folds.select("id", "words").unionByName(test).withColumn("runs", F.lit(fold_ops.run_names(K_FOLDS)))
+    return embed.posting_vectors(everyone, embed.run_tables(embed.fold_sums(folds), K_FOLDS)).select("run", "id", "vector")
+
+
+def evaluate_language_model(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well a language model per fold fills in hidden words of postings it never saw: run, n_masked, loss, loss_frequency.
+
+    Each of runs 0..3 counts the encoded postings of its training side and guesses the
+    words that the first epoch of mlm_examples hides in its held-out ones, from their
+    neighbours. loss_frequency is what guessing by word frequency alone gives. The
+    models of these runs and of run A (all labelled rows) go to pairs/ and tokens/ in
+    a new run folder, and score new text with operators.language.
+    """
+    out = run_folder(spark, "evaluate_language_model", out_dir)
+    vocab = keep(tx.vocabulary(spark, table_dir), "language_vocabulary")
+    size = vocab.count()
+    labelled = tx.encoding_input(spark, table_dir).where("label is not null")
+    folds = fold_table(spark, table_dir).select("id", "fold")
+    encoded = keep(voc.encode_sequences(labelled, vocab).join(folds, "id"), "language_rows")
+    pairs, tokens = language.train(encoded, K_FOLDS)
+    pairs, tokens = materialize(pairs, f"{out}/pairs"), materialize(tokens, f"{out}/tokens")
+    masked = aug.mlm_examples(encoded, size - len(voc.RESERVED), 1).join(folds, "id").withColumn("run", F.col("fold").cast("string"))
+    losses = language.fill_in_loss(language.hidden_tokens(masked), pairs, tokens, size)
+    runs = spark.range(K_FOLDS).select(F.col("id").cast("string").alias("run"))
+    return runs.join(losses, "run", "left").select("run", F.coalesce("n_masked", F.lit(0)).alias("n_masked"), "loss", "loss_frequency")
 
 
 def bigram_language_model(texts: DataFrame, discount: float = 0.75) -> DataFrame:
-    """run, context, word, n, prob for an interpolated absolute-discounting bigram model per run.
+    """run, context, word, n, prob, backoff for an interpolated absolute-discounting bigram model per run.
 
-    texts: run, tokens. P(w | c) = max(n(c,w) - d, 0) / n(c) + d * types(c) / n(c) * P_uni(w).
+    texts: run, tokens. P(w | c) = max(n(c,w) - d, 0) / n(c) + backoff(c) * P_uni(w), with
+    backoff(c) = d * types(c) / n(c). Rows with a null context hold P_uni, so that pairs
+    never seen can be scored too: backoff of the context times P_uni of the word.
     """
     pairs = texts.select("run", F.explode(F.arrays_zip(F.slice("tokens", 1, F.greatest(F.size("tokens") - 1, F.lit(0)))
                                                       .alias("c"),
@@ -231,12 +239,14 @@ def bigram_language_model(texts: DataFrame, discount: float = 0.75) -> DataFrame
     unigrams = texts.select("run", F.explode("tokens").alias("word")).groupBy("run", "word") \
         .agg(F.count(F.lit(1)).alias("n_w"))
     totals = unigrams.groupBy("run").agg(F.sum("n_w").alias("n_all"))
-    uni = unigrams.join(F.broadcast(totals), "run").select("run", "word", (F.col("n_w") / F.col("n_all"))
-                                                           .alias("p_uni"))
+    uni = unigrams.join(F.broadcast(totals), "run").select("run", "word", "n_w", (F.col("n_w") / F.col("n_all")).alias("p_uni"))
     joined = bigrams.join(contexts, ["run", "context"]).join(uni, ["run", "word"])
     d = F.lit(float(discount))
-    prob = F.greatest(F.col("n") - d, F.lit(0.0)) / F.col("n_c") + d * F.col("types") / F.col("n_c") * F.col("p_uni")
-    return joined.select("run", "context", "word", F.col("n").cast("long"), prob.alias("prob"))
+    backoff = d * F.col("types") / F.col("n_c")
+    prob = F.greatest(F.col("n") - d, F.lit(0.0)) / F.col("n_c") + backoff * F.col("p_uni")
+    return joined.select("run", "context", "word", F.col("n").cast("long"), prob.alias("prob"), backoff.alias("backoff")).unionByName(
+        uni.select("run", F.lit(None).cast("string").alias("context"), "word", F.col("n_w").cast("long").alias("n"),
+                   F.col("p_uni").alias("prob"), F.lit(1.0).alias("backoff")))
 
 
 def pretrain_language_model(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -306,7 +316,3 @@ def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = None
                for g, trial, name, smoothing, size, unused in plan]
     return materialize(spark.createDataFrame(results, GRID_RESULT),
                        f"{run_folder(spark, 'grid_search_run', out_dir)}/trials")
-
-
-__all__ = ["train_cross_validated", "predict_test_submission", "item_level_predictions", "pretrain_embeddings",
-           "pretrain_language_model", "grid_search_run", "run_training", "load_run_models", "predict_test"]

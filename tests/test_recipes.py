@@ -1,14 +1,15 @@
 """Full training runs, the store that runs share, and blends with stored models."""
 
-import json
 import glob
+import json
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from postsift.operators import augment, embed
+from postsift.operators import augment, embed, language
 from postsift.operators.folds import run_names
 from postsift.plans import learning, recipes, scores
 from postsift.sources import tables
@@ -130,3 +131,38 @@ def test_a_run_without_some_class_keeps_the_places_of_all(spark):
     for r in got.collect():
         assert len(r["probs"]) == 4 and sum(r["probs"]) == pytest.approx(1, abs=1e-9)
         assert r["run"] == "3" and r["probs"] == [0.25] * 4 or np.argmax(r["probs"]) == r["jobflag"] - 1
+
+
+def test_hidden_words_are_guessed_from_their_neighbours(spark):
+    texts = [[5, 6, 7], [5, 6, 7, 8], [9, 5, 6], [8, 8], []] * 4
+    size, vocabulary = 8, 12
+
+    def encode(t):
+        return [2, *t, 3] + [0] * (size - 2 - len(t)), [1] * (len(t) + 2) + [0] * (size - 2 - len(t))
+    rows = [(i % 2, *encode(t)) for i, t in enumerate(texts)]
+    pairs, tokens = language.train(spark.createDataFrame(rows, "fold int, input_ids array<int>, attention_mask array<int>"), 2)
+    # Two hidden words: one known, between known neighbours, and one that no text has, next to another hidden one.
+    hidden = [("0", [2, 5, 4, 7, 3], [-100, -100, 6, -100, -100]), ("0", [2, 4, 4, 3, 0], [-100, 11, -100, -100, -100])]
+    masked = spark.createDataFrame(hidden, "run string, input_ids array<int>, labels array<int>")
+    got = language.fill_in_loss(language.hidden_tokens(masked), pairs, tokens, vocabulary).first()
+
+    train = [[2, *t, 3] for i, t in enumerate(texts) if i % 2 != 0]
+    seen = Counter(p for t in train for p in zip(t, t[1:]))
+    counts = Counter(w for t in train for w in t[1:-1])
+    frequency = {w: (counts[w] + 1) / (counts.total() + vocabulary) for w in range(vocabulary)}
+
+    def share(context, at, word):
+        own = {p[1 - at]: n for p, n in seen.items() if p[at] == context}
+        if not own:
+            return frequency[word]
+        return (max(own.get(word, 0) - 0.75, 0) + 0.75 * len(own) * frequency[word]) / sum(own.values())
+    probs = [{w: (share(a, 0, w) + share(b, 1, w)) / 2 for w in range(vocabulary)} for a, b in ((5, 7), (2, 4))]
+    assert all(sum(p.values()) == pytest.approx(1) for p in probs)
+    assert got["n_masked"] == 2 and got["loss"] == pytest.approx(-np.mean(np.log([probs[0][6], probs[1][11]])))
+    assert got["loss_frequency"] == pytest.approx(-np.mean(np.log([frequency[6], frequency[11]])))
+
+
+def test_language_models_beat_word_frequency(spark, tiny):
+    got = learning.evaluate_language_model(spark, tiny).toPandas()
+    assert sorted(got.run) == ["0", "1", "2", "3"] and (got.n_masked > 0).all() and np.isfinite(got.loss).all()
+    assert (got.loss < got.loss_frequency).all()
