@@ -62,8 +62,9 @@ def prepare_folds(spark: SparkSession, table_dir: str, out_dir: str | None = Non
     the others), with the rows per fold and class next to it as `fold_report`.
     """
     run = run_folder(spark, "prepare_folds", out_dir)
-    sinks.write_fold_table(fold_table(spark, table_dir), f"{run}/folds")
-    folds = sinks.read_fold(spark, f"{run}/folds").select("id", "description", "jobflag", "fold")
+    folds = fold_table(spark, table_dir)
+    sinks.write_fold_table(folds, f"{run}/folds")
+    folds = sinks.read_fold(spark, f"{run}/folds", folds.schema)
     sinks.write_table(fold_ops.fold_balance_report(folds, K_FOLDS), f"{run}/fold_report")
     return folds
 
@@ -76,9 +77,10 @@ def extend_fold_table(spark: SparkSession, table_dir: str, k: int = K_FOLDS, see
     """
     stored = tables.fold_tables(spark, table_dir).where((F.col("k") == k) & (F.col("seed") == seed)).select("id", "fold")
     extended = fold_ops.extend_folds(lab.cleaned_labelled(tables.train_posts(spark, table_dir)), stored, k, seed)
+    extended = extended.select("id", "description", "jobflag", "fold", "added")
     path = f"{run_folder(spark, 'extend_fold_table', out_dir)}/folds"
-    sinks.write_fold_table(extended.select("id", "description", "jobflag", "fold", "added"), path)
-    return sinks.read_fold(spark, path).select("id", "description", "jobflag", "fold", "added")
+    sinks.write_fold_table(extended, path)
+    return sinks.read_fold(spark, path, extended.schema)
 
 
 def fold_balance_report(spark: SparkSession, table_dir: str) -> DataFrame:

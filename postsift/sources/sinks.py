@@ -12,6 +12,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_fold_table(folds: DataFrame, path: str) -> None:
@@ -19,8 +20,9 @@ def write_fold_table(folds: DataFrame, path: str) -> None:
     folds.write.mode("errorifexists").partitionBy("fold").parquet(path)
 
 
-def read_fold(spark: SparkSession, path: str, fold: int | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_fold(spark: SparkSession, path: str, schema: T.StructType, fold: int | None = None) -> DataFrame:
+    """A written fold table, or one fold of it; `schema` is that of the rows written, of which there may be none."""
+    df = spark.read.schema(schema).parquet(path).select(*schema.names)
     return df if fold is None else df.where(F.col("fold") == fold)
 
 
