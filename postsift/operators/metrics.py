@@ -41,6 +41,11 @@ def pair_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in PAIRS]
 
 
+def counted_pairs(n: str) -> list[Column]:
+    """The pair counts of rows that stand for `n` rows each."""
+    return [F.sum(F.when((F.col("jobflag") == t) & (F.col("pred") == p), F.col(n)).otherwise(0)).alias(name) for name, (t, p) in PAIRS.items()]
+
+
 def macro_f1_of_pairs() -> Column:
     """Macro F1 of a row that has all pair counts as columns."""
     f1s = []

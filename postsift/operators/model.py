@@ -10,6 +10,7 @@ Runs 0..k-1 train on the other folds, run 'A' on every row.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from postsift.functions.probs import N_CLASSES, pred_label
 from postsift.functions.text import words
 from postsift.operators.folds import ALL_RUN, run_names
+from postsift.session import keep
 
 NUM_FEATURES = 1 << 18
 SMOOTHING = 1.0
@@ -52,15 +54,25 @@ def fit_runs(folds: DataFrame, k: int = 4, num_features: int = NUM_FEATURES, smo
              runs: Iterable[str] | None = None) -> dict[str, PipelineModel]:
     """One fitted pipeline per run (runs 0..k-1 and 'A'); folds has tokens, jobflag, fold.
 
-    Every class gets one empty row of no real weight, so that each model has
-    all four classes in order, also where a run's training side lacks one.
+    Words are hashed once for all runs, which are then fitted at the same time. Every
+    class gets one empty row of no real weight, so that each model has all four
+    classes in order, also where a run's training side lacks one.
     """
-    pipe = classifier(num_features, smoothing)
-    empty = folds.sparkSession.range(N_CLASSES).select(
+    wanted = list(runs or run_names(k))
+    hashing, bayes = classifier(num_features, smoothing).getStages()
+    rows = hashing.transform(folds).select("fold", "jobflag", "features")
+    if len(wanted) > 1:
+        rows = keep(rows, "hashed_words")
+    empty = hashing.transform(folds.sparkSession.range(N_CLASSES).select(
         F.array().cast("array<string>").alias("tokens"), F.col("id").cast("double").alias("label"),
-        F.lit(1e-9).alias("weight"))
-    return {run: pipe.fit(training_rows(folds, run).select("tokens", "label", "weight").unionByName(empty))
-            for run in (runs or run_names(k))}
+        F.lit(1e-9).alias("weight"))).drop("tokens")
+
+    def fit(run: str) -> PipelineModel:
+        side = training_rows(rows, run).select("label", "weight", "features")
+        return PipelineModel([hashing, bayes.fit(side.unionByName(empty))])
+
+    with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+        return dict(zip(wanted, pool.map(fit, wanted)))
 
 
 def seen_classes(model: PipelineModel) -> np.ndarray:
@@ -82,8 +94,7 @@ def four_probs(model: PipelineModel, probability: str) -> Column:
 def class_probs(model: PipelineModel, rows: DataFrame, name: str = "probs") -> DataFrame:
     """rows plus `name` = the model's class probabilities as array<double>."""
     scored = model.transform(rows)
-    keep = [c for c in rows.columns]
-    return scored.select(*keep, four_probs(model, "probability").alias(name))
+    return scored.select(*rows.columns, four_probs(model, "probability").alias(name))
 
 
 def deciding_words(model: PipelineModel, rows: DataFrame, k: int = 5) -> DataFrame:
@@ -146,6 +157,13 @@ def score_runs(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
     return with_run_probs(models, rows.select("id", "tokens")).select(F.inline(each))
 
 
+def both_sides(models: dict[str, PipelineModel], folds: DataFrame) -> DataFrame:
+    """run, held_out, jobflag, probs: every row of the fold table scored by every run, in one pass."""
+    each = F.array(*[F.struct(F.lit(run).alias("run"), (F.col("fold").cast("string") == run).alias("held_out"), "jobflag",
+                              F.col(f"_p_{run}").alias("probs")) for run in models])
+    return with_run_probs(models, folds.select("fold", "jobflag", "tokens")).select(F.inline(each))
+
+
 def average_runs(scored: DataFrame, all_weight: float = 2.0) -> DataFrame:
     """id, probs: weighted mean over runs (fold runs 1, run 'A' all_weight), by the weights present."""
     w = F.when(F.col("run") == ALL_RUN, F.lit(float(all_weight))).otherwise(F.lit(1.0))

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +25,7 @@ from postsift.operators import grid as grid_ops
 from postsift.operators import language
 from postsift.operators import metrics as m
 from postsift.operators import model as ml
+from postsift.operators import trials
 from postsift.operators import vocab as voc
 from postsift.plans import texts as tx
 from postsift.plans.postings import K_FOLDS, fold_table
@@ -107,10 +106,7 @@ def run_training(spark: SparkSession, table_dir: str, out_dir: str, model_name:
     for run, model in models.items():
         model.write().save(f"{out_dir}/models/{run}")
     oof = materialize(ml.out_of_fold(models, folds, K_FOLDS), f"{out_dir}/oof")
-    trained = [ml.class_probs(model, ml.training_rows(folds, run).select("jobflag", "tokens")).select(
-        F.lit(run).alias("run"), F.lit(False).alias("held_out"), "jobflag", "probs") for run, model in models.items()]
-    held_out = oof.select(F.col("fold").cast("string").alias("run"), F.lit(True).alias("held_out"), "jobflag", "probs")
-    log = m.training_log(reduce(DataFrame.unionByName, trained, held_out))
+    log = m.training_log(ml.both_sides(models, folds))
     leave_behind(out_dir, model_name, oof.select(F.col("fold").cast("string").alias("run"), F.lit("valid").alias("split"),
                                                  "id", "probs"), log)
     per_fold = {int(r["fold"]): float(r["macro_f1"]) for r in
@@ -263,56 +259,37 @@ def pretrain_language_model(spark: SparkSession, table_dir: str) -> DataFrame:
 
 GRID_RESULT = T.StructType([
     T.StructField("grid", T.StringType()), T.StructField("trial", T.IntegerType()),
-    T.StructField("name", T.StringType()), T.StructField("cv_f1", T.DoubleType()),
-    T.StructField("smoothing", T.DoubleType()), T.StructField("num_features", T.IntegerType()),
-    T.StructField("unused", T.ArrayType(T.StringType())),
+    T.StructField("name", T.StringType()), T.StructField("params", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("cv_f1", T.DoubleType()), T.StructField("unused", T.ArrayType(T.StringType())),
 ])
-# Trial parameters that set something of the classifier: its regularisation and the size of its word table.
-TRIAL_KEYS = {"weight_decay": "smoothing", "smoothing": "smoothing", "num_features": "num_features"}
 
 
-def trial_settings(params: dict[str, str]) -> tuple[float, int, list[str]]:
-    """Smoothing and number of hashed features of a trial, and its parameters that set neither.
+def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Cross-validated macro F1 of every trial of a grid (all grids when grid is None): grid, trial, name, params, cv_f1, unused.
 
-    A value that isn't a number above 0 is an error.
+    A trial is a classifier on the posting vectors that each run learns from its
+    training side; its loss, learning rate, epochs, batch size, weight decay, dropout,
+    adversarial training and seed follow the trial's parameters (operators.trials). All trials are judged on
+    the same folds and trained together, in as many passes over the vectors as the
+    longest has epochs. `unused` lists the parameters of a trial that set nothing here, such as the
+    name of an encoder; trials that differ in these alone share one fit and its score.
+    The result is recorded as a table (`trials`) in a new run folder and returned from there.
     """
-    found = {"smoothing": ml.SMOOTHING, "num_features": ml.NUM_FEATURES}
-    for key, value in params.items():
-        if key in TRIAL_KEYS:
-            number = float(value)
-            if not number > 0:
-                raise ValueError(f"{key} must be above 0, not {value}")
-            found[TRIAL_KEYS[key]] = number
-    return float(found["smoothing"]), int(found["num_features"]), sorted(set(params) - set(TRIAL_KEYS))
-
-
-def grid_search_run(spark: SparkSession, table_dir: str, grid: str | None = None,
-                    parallelism: int = 4, out_dir: str | None = None) -> DataFrame:
-    """Cross-validated macro F1 of every trial of a grid (all grids when grid is None), several at a time.
-
-    All trials are judged on the same folds. Trials that mean the same settings
-    share one fit; `unused` lists the parameters of a trial that this classifier
-    has no setting for. Fits run as concurrent Spark jobs from a thread pool; the
-    scores are recorded as a table (`trials`) in a new run folder and returned
-    from there.
-    """
-    trials = grid_ops.expand_grid(tables.grid_specs(spark, table_dir))
+    specs = grid_ops.expand_grid(tables.grid_specs(spark, table_dir))
     if grid is not None:
-        trials = trials.where(F.col("grid") == grid)
-    plan = [(r["grid"], int(r["trial"]), r["name"], *trial_settings(dict(r["params"])))
-            for r in trials.orderBy("grid", "trial").collect()]
-    folds = keep(training_folds(spark, table_dir), "grid_folds")
-
-    def cv_f1(settings: tuple[float, int]) -> float | None:
-        smoothing, num_features = settings
-        models = ml.fit_runs(folds, K_FOLDS, num_features, smoothing, [str(j) for j in range(K_FOLDS)])
-        oof = ml.out_of_fold(models, folds, K_FOLDS)
-        return m.macro_f1(m.confusion_counts(oof, ["fold"]), ["fold"]).agg(F.avg("macro_f1")).first()[0]
-
-    different = sorted({(smoothing, size) for *_, smoothing, size, _ in plan})
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = dict(zip(different, pool.map(cv_f1, different)))
-    results = [(g, trial, name, scores[smoothing, size], smoothing, size, unused)
-               for g, trial, name, smoothing, size, unused in plan]
-    return materialize(spark.createDataFrame(results, GRID_RESULT),
-                       f"{run_folder(spark, 'grid_search_run', out_dir)}/trials")
+        specs = specs.where(F.col("grid") == grid)
+    plan = [(r, *trials.trial_settings(dict(r["params"]))) for r in specs.orderBy("grid", "trial").collect()]
+    different = sorted({settings for _, settings, _ in plan})
+    found: dict[int, float] = {}
+    if different:
+        folds = keep(training_folds(spark, table_dir).select("id", "jobflag", "fold", embed.word_hashes(F.col("tokens")).alias("words")),
+                     "grid_folds")
+        learned = embed.run_tables(embed.fold_sums(folds), K_FOLDS)
+        runs = F.lit([str(j) for j in range(K_FOLDS)])
+        rows = keep(embed.posting_vectors(folds.withColumn("runs", runs), learned).drop("id"), "grid_vectors", spread=spark.sparkContext.defaultParallelism)
+        held_out = F.col("run") == F.col("fold").cast("string")
+        counts = trials.trial_predictions(rows.where(held_out), trials.fit_trials(rows.where(~held_out), different))
+        per_fold = counts.groupBy("run", "trial").agg(*m.counted_pairs("n")).select("trial", m.macro_f1_of_pairs().alias("f1"))
+        found = {r["trial"]: r["cv_f1"] for r in per_fold.groupBy("trial").agg(F.avg("f1").alias("cv_f1")).collect()}
+    results = [(r["grid"], r["trial"], r["name"], r["params"], found.get(different.index(settings)), unused) for r, settings, unused in plan]
+    return materialize(spark.createDataFrame(results, GRID_RESULT), f"{run_folder(spark, 'grid_search_run', out_dir)}/trials")

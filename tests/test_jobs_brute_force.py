@@ -191,15 +191,3 @@ def test_embeddings_cover_every_posting_per_run(spark, tiny):
         assert set(g.id) == ids
         assert {len(v) for v in g.vector} == {32}
         assert all(math.isfinite(x) for v in g.vector for x in v)
-
-
-def test_grid_trials_share_equal_settings_and_name_unused_ones(spark, tiny):
-    rows = learning.grid_search_run(spark, tiny, "g_base").collect()
-    scores_of = collections.defaultdict(set)
-    for r in rows:
-        scores_of[r["smoothing"], r["num_features"]].add(r["cv_f1"])
-        assert "weight_decay" not in r["unused"] and "model_name" in r["unused"]
-    assert {s for s, _ in scores_of} == {0.1, 0.01}
-    assert all(len(found) == 1 for found in scores_of.values())
-    with pytest.raises(ValueError):
-        learning.trial_settings({"weight_decay": "none"})
