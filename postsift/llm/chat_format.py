@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 from typing import NamedTuple
@@ -24,8 +24,9 @@ def field_paths(schema: T.DataType, at: str = "") -> set[str]:
     return {at}
 
 
-def fingerprint(paths: set[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
+def fingerprint(paths: Iterable[str]) -> frozenset[str]:
+    """The hashes of field paths; one schema holds another's fields if its fingerprint holds the other's."""
+    return frozenset(hashlib.sha256(path.encode()).hexdigest()[:16] for path in paths)
 
 
 def turn(role: str | Column, text: str | Column, order: Column | None = None) -> Column:
@@ -36,52 +37,84 @@ def turn(role: str | Column, text: str | Column, order: Column | None = None) ->
                     F.coalesce(text.cast("string"), F.lit("")).alias("text"))
 
 
-class Layout(NamedTuple):
-    """Fields that mark a layout, and the array of turns they give."""
-    fields: frozenset[str]
-    turns: Callable[[], Column]
+class TurnList(NamedTuple):
+    """One array per conversation, with a role and a text in each item; `names` renames roles."""
+    column: str
+    role: str
+    text: str
+    names: tuple[tuple[str, str], ...] = ()
 
+    def fields(self) -> set[str]:
+        return {f"{self.column}[].{self.role}", f"{self.column}[].{self.text}"}
 
-def instruction() -> Column:
-    return F.concat_ws("\n", "instruction", F.when(F.length("input") > 0, F.col("input")))
+    def turns(self) -> Column:
+        def named(role: Column) -> Column:
+            return reduce(lambda other, name: F.when(role == name[0], name[1]).otherwise(other), self.names, role)
+        return F.transform(self.column, lambda m, k: turn(named(m[self.role].cast("string")), m[self.text], k))
 
 
-LAYOUTS = [
-    Layout(frozenset({"messages[].role", "messages[].content"}),
-           lambda: F.transform("messages", lambda m, k: turn(m["role"], m["content"], k))),
-    Layout(frozenset({"conversations[].from", "conversations[].value"}),
-           lambda: F.transform("conversations", lambda m, k: turn(
-               F.when(m["from"] == "human", "user").when(m["from"] == "gpt", "assistant").otherwise(m["from"]), m["value"], k))),
-    Layout(frozenset({"instruction", "input", "output"}),
-           lambda: F.array(turn("user", instruction()), turn("assistant", "output", F.lit(1)))),
-    Layout(frozenset({"instruction", "output"}),
-           lambda: F.array(turn("user", "instruction"), turn("assistant", "output", F.lit(1)))),
-    Layout(frozenset({"prompt", "response"}),
-           lambda: F.array(turn("user", "prompt"), turn("assistant", "response", F.lit(1)))),
-    Layout(frozenset({"prompt", "completion"}),
-           lambda: F.array(turn("user", "prompt"), turn("assistant", "completion", F.lit(1)))),
-    Layout(frozenset({"turn", "role", "text"}), lambda: F.array(turn(F.col("role"), "text", F.col("turn")))),
-]
-BY_FINGERPRINT = {fingerprint(set(layout.fields)): layout for layout in LAYOUTS}
+class Exchange(NamedTuple):
+    """One question and its answer per row; the columns of the question are joined by line breaks."""
+    question: tuple[str, ...]
+    answer: str
+
+    def fields(self) -> set[str]:
+        return {*self.question, self.answer}
+
+    def turns(self) -> Column:
+        first, *more = self.question
+        asked = F.concat_ws("\n", first, *(F.when(F.length(c) > 0, F.col(c)) for c in more)) if more else F.col(first)
+        return F.array(turn("user", asked), turn("assistant", self.answer, F.lit(1)))
+
+
+class TurnRow(NamedTuple):
+    """One turn per row."""
+    order: str
+    role: str
+    text: str
+
+    def fields(self) -> set[str]:
+        return set(self)
+
+    def turns(self) -> Column:
+        return F.array(turn(F.col(self.role), self.text, F.col(self.order)))
+
+
+Layout = TurnList | Exchange | TurnRow
+LAYOUTS: tuple[Layout, ...] = (
+    TurnList("messages", "role", "content"),
+    TurnList("conversations", "from", "value", (("human", "user"), ("gpt", "assistant"))),
+    Exchange(("instruction", "input"), "output"),
+    Exchange(("instruction",), "output"),
+    Exchange(("prompt",), "response"),
+    Exchange(("prompt",), "completion"),
+    TurnRow("turn", "role", "text"),
+)
+
+
+def fitting_layouts(schema: T.StructType, layouts: Sequence[Layout] = LAYOUTS) -> list[Layout]:
+    """The layouts whose fingerprint is part of the schema's, those with the most fields first."""
+    known = {fingerprint(layout.fields()): layout for layout in layouts}
+    own = fingerprint(field_paths(schema))
+    return [known[marks] for marks in sorted(known, key=len, reverse=True) if marks <= own]
 
 
 def filled(layout: Layout) -> list[Column]:
     """For each field of a layout, whether a row has something there."""
-    return [F.coalesce(F.size(f.split("[]")[0]) > 0, F.lit(False)) if "[]" in f else F.col(f).isNotNull() for f in sorted(layout.fields)]
+    return [F.coalesce(F.size(f.split("[]")[0]) > 0, F.lit(False)) if "[]" in f else F.col(f).isNotNull() for f in sorted(layout.fields())]
 
 
-def canonical_turns(conversations: DataFrame, id_col: str) -> DataFrame:
+def canonical_turns(conversations: DataFrame, id_col: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Rows of (id, turn, role, text) from any known layout.
 
-    Layouts are known by the hash of the schema's field paths; fields that no
-    layout knows are left out of it. Where several fit, each row has the first in
-    LAYOUTS whose fields it fills, all of them if possible, or else some. A null
-    role or text is an empty one.
+    Layouts are known by the hashes of the schema's field paths; fields that no
+    layout knows don't matter. Where several fit, each row has the one with the most
+    fields (of equal ones the first in `layouts`) that it fills, all of them if
+    possible, or else some. A null role or text is an empty one.
     """
-    paths = field_paths(conversations.schema)
-    fitting = [layout for layout in LAYOUTS if BY_FINGERPRINT.get(fingerprint(paths & layout.fields)) is layout]
+    fitting = fitting_layouts(conversations.schema, layouts)
     if not fitting:
-        raise ValueError(f"no layout for the fields {sorted(paths)}")
+        raise ValueError(f"no layout for the fields {sorted(field_paths(conversations.schema))}")
     turns = fitting[0].turns()
     if len(fitting) > 1:
         turns = F.coalesce(*(F.when(reduce(join, filled(layout)), layout.turns()) for join in (and_, or_) for layout in fitting), turns)

@@ -24,14 +24,33 @@ class Template(NamedTuple):
 
 PHRASES = (Template("cc-by", "cc by", True), Template("gpl", "general public license", True),
            Template("reserved", "all rights reserved", True))
-# Opening words of common licenses.
+# Opening words and names of common licenses. Of up to four words all must be there.
 NOTICES = (
     Template("apache", "licensed under the apache license version 2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Template("mpl", "subject to the terms of the mozilla public license"),
     Template("cc", "licensed under a creative commons license"),
+    Template("bsd", "redistributions of source code must retain the above copyright notice this list of conditions"),
+    Template("bsd", "nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain"),
+    Template("agpl", "affero general public license"),
+    Template("epl", "eclipse public license"),
+    Template("lgpl", "lesser general public license"),
+    Template("mpl", "mozilla public license"),
 )
+MOST_TEMPLATES = 10_000
+
+
+def templates_from(table: DataFrame, most: int = MOST_TEMPLATES) -> list[Template]:
+    """Templates from rows (label, text), sorted; rows without a label or words are left out.
+
+    Every task holds all templates, so a table of more than `most` is an error.
+    """
+    rows = table.select("label", "text").dropna().distinct().limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} templates")
+    return sorted(Template(r["label"], r["text"]) for r in rows if len(word_hashes(r["text"])))
 
 
 def word_counts(documents: DataFrame, text_col: str, words: np.ndarray) -> np.ndarray:

@@ -92,6 +92,31 @@ def test_license_windows_match_brute_force(spark):
         assert got[i].n_words == len(own)
 
 
+def test_notices_of_similar_licenses_are_told_apart(spark):
+    texts = ["under the GNU Lesser General Public License", "under the GNU Affero General Public License", "the GNU General Public License",
+             "terms of the Eclipse Public License 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+             "This is free and unencumbered software released into the public domain.", "free software for the public good", "", None,
+             "Neither the name of the author nor the names of its contributors may be used to endorse or promote products derived from this software"]
+    frame = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)], "doc_id long, text string, notices string")
+    got = {r.doc_id: {n.label for n in r.notices} for r in licences.find_notices(frame).collect()}
+    assert [got[k] for k in range(len(texts))] == [{"gpl", "lgpl"}, {"gpl", "agpl"}, {"gpl"}, {"epl"}, {"mpl"}, {"isc"}, {"unlicense"},
+                                                   set(), set(), set(), {"bsd"}]
+    assert licences.find_notices(frame.limit(0)).count() == 0
+
+
+def test_templates_from_a_table(spark):
+    table = spark.createDataFrame([("own", "for internal use only"), ("own", "for internal use only"), ("own", None), (None, "x"), ("none", "...")],
+                                  "label string, text string")
+    own = licences.templates_from(table)
+    assert own == [licences.Template("own", "for internal use only")]
+    frame = spark.createDataFrame([(1, "a b: For INTERNAL use only!"), (2, "for use")], "doc_id long, text string")
+    got = {r.doc_id: [(n.label, n.start) for n in r.notices] for r in licences.find_notices(frame, own).collect()}
+    assert got == {1: [("own", 2)], 2: []}
+    with pytest.raises(ValueError):
+        licences.templates_from(table, most=1)
+
+
 def test_page_text(spark):
     page = ('<html><head><title>t</title></head><body><nav><a>menu</a></nav><div class="ad">buy</div><article><h1>A &amp; B</h1>'
             '<script>var t="</p>";</script><p>one <b>t</b>wo<br>three\n four<p>five</p><div id="comments"><p>reader</p></div>'
@@ -170,6 +195,18 @@ def test_layouts_give_the_same_chats(spark):
         chat_format.format_chats(spark.sql("select 1L conv_id, 2 other"))
 
 
+def test_layout_with_the_most_fields_wins(spark):
+    # Turns made up for the test.
+    frame = spark.createDataFrame([(1, 0, "user", "hi", "p", "r"), (1, 1, "assistant", "there", "p", "r")],
+                                  "conv_id long, turn int, role string, text string, prompt string, response string")
+    assert [type(layout) for layout in chat_format.fitting_layouts(frame.schema)] == [chat_format.TurnRow, chat_format.Exchange]
+    assert chat_format.format_chats(frame).first().formatted == "[INST]user\nhi[/INST]<s>there</s>"
+    own = (*chat_format.LAYOUTS, chat_format.Exchange(("question",), "reply"))
+    asked = spark.sql("select 1L conv_id, 'hi' question, 'there' reply")
+    assert [(r.role, r.text) for r in chat_format.canonical_turns(asked, "conv_id", own).orderBy("turn").collect()] == [
+        ("user", "hi"), ("assistant", "there")]
+
+
 def test_rows_of_several_layouts_share_a_table(spark):
     # Turns made up for the test.
     rows = [(1, [("user", "hi"), ("assistant", "there")], None, None, None), (2, None, "hi", "there", None),
