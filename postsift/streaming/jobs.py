@@ -32,6 +32,8 @@ from postsift.sources.tables import METRIC_LOG, PREDICTIONS, TEST_POSTS
 
 BATCH_COL = "_batch"
 ATTEMPT_COL = "_attempt"
+COMPACTED = "-compacted"
+COMPACT_EVERY = 50
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 500) -> DataFrame:
@@ -58,29 +60,60 @@ def run_available(df: DataFrame, checkpoint: str, out: str, mode: str = "append"
     query.awaitTermination()
 
 
-def batch_folder_writer(out: str):
+def batch_folder_writer(out: str, keys: list[str], compact_every: int = COMPACT_EVERY):
     """foreachBatch function writing micro-batch b to a new folder out/_batch=b/_attempt=<random>.
 
     A micro-batch replayed after a restart holds the same rows as before (same
     input offsets, same state version), so a second attempt adds copies of rows
     already written; readers keep one row per key and nothing is ever deleted.
+    After every `compact_every` micro-batches the latest row of each key is written
+    to a folder beside `out`, from which readers go on.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(f"{out}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}")
+        if (batch_id + 1) % compact_every == 0:
+            spark, attempt = batch.sparkSession, uuid.uuid4().hex
+            latest_rows(emitted_rows(spark, out), keys).write.mode("errorifexists").parquet(f"{out}{COMPACTED}/{attempt}")
+            # Readers only know the folders that are noted, and so complete.
+            note = spark.range(1).select(F.lit(batch_id).alias(BATCH_COL), F.lit(attempt).alias(ATTEMPT_COL))
+            note.write.mode("append").parquet(f"{out}{COMPACTED}-notes")
     return write
 
 
-def latest_per_key(spark: SparkSession, out: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Rows of the latest micro-batch per key from a batch-folder table."""
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """A parquet table, or None where nothing has been written yet."""
     try:
-        rows = spark.read.parquet(out)
+        return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":  # no micro-batch has been written yet
+        if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-    cols = [c for c in rows.columns if c not in keys and c not in (BATCH_COL, ATTEMPT_COL)]
-    latest = F.max(F.struct(F.col(BATCH_COL), *[F.col(c) for c in cols])).alias("k")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"k.{c}").alias(c) for c in cols])
+        return None
+
+
+def emitted_rows(spark: SparkSession, out: str) -> DataFrame | None:
+    """What micro-batches wrote, with their number; for those before the last compaction only its rows."""
+    rows, notes = read_if_any(spark, out), read_if_any(spark, f"{out}{COMPACTED}-notes")
+    if rows is None:
+        return None
+    rows = rows.drop(ATTEMPT_COL)
+    if notes is None:
+        return rows
+    last = notes.agg(F.max(F.struct(BATCH_COL, ATTEMPT_COL)).alias("n")).select("n.*").first()
+    compacted = spark.read.parquet(f"{out}{COMPACTED}/{last[ATTEMPT_COL]}")
+    return rows.where(F.col(BATCH_COL) > last[BATCH_COL]).unionByName(compacted.withColumn(BATCH_COL, F.lit(last[BATCH_COL])))
+
+
+def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key the row of the latest micro-batch."""
+    cols = [c for c in rows.columns if c not in keys and c != BATCH_COL]
+    latest = F.max(F.struct(F.col(BATCH_COL), *[F.col(c) for c in cols])).alias("_latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols])
+
+
+def latest_per_key(spark: SparkSession, out: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of the latest micro-batch per key from a batch-folder table; none before the first micro-batch."""
+    rows = emitted_rows(spark, out)
+    return spark.createDataFrame([], schema) if rows is None else latest_rows(rows, keys)
 
 
 # Cleaning test postings as they arrive.
@@ -108,7 +141,7 @@ def prediction_dedup_stream(source: DataFrame) -> DataFrame:
 
 def stream_prediction_dedup(spark: SparkSession, source_path: str, checkpoint: str, out: str) -> DataFrame:
     run_available(prediction_dedup_stream(read_stream(spark, source_path, PREDICTIONS)), checkpoint, out, "update",
-                  batch_folder_writer(out))
+                  batch_folder_writer(out, STORE_KEY))
     return latest_per_key(spark, out, STORE_KEY, PREDICTIONS).select(*PREDICTIONS.names)
 
 
@@ -141,7 +174,7 @@ def coverage_rollup(per_key: DataFrame) -> DataFrame:
 
 def stream_prediction_coverage(spark: SparkSession, source_path: str, checkpoint: str, out: str) -> DataFrame:
     run_available(coverage_stream(read_stream(spark, source_path, PREDICTIONS)), checkpoint, out, "update",
-                  batch_folder_writer(out))
+                  batch_folder_writer(out, STORE_KEY))
     return coverage_rollup(latest_per_key(spark, out, STORE_KEY, COVERAGE_KEY_SCHEMA))
 
 
@@ -184,7 +217,7 @@ def best_epoch_stream(source: DataFrame) -> DataFrame:
 
 def stream_best_epoch(spark: SparkSession, source_path: str, checkpoint: str, out: str) -> DataFrame:
     run_available(best_epoch_stream(read_stream(spark, source_path, METRIC_LOG)), checkpoint, out, "update",
-                  batch_folder_writer(out))
+                  batch_folder_writer(out, ["model", "run"]))
     latest = latest_per_key(spark, out, ["model", "run"], BEST_EPOCH_EMIT_SCHEMA)
     last_loss = F.when(F.col("last_nan"), F.lit(float("nan"))).otherwise(F.col("last_loss"))
     return latest.withColumn("last_loss", last_loss).select(*BEST_EPOCH_SCHEMA.names)
@@ -211,7 +244,7 @@ def vocabulary_count_stream(source: DataFrame) -> DataFrame:
 
 def stream_vocabulary_counts(spark: SparkSession, source_path: str, checkpoint: str, out: str) -> DataFrame:
     run_available(vocabulary_count_stream(read_stream(spark, source_path, TEST_POSTS)), checkpoint, out, "update",
-                  batch_folder_writer(out))
+                  batch_folder_writer(out, ["token"]))
     return latest_per_key(spark, out, ["token"], VOCAB_COUNT_SCHEMA).select("token", "n", "docs")
 
 

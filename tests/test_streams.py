@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postsift.functions.text import clean_description, strip_html, words
 from postsift.operators import epochs as ep
@@ -118,3 +119,18 @@ def test_late_runs_stay_in_the_store(spark, tmp_path):
         rows.unionByName(rows).coalesce(1).write.mode("append").parquet(source)
         got = jobs.stream_prediction_dedup(spark, source, str(tmp_path / "ckpt"), str(tmp_path / "out"))
         assert got.count() == 20 * (k + 1)
+
+
+def test_readers_go_on_from_the_last_compaction(spark, tmp_path):
+    out, want = str(tmp_path / "out"), {}
+    write = jobs.batch_folder_writer(out, ["k"], compact_every=3)
+    assert jobs.latest_per_key(spark, out, ["k"], T.StructType.fromDDL("k int, v int")).count() == 0
+    for batch in range(8):
+        rows = [(k, 100 - 10 * batch + k) for k in range(batch % 4, 6)]
+        for _ in range(1 + (batch in (2, 7))):  # written again after a restart
+            write(spark.createDataFrame(rows, "k int, v int"), batch)
+        want.update(rows)
+        got = jobs.latest_per_key(spark, out, ["k"], T.StructType.fromDDL("k int, v int")).collect()
+        assert len(got) == len(want) and {r.k: r.v for r in got} == want
+    read = {r.f for r in jobs.emitted_rows(spark, out).select(F.input_file_name().alias("f")).distinct().collect()}
+    assert {int(f.split("_batch=")[1].split("/")[0]) for f in read if "_batch=" in f} == {6, 7}
