@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,13 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm.words import PLAIN, Block, blocks
-from postsift.session import table_path
+from postsift.session import keep, table_path
 
 CUT = 0.7  # a score from here on means toxic
-TRAINING_ROWS = 8192
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 16, 16, (1, 2, 3)
 PREFIXES = (None, 7, 5)  # bytes; word families share the vectors of their beginnings
 GAP = max(WIDTHS)
+# All parameters lie in one table, as wide as a word's vector: words, then filters, their weights, and a constant.
+FILTER_ROWS = BUCKETS + SIZE * np.cumsum([0, *WIDTHS])
+ROWS = int(FILTER_ROWS[-1]) + len(WIDTHS) + 1
+PART_ROWS, PARTS = 1 << 13, 64  # texts learned from one after the other; more of them only beyond so many parts
+SHARED_LABELS = 1 << 22
+STEPS = [f"s{k}" for k in range(SIZE)] + [f"q{k}" for k in range(SIZE)]
+LOGIT_STEPS = 100  # thresholds are exact to a hundredth of a logit
 
 
 def embedding_rows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,13 +45,25 @@ class TextNetwork:
 
     def __init__(self, seed: int = 0):
         rng = np.random.default_rng(seed)
-        self.vectors = rng.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
-        self.vectors[0] = 0
-        self.filters = [rng.normal(0, (2 / SIZE / w) ** 0.5, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
-        self.output = rng.normal(0, 0.3, FILTERS * len(WIDTHS)).astype(np.float32)
-        self.bias = np.zeros(1, np.float32)
+        self.table = np.zeros((ROWS, SIZE), np.float32)
+        self.table[1:BUCKETS] = rng.normal(0, 0.1, (BUCKETS - 1, SIZE))
+        for w, kernel in zip(WIDTHS, self.filters):
+            kernel[:] = rng.normal(0, (2 / SIZE / w) ** 0.5, kernel.shape)
+        self.output[:] = rng.normal(0, 0.3, FILTERS * len(WIDTHS))
         self.offset = 0.0
 
+    @property
+    def filters(self) -> list[np.ndarray]:
+        return [self.table[a:b].reshape(w, SIZE, FILTERS) for w, a, b in zip(WIDTHS, FILTER_ROWS, FILTER_ROWS[1:])]
+
+    @property
+    def output(self) -> np.ndarray:
+        return self.table[FILTER_ROWS[-1]:-1].reshape(-1)
+
+    def words(self, rows: np.ndarray) -> np.ndarray:
+        """The vector of each word: the sum of its rows of the table."""
+        return sum(self.table[own] for own in rows.T)
+
     def answers(self, words: np.ndarray) -> np.ndarray:
         """What each filter says at each place."""
         out = []
@@ -58,50 +76,104 @@ class TextNetwork:
 
     def logits(self, block: Block) -> np.ndarray:
         rows, starts, ends = embedding_rows(block)
-        answers = self.answers(self.vectors[rows].sum(axis=1))
+        answers = self.answers(self.words(rows))
         # The first row of the gap counts, so that an empty text has an answer too.
         spans = np.stack([starts, ends + 1], axis=1).ravel()
         best = np.maximum.reduceat(answers, spans)[::2]
-        return np.maximum(best, 0) @ self.output + self.bias[0] - self.offset
+        return np.maximum(best, 0) @ self.output + self.table[-1, 0] - self.offset
 
-    def fit(self, texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 32, rate: float = 0.02,
-            seed: int = 0) -> None:
-        """Adagrad on the logistic loss; words are left out at random, so that no single one decides."""
-        rng = np.random.default_rng(seed)
-        parts = [self.vectors, *self.filters, self.output, self.bias]
-        seen = [np.full(p.shape, 1e-3, np.float32) for p in parts]
-        weight = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-9), 0.5 / max(1 - toxic.mean(), 1e-9))
-        prepared = [embedding_rows(next(blocks([t], PLAIN)))[0] for t in texts]
-        for _ in range(epochs):
-            for chosen in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // batch)):
-                steps = [np.zeros_like(p) for p in parts[1:]]
-                touched, pushes = [], []
-                for k in chosen:
-                    rows = prepared[k] * (rng.random((len(prepared[k]), 1)) > 0.3)
-                    words = self.vectors[rows].sum(axis=1)
-                    answers = self.answers(words)[:len(words) - GAP + 1]
-                    at = answers.argmax(axis=0)
-                    best = np.maximum(answers[at, np.arange(answers.shape[1])], 0)
-                    error = (1 / (1 + np.exp(-best @ self.output - self.bias[0])) - toxic[k]) * weight[k]
-                    steps[-1] += error
-                    steps[-2] += error * best
-                    push = error * self.output * (best > 0)
-                    for f, kernel in enumerate(self.filters):
-                        own = slice(f * FILTERS, (f + 1) * FILTERS)
-                        for j in range(len(kernel)):
-                            place = at[own] + j
-                            steps[f][j] += words[place].T * push[own]
-                            touched.append(rows[place])
-                            pushes.append(kernel[j].T * push[own][:, None])
-                rows, where = np.unique(np.concatenate(touched), return_inverse=True)
-                change = np.zeros((len(rows), SIZE), np.float32)
-                np.add.at(change, where, np.concatenate(pushes)[:, None, :])
-                change[rows == 0] = 0
-                seen[0][rows] += (change / len(chosen)) ** 2
-                self.vectors[rows] -= rate * change / len(chosen) / np.sqrt(seen[0][rows])
-                for part, step, past in zip(parts[1:], steps, seen[1:]):
-                    past += (step / len(chosen)) ** 2
-                    part -= rate * step / len(chosen) / np.sqrt(past)
+    def slopes(self, block: Block, toxic: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the table that decide about the texts, and the mean derivative of the logistic loss by each.
+
+        Words are left out at random, so that no single one decides.
+        """
+        rows, starts, ends = embedding_rows(block)
+        rows *= rng.random((len(rows), 1)) > 0.3
+        words = self.words(rows)
+        answers = self.answers(words)
+        at = np.stack([start + answers[start:end + 1].argmax(axis=0) for start, end in zip(starts, ends)])
+        best = np.maximum(answers[at, np.arange(answers.shape[1])], 0)
+        error = (1 / (1 + np.exp(-best @ self.output - self.table[-1, 0])) - toxic) * weight / len(toxic)
+        push = (error[:, None] * self.output * (best > 0)).astype(np.float32)
+        touched, pushes, shared = [], [], []
+        for f, kernel in enumerate(self.filters):
+            own = slice(f * FILTERS, (f + 1) * FILTERS)
+            for j, weights in enumerate(kernel):
+                place = at[:, own] + j
+                shared.append(np.einsum("tfs,tf->sf", words[place], push[:, own]))
+                touched.append(rows[place].reshape(-1))
+                pushes.append((weights.T * push[:, own, None]).reshape(-1, SIZE))
+        shared += [(error @ best).reshape(-1, SIZE), np.eye(1, SIZE) * error.sum()]
+        touched = np.concatenate(touched)
+        order = np.argsort(touched, kind="stable")
+        first = np.flatnonzero(np.diff(touched[order], prepend=-1))
+        changed, change = touched[order][first], np.add.reduceat(np.concatenate(pushes)[order // len(PREFIXES)], first)
+        change[changed == 0] = 0
+        return np.append(changed, np.arange(BUCKETS, ROWS)), np.concatenate([change, *shared])
+
+    def learn(self, texts: Sequence[str | None], toxic: np.ndarray, weight: np.ndarray, past: np.ndarray, steps: np.ndarray,
+              rng: np.random.Generator, batch: int = 32, rate: float = 0.02) -> None:
+        """Go through the texts once (Adagrad). `past` sums the squares of all slopes, `steps` counts changes by row."""
+        for chosen in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // batch)):
+            for block in blocks([texts[k] for k in chosen], PLAIN):
+                own = chosen[block.first:block.first + len(block.bounds) - 1]
+                rows, change = self.slopes(block, toxic[own], weight[own], rng)
+                past[rows] += change ** 2
+                self.table[rows] -= rate * change / np.sqrt(past[rows])
+                steps[rows] += 1
+
+
+def fit(rows: DataFrame, weight: dict[int, float], passes: int) -> TextNetwork:
+    """A network trained on all rows: part, toxic, text; the rows of a part follow each other.
+
+    In each pass, every part is learned from by itself, starting from the same
+    parameters. The results are averaged, each row of the table by how often a part
+    has changed it, so that a word which few parts have isn't forgotten. The same
+    parts give the same network.
+    """
+    network, past = TextNetwork(), np.full((ROWS, SIZE), 1e-3, np.float32)
+    for no in range(passes):
+        shared = rows.sparkSession.sparkContext.broadcast((network.table, past))  # of fixed size
+
+        def result(own: TextNetwork, squares: np.ndarray, steps: np.ndarray) -> pd.DataFrame:
+            used = np.flatnonzero(steps)
+            values = np.concatenate([own.table[used], squares[used]], axis=1).astype(float) * steps[used, None]
+            return pd.DataFrame({"row": used.astype(np.int32), "n": steps[used], **dict(zip(STEPS, values.T))})
+
+        def learn(frames: Iterator[pd.DataFrame], no=no, shared=shared) -> Iterator[pd.DataFrame]:
+            part, state = None, None
+            for frame in frames:
+                for key, texts in frame.groupby("part"):
+                    if key != part:
+                        if state:
+                            yield result(*state)
+                        own = TextNetwork()
+                        own.table = shared.value[0].copy()
+                        part, state, rng = key, (own, shared.value[1].copy(), np.zeros(ROWS)), np.random.default_rng([no, key])
+                    toxic = texts["toxic"].to_numpy()
+                    state[0].learn(texts["text"].tolist(), toxic, np.where(toxic == 1, weight[1], weight[0]), *state[1:], rng)
+            if state:
+                yield result(*state)
+
+        changes = rows.select("part", "toxic", "text").mapInPandas(learn, "row int, n double, " + ", ".join(f"{s} double" for s in STEPS))
+        means = changes.groupBy("row").agg(*[(F.sum(s) / F.sum("n")).alias(s) for s in STEPS]).toArrow()
+        changed, values = means["row"].to_numpy(), np.stack([means[s].to_numpy() for s in STEPS], axis=1)
+        network.table[changed], past[changed] = values[:, :SIZE], values[:, SIZE:]
+        shared.unpersist()
+    return network
+
+
+def count_logits(rows: DataFrame, network: TextNetwork) -> pd.DataFrame:
+    """lang, toxic, step, n: how many rows (lang, toxic, text) have each logit, in steps of a hundredth."""
+    shared = rows.sparkSession.sparkContext.broadcast(network)
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            logits = np.concatenate([shared.value.logits(b) for b in blocks(frame["text"], PLAIN)])
+            yield frame[["lang", "toxic"]].assign(step=np.rint(np.clip(logits, -50, 50) * LOGIT_STEPS).astype(np.int32))
+
+    steps = rows.select("lang", "toxic", "text").mapInPandas(count, f"lang {rows.schema['lang'].dataType.simpleString()}, toxic int, step int")
+    return steps.groupBy("lang", "toxic", "step").agg(F.count(F.lit(1)).alias("n")).orderBy("lang", "step", "toxic").toPandas()
 
 
 def best_cut(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
@@ -114,46 +186,46 @@ def best_cut(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float
     return float((logits[best] + logits[min(best + 1, len(logits) - 1)]) / 2)
 
 
-def train(documents: DataFrame, labels: DataFrame,
-          rows: int = TRAINING_ROWS) -> tuple[TextNetwork, dict[str, float]] | None:
-    """Fit a network on at most about `rows` labelled texts, as many toxic as clean ones if there are enough.
+def train(documents: DataFrame, labels: DataFrame) -> tuple[TextNetwork, dict[str, float]] | None:
+    """Fit a network on all labelled texts; both labels count alike, however many texts they have.
 
     documents: doc_id, text and lang; labels: doc_id and toxic (1 or 0; other rows
-    are ignored). The sample is drawn from all labels by a hash of the id. A fifth
-    of it sets the score that means toxic: CUT for all texts together, and a
-    threshold of its own for each language with enough of them. Returns None
-    unless both labels occur.
+    are ignored). A fifth of the texts, chosen by a hash of the id, sets the score
+    that means toxic: CUT for all texts together, and a threshold of its own for each
+    language with enough of them. Returns None unless both labels occur.
     """
-    labels = labels.where("toxic in (0, 1) and doc_id is not null").select(
-        "doc_id", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)).alias("draw"))
-    counts = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2:
-        return None
-    taken = {label: min(1.0, rows / 2 / n) for label, n in counts.items()}
-    limit = F.when(F.col("toxic") == 1, taken[1]).otherwise(taken[0]) * (1 << 20)
-    chosen = F.broadcast(labels.where(F.col("draw") < limit))  # about `rows` short rows
-    sample = (documents.select("doc_id", "text", "lang").join(chosen, "doc_id").toPandas()
-              .sort_values(["draw", "doc_id", "toxic"], kind="stable", ignore_index=True))
-    sample["text"] = sample["text"].fillna("")
-    if sample["toxic"].nunique() < 2:
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    n = labels.count()
+    parts = max(1, round(min(n / PART_ROWS, PARTS)), round(n / PART_ROWS / 8))
+    # Short rows; as long as they fit in memory, the texts needn't be sorted to find theirs.
+    labels = F.broadcast(labels) if n <= SHARED_LABELS else labels
+    draw = F.xxhash64("doc_id")
+    rows = documents.select("doc_id", "text", "lang").join(labels, "doc_id").select(
+        "toxic", "text", "lang", draw.alias("draw"), F.pmod(draw, F.lit(parts)).cast("int").alias("part"),
+        (F.pmod(F.shiftright(draw, 32), F.lit(5)) == 4).alias("checks"))
+    # Read in each pass; in an order of its own, so that the same texts give the same network.
+    rows = keep(rows.repartition(parts, "part").sortWithinPartitions("part", "draw", "toxic", "text"), "toxicity_rows")
+    counts = {(r["checks"], r["toxic"]): r["n"] for r in rows.groupBy("checks", "toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len({toxic for _, toxic in counts}) < 2:
         return None
-    toxic, test = sample["toxic"].to_numpy(), np.arange(len(sample)) % 5 == 4
-    if len(set(toxic[~test])) < 2 or len(set(toxic[test])) < 2:
-        test[:] = False
-    network = TextNetwork()
-    network.fit(list(sample["text"][~test]), toxic[~test])
-    checked = test if test.any() else ~test
-    logits = np.concatenate([network.logits(b) for b in blocks(sample["text"][checked], PLAIN)])
-    weight, toxic = np.where(toxic == 1, 1 / taken[1], 1 / taken[0])[checked], toxic[checked]
-    network.offset = best_cut(logits, toxic, weight) - np.log(CUT / (1 - CUT))
+    learned, checked = (rows.where("not checks"), rows.where("checks")) if len(counts) == 4 else (rows, rows)
+    sizes = [sum(n for (checks, toxic), n in counts.items() if toxic == label and not (checks and len(counts) == 4)) for label in (0, 1)]
+    # Few texts are gone through more often.
+    network = fit(learned, {label: sum(sizes) / 2 / n for label, n in enumerate(sizes)}, int(np.clip(50000 / sum(sizes), 3, 8)))
+    found = count_logits(checked, network)
+    border = best_cut(*logit_counts(found.groupby(["step", "toxic"], as_index=False)["n"].sum()))
+    network.offset = border - np.log(CUT / (1 - CUT))
     thresholds = {}
-    for lang, own in sample[checked].reset_index(drop=True).groupby("lang").groups.items():
-        if min(toxic[own].sum(), (1 - toxic[own]).sum()) >= 20:
-            border = best_cut(logits[own], toxic[own], weight[own]) - network.offset
-            thresholds[lang] = float(1 / (1 + np.exp(-border)))
+    for lang, own in found.groupby("lang"):
+        if min(own["n"][own["toxic"] == label].sum() for label in (0, 1)) >= 20:
+            thresholds[lang] = float(1 / (1 + np.exp(network.offset - best_cut(*logit_counts(own)))))
     return network, thresholds
 
 
+def logit_counts(found: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return found["step"].to_numpy() / LOGIT_STEPS, found["toxic"].to_numpy(), found["n"].to_numpy()
+
+
 def score_toxicity(documents: DataFrame, model: tuple[TextNetwork, dict[str, float]] | None, id_col: str = "doc_id",
                    text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Score every whole text; the language only chooses the threshold, never the score.

@@ -240,6 +240,20 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mix_by_weight(frame.where("false")).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up words: each toxic one stands in two of the labelled texts only.
+    def word(k: int) -> str:
+        return hashlib.md5(str(k).encode()).hexdigest()[:9]
+
+    n = 24000
+    texts = [(i, f"{word(i % 500)} {word(1000 + i // 2) if i % 4 < 2 else word(i % 700)}", "en", int(i % 4 < 2)) for i in range(n)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int").repartition(4).cache()
+    model = toxicity.train(frame.select("doc_id", "text", "lang"), frame.select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(frame, model).join(frame.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    found = scored.where("label = 1").agg(F.avg("predicted")).first()[0]
+    assert found > 0.9 and scored.where("label = 0").agg(F.avg("predicted")).first()[0] < 0.1
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(2)
     words, bad = [f"w{k}" for k in range(300)], ["badone", "badtwo", "badthree"]
