@@ -38,7 +38,7 @@ def without(documents: DataFrame, find_rejected: Callable[[DataFrame], DataFrame
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold of their language, learned from `labels`."""
+    """Documents below the toxicity threshold of their language, learned from all of `labels` that they have."""
     model = train(documents, spark.read.parquet(table_path(table_dir, "labels")))
     return without(documents, lambda keyed: score_toxicity(keyed, model).where("toxic"))
 
