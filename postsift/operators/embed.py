@@ -27,6 +27,7 @@ from postsift.operators.folds import run_names
 SIZE = 32  # as many as there are spare bits in a word's hash
 BUCKETS = 1 << 15
 SIGN_BITS = np.arange(32, 32 + SIZE)
+PIECE_WORDS = 1 << 16  # words whose vectors are held at once
 
 
 def word_hashes(tokens: Column) -> Column:
@@ -43,6 +44,14 @@ def word_weights(words: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner[first], hashes[first], 1 + np.log(np.diff(np.append(first, len(owner))))
 
 
+def pieces(postings: pd.DataFrame, words: int = PIECE_WORDS) -> Iterator[pd.DataFrame]:
+    """All postings in order, some at a time: about `words` words, or one posting with more."""
+    before = postings["words"].map(len).cumsum().shift(fill_value=0).to_numpy(np.int64)
+    starts = np.flatnonzero(np.diff(before // words, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(postings)]):
+        yield postings.iloc[start:end]
+
+
 def summed(owner: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
     """The sum of the vectors of each owner, scaled to length 1; `owner` is in order."""
     out = np.zeros((n, vectors.shape[1]))
@@ -62,7 +71,7 @@ def fold_sums(postings: DataFrame) -> dict[int, np.ndarray]:
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
-        for frame in frames:
+        for frame in (piece for whole in frames for piece in pieces(whole)):
             owner, hashes, weight = word_weights(frame["words"])
             signs = (hashes[:, None] >> SIGN_BITS & 1) * 2.0 - 1
             whole = summed(owner, signs * weight[:, None], len(frame))
@@ -71,7 +80,11 @@ def fold_sums(postings: DataFrame) -> dict[int, np.ndarray]:
                 table = sums.setdefault(int(fold), np.zeros((BUCKETS + 1, width)))
                 own = folds[owner] == fold
                 rows = np.column_stack([whole[owner[own]] * weight[own, None], weight[own], np.ones(own.sum())])
-                np.add.at(table, hashes[own] & BUCKETS - 1, rows)
+                buckets = hashes[own] & BUCKETS - 1
+                order = np.argsort(buckets, kind="stable")
+                first = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+                if len(first):
+                    table[buckets[order][first]] += np.add.reduceat(rows[order], first)
                 table[-1] += [*whole[folds == fold].sum(axis=0), 0, (folds == fold).sum()]
         for fold, table in sums.items():
             used = np.flatnonzero(table[:, -1])
@@ -125,7 +138,7 @@ def posting_vectors(postings: DataFrame, tables: dict[str, np.ndarray]) -> DataF
 
     def embed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = shared.value
-        for frame in frames:
+        for frame in (piece for whole in frames for piece in pieces(whole)):
             owner, hashes, weight = word_weights(frame["words"])
             for run, table in own.items():
                 wanted = frame["runs"].map(lambda runs: run in runs).to_numpy(bool)

@@ -166,3 +166,11 @@ def test_language_models_beat_word_frequency(spark, tiny):
     got = learning.evaluate_language_model(spark, tiny).toPandas()
     assert sorted(got.run) == ["0", "1", "2", "3"] and (got.n_masked > 0).all() and np.isfinite(got.loss).all()
     assert (got.loss < got.loss_frequency).all()
+
+
+def test_vectors_of_many_words_are_made_in_pieces():
+    postings = pd.DataFrame({"id": range(60), "words": [np.arange(k % 7 * 10) for k in range(60)]})
+    parts = list(embed.pieces(postings, 100))
+    assert [i for part in parts for i in part["id"]] == list(range(60))
+    assert len(parts) > 10 and max(part["words"].map(len).sum() for part in parts) < 100 + 60
+    assert not list(embed.pieces(postings[:0]))
