@@ -63,7 +63,7 @@ def trial_settings(params: dict[str, str]) -> tuple[Settings, list[str]]:
     return found, sorted(key for key in params if key not in given or key in idle)
 
 
-def loss_slopes(loss: str, gamma: float, probs: np.ndarray, truth: np.ndarray) -> np.ndarray:
+def loss_slopes(loss: str, gamma: float | np.ndarray, probs: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """Derivative of a row's loss by each of its class probabilities; truth is 1 at the true class, else 0."""
     p = np.maximum(probs, 1e-9)
     rest = np.maximum(1 - p, 1e-9)
@@ -91,7 +91,11 @@ def logit_slopes(weights: np.ndarray, rows: np.ndarray, truth: np.ndarray, impor
     weights: trials x classes x features; rows: trials x rows x features.
     """
     probs = softmax(rows @ weights.transpose(0, 2, 1))
-    slopes = np.stack([loss_slopes(s.loss, s.gamma, p, t) for s, p, t in zip(settings, probs, truth)])
+    slopes = np.empty_like(probs)
+    for loss in {s.loss for s in settings}:
+        own = [no for no, s in enumerate(settings) if s.loss == loss]
+        gamma = np.array([settings[no].gamma for no in own])[:, None, None]
+        slopes[own] = loss_slopes(loss, gamma, probs[own], truth[own])
     return probs * (slopes - (slopes * probs).sum(axis=-1, keepdims=True)) * importance[..., None]
 
 
@@ -102,20 +106,21 @@ def unit(values: np.ndarray, axes: tuple[int, ...]) -> np.ndarray:
 def gradient(weights: np.ndarray, rows: np.ndarray, truth: np.ndarray, importance: np.ndarray,
              settings: Sequence[Settings]) -> np.ndarray:
     """Mean gradient of a batch for each trial, adversarial training included."""
-    def mean(at: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        by_logit = logit_slopes(at, of, truth, importance, settings)
+    def mean(at: np.ndarray, of: np.ndarray, trials: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        by_logit = logit_slopes(at, of, truth[trials], importance[trials], [settings[no] for no in trials])
         return by_logit.transpose(0, 2, 1) @ of / of.shape[1], by_logit
 
-    out, by_logit = mean(weights, rows)
+    out, by_logit = mean(weights, rows, range(len(settings)))
     size = np.array([s.adv_lr * ADVERSE for s in settings])[:, None, None]
-    inputs, parameters = (np.array([s.at == kind for s in settings])[:, None, None] for kind in ("fgm", "awp"))
-    if inputs.any():
-        worse = by_logit @ weights
+    inputs, parameters = ([no for no, s in enumerate(settings) if s.at == kind] for kind in ("fgm", "awp"))
+    if inputs:
+        worse = by_logit[inputs] @ weights[inputs]
         worse[..., -1] = 0  # the constant stays
-        out = out + np.where(inputs, mean(weights, rows + size * unit(worse, (2,)))[0], 0)
-    if parameters.any():
-        length = np.sqrt((weights ** 2).sum(axis=(1, 2), keepdims=True))
-        out = np.where(parameters, mean(weights + size * length * unit(out, (1, 2)), rows)[0], out)
+        out[inputs] += mean(weights[inputs], rows[inputs] + size[inputs] * unit(worse, (2,)), inputs)[0]
+    if parameters:
+        own = weights[parameters]
+        length = np.sqrt((own ** 2).sum(axis=(1, 2), keepdims=True))
+        out[parameters] = mean(own + size[parameters] * length * unit(out[parameters], (1, 2)), rows[parameters], parameters)[0]
     return out
 
 
