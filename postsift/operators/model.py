@@ -102,8 +102,8 @@ def deciding_words(model: PipelineModel, rows: DataFrame, k: int = 5) -> DataFra
 
     drop is what the probability of the predicted class loses if all occurrences of
     the word are left out; words that add nothing are left out. The model's scores
-    are sums over words, so each word is scored once by itself and taken off the
-    text's sum, instead of scoring the text again without it.
+    are sums over words, so each different word of all texts is scored once by itself
+    and taken off the sums of its texts, instead of scoring a text again without it.
     """
     classes = [j for j in range(N_CLASSES) if seen_classes(model)[j]]
     prior = model.stages[-1].pi.toArray()
@@ -113,14 +113,18 @@ def deciding_words(model: PipelineModel, rows: DataFrame, k: int = 5) -> DataFra
         own = sum((F.when(F.col("label") == j + 1, F.exp(s - top)).otherwise(0.0) for j, s in zip(classes, sums)), F.lit(0.0))
         return own / sum((F.exp(s - top) for s in sums), F.lit(0.0))
 
-    scored = model.transform(rows.select("id", "tokens")).select(
-        "id", pred_label(four_probs(model, "probability")).alias("label"), vector_to_array("rawPrediction").alias("sums"),
-        F.explode("tokens").alias("word"))
-    words_ = scored.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"), F.first("label").alias("label"), F.first("sums").alias("sums"))
-    alone = model.transform(words_.withColumn("tokens", F.array("word"))).withColumn("alone", vector_to_array("rawPrediction"))
-    whole = [F.col("sums")[j] for j in classes]
-    without = [F.col("sums")[j] - F.col("n") * (F.col("alone")[j] - float(prior[j])) for j in classes]
-    effects = alone.select("id", "word", "label", label_prob(whole).alias("p_label"), label_prob(without).alias("p_without")) \
+    # Read for the different words and for the texts; a text's rows stay together from here on.
+    rows = keep(rows.select("id", "tokens"), "explained_rows")
+    alone = model.transform(rows.select(F.explode("tokens").alias("word")).distinct().withColumn("tokens", F.array("word"))).select(
+        "word", vector_to_array("rawPrediction").alias("alone"))
+    scored = model.transform(rows.repartition("id")).select(
+        "id", "tokens", pred_label(four_probs(model, "probability")).alias("label"), vector_to_array("rawPrediction").alias("sums"))
+    sums = [f"sum{j}" for j in classes]
+    scored = scored.select("id", "label", *[F.col("sums")[j].alias(s) for j, s in zip(classes, sums)], F.explode("tokens").alias("word"))
+    words_ = scored.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("label", *sums)])
+    whole = [F.col(s) for s in sums]
+    without = [F.col(s) - F.col("n") * (F.col("alone")[j] - float(prior[j])) for j, s in zip(classes, sums)]
+    effects = words_.join(alone, "word").select("id", "word", "label", label_prob(whole).alias("p_label"), label_prob(without).alias("p_without")) \
         .withColumn("drop", F.col("p_label") - F.col("p_without")).where("drop > 0")
     order = Window.partitionBy("id").orderBy(F.col("drop").desc(), F.col("word"))
     return effects.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
