@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -218,43 +219,54 @@ def evaluate_language_model(spark: SparkSession, table_dir: str, out_dir: str |
     return runs.join(losses, "run", "left").select("run", F.coalesce("n_masked", F.lit(0)).alias("n_masked"), "loss", "loss_frequency")
 
 
-def bigram_language_model(texts: DataFrame, discount: float = 0.75) -> DataFrame:
+def bigram_language_model(texts: DataFrame, k: int = K_FOLDS, discount: float = 0.75) -> DataFrame:
     """run, context, word, n, prob, backoff for an interpolated absolute-discounting bigram model per run.
 
-    texts: run, tokens. P(w | c) = max(n(c,w) - d, 0) / n(c) + backoff(c) * P_uni(w), with
+    texts: fold, tokens; a run learns from all folds but its own, and from texts of fold -1.
+    P(w | c) = max(n(c,w) - d, 0) / n(c) + backoff(c) * P_uni(w), with
     backoff(c) = d * types(c) / n(c). Rows with a null context hold P_uni, so that pairs
     never seen can be scored too: backoff of the context times P_uni of the word.
+
+    Each pair is counted and joined once, with the counts of all runs side by side.
     """
-    pairs = texts.select("run", F.explode(F.arrays_zip(F.slice("tokens", 1, F.greatest(F.size("tokens") - 1, F.lit(0)))
-                                                      .alias("c"),
-                                                      F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(0)))
-                                                      .alias("w"))).alias("z")) \
-        .select("run", F.col("z.c").alias("context"), F.col("z.w").alias("word"))
-    bigrams = pairs.groupBy("run", "context", "word").agg(F.count(F.lit(1)).alias("n"))
-    contexts = bigrams.groupBy("run", "context").agg(F.sum("n").alias("n_c"), F.count(F.lit(1)).alias("types"))
-    unigrams = texts.select("run", F.explode("tokens").alias("word")).groupBy("run", "word") \
-        .agg(F.count(F.lit(1)).alias("n_w"))
-    totals = unigrams.groupBy("run").agg(F.sum("n_w").alias("n_all"))
-    uni = unigrams.join(F.broadcast(totals), "run").select("run", "word", "n_w", (F.col("n_w") / F.col("n_all")).alias("p_uni"))
-    joined = bigrams.join(contexts, ["run", "context"]).join(uni, ["run", "word"])
-    d = F.lit(float(discount))
-    backoff = d * F.col("types") / F.col("n_c")
-    prob = F.greatest(F.col("n") - d, F.lit(0.0)) / F.col("n_c") + backoff * F.col("p_uni")
-    return joined.select("run", "context", "word", F.col("n").cast("long"), prob.alias("prob"), backoff.alias("backoff")).unionByName(
-        uni.select("run", F.lit(None).cast("string").alias("context"), "word", F.col("n_w").cast("long").alias("n"),
-                   F.col("p_uni").alias("prob"), F.lit(1.0).alias("backoff")))
+    runs = fold_ops.run_names(k)
+
+    def counts(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.count_if(F.col("fold").cast("string") != run).alias(f"n{run}") for run in runs])
+
+    following = F.greatest(F.size("tokens") - 1, F.lit(0))
+    pairs = texts.select("fold", F.explode(F.arrays_zip(F.slice("tokens", 1, following).alias("context"),
+                                                       F.slice("tokens", 2, following).alias("word"))).alias("z"))
+    bigrams = counts(pairs.select("fold", "z.context", "z.word"), "context", "word")
+    contexts = bigrams.groupBy("context").agg(*[F.sum(f"n{run}").alias(f"n_c{run}") for run in runs],
+                                              *[F.count_if(F.col(f"n{run}") > 0).alias(f"types{run}") for run in runs])
+    unigrams = keep(counts(texts.select("fold", F.explode("tokens").alias("word")), "word"), "language_words")
+    totals = unigrams.agg(*[F.sum(f"n{run}").alias(f"n_all{run}") for run in runs])
+    uni = unigrams.crossJoin(F.broadcast(totals)).select(
+        "word", *[F.col(f"n{run}").alias(f"n_w{run}") for run in runs],
+        *[F.try_divide(F.col(f"n{run}"), F.col(f"n_all{run}")).alias(f"p_uni{run}") for run in runs])
+
+    def by_run(rows: DataFrame, context: Column, n: str, prob: Callable[[str], Column], backoff: Callable[[str], Column]) -> DataFrame:
+        each = [F.struct(F.lit(run).alias("run"), context.alias("context"), "word", F.col(f"{n}{run}").cast("long").alias("n"),
+                         prob(run).alias("prob"), backoff(run).alias("backoff")) for run in runs]
+        return rows.select(F.inline(F.array(*each))).where("n > 0")
+
+    def backoff(run: str) -> Column:
+        return F.try_divide(F.lit(float(discount)) * F.col(f"types{run}"), F.col(f"n_c{run}"))
+
+    def prob(run: str) -> Column:
+        kept = F.greatest(F.col(f"n{run}") - F.lit(float(discount)), F.lit(0.0))
+        return F.try_divide(kept, F.col(f"n_c{run}")) + backoff(run) * F.col(f"p_uni{run}")
+
+    return by_run(bigrams.join(contexts, "context").join(uni, "word"), F.col("context"), "n", prob, backoff).unionByName(
+        by_run(uni, F.lit(None).cast("string"), "n_w", lambda run: F.col(f"p_uni{run}"), lambda run: F.lit(1.0)))
 
 
 def pretrain_language_model(spark: SparkSession, table_dir: str) -> DataFrame:
     """A bigram language model per run on the postings' own text (training side plus all test text)."""
-    folds = training_folds(spark, table_dir)
-    test = test_rows(spark, table_dir)
-    runs = F.array(*[F.lit(r) for r in fold_ops.run_names(K_FOLDS)])
-    labelled = folds.select(F.explode(runs).alias("run"), "fold", "tokens") \
-        .where((F.col("run") == fold_ops.ALL_RUN) | (F.col("run") != F.col("fold").cast("string"))) \
-        .select("run", "tokens")
-    unlabelled = test.select(F.explode(runs).alias("run"), "tokens")
-    return bigram_language_model(labelled.unionByName(unlabelled))
+    test = test_rows(spark, table_dir).select(F.lit(-1).alias("fold"), "tokens")
+    # Read to count words and to count pairs.
+    return bigram_language_model(keep(training_folds(spark, table_dir).select("fold", "tokens").unionByName(test), "language_texts"))
 
 
 GRID_RESULT = T.StructType([
