@@ -19,7 +19,7 @@ GAP = max(WIDTHS)
 # All parameters lie in one table, as wide as a word's vector: words, then filters, their weights, and a constant.
 FILTER_ROWS = BUCKETS + SIZE * np.cumsum([0, *WIDTHS])
 ROWS = int(FILTER_ROWS[-1]) + len(WIDTHS) + 1
-PART_ROWS, PARTS = 1 << 13, 64  # texts learned from one after the other; more of them only beyond so many parts
+PART_ROWS, PARTS = 1 << 14, 64  # texts learned from one after the other; more of them only beyond so many parts
 SHARED_LABELS = 1 << 22
 STEPS = [f"s{k}" for k in range(SIZE)] + [f"q{k}" for k in range(SIZE)]
 LOGIT_STEPS = 100  # thresholds are exact to a hundredth of a logit
@@ -196,7 +196,7 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[TextNetwork, dict[st
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     n = labels.count()
-    parts = max(1, round(min(n / PART_ROWS, PARTS)), round(n / PART_ROWS / 8))
+    parts = max(1, round(min(n / PART_ROWS, PARTS)), round(n / PART_ROWS / 4))
     # Short rows; as long as they fit in memory, the texts needn't be sorted to find theirs.
     labels = F.broadcast(labels) if n <= SHARED_LABELS else labels
     draw = F.xxhash64("doc_id")
@@ -211,7 +211,7 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[TextNetwork, dict[st
     learned, checked = (rows.where("not checks"), rows.where("checks")) if len(counts) == 4 else (rows, rows)
     sizes = [sum(n for (checks, toxic), n in counts.items() if toxic == label and not (checks and len(counts) == 4)) for label in (0, 1)]
     # Few texts are gone through more often.
-    network = fit(learned, {label: sum(sizes) / 2 / n for label, n in enumerate(sizes)}, int(np.clip(50000 / sum(sizes), 3, 8)))
+    network = fit(learned, {label: sum(sizes) / 2 / n for label, n in enumerate(sizes)}, int(np.clip(50000 / sum(sizes), 4, 8)))
     found = count_logits(checked, network)
     border = best_cut(*logit_counts(found.groupby(["step", "toxic"], as_index=False)["n"].sum()))
     network.offset = border - np.log(CUT / (1 - CUT))
