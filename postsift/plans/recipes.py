@@ -67,17 +67,15 @@ def score_vectors(rows: DataFrame, models: dict[str, LogisticRegressionModel], k
     A model knows the classes up to the last one it saw; later ones have
     probability 0. A run that had nothing to train on gives all classes the same.
     """
-    parts = []
-    for run in run_names(k):
-        own = rows.where(F.col("run") == run)
-        if run in models:
-            own = models[run].transform(own.withColumn("features", array_to_vector("vector")))
-            probs = vector_to_array("probability")
-            probs = F.concat(probs, F.array_repeat(F.lit(0.0), N_CLASSES - models[run].numClasses))
-        else:
-            probs = F.array_repeat(F.lit(1 / N_CLASSES), N_CLASSES)
-        parts.append(own.withColumn("probs", probs).select(*[c for c in rows.columns if c != "vector"], "probs"))
-    return reduce(DataFrame.unionByName, parts)
+    out = rows.where(F.col("run").isin(run_names(k))).withColumn("features", array_to_vector("vector"))
+    probs = F.array_repeat(F.lit(1 / N_CLASSES), N_CLASSES)
+    # Each row is read once and goes through the model of its own run only.
+    for run, model in models.items():
+        own = model.copy().setProbabilityCol(f"_p_{run}").setRawPredictionCol("").setPredictionCol("")
+        out = own.transform(out)
+        known = F.concat(vector_to_array(f"_p_{run}"), F.array_repeat(F.lit(0.0), N_CLASSES - model.numClasses))
+        probs = F.when(F.col("run") == run, known).otherwise(probs)
+    return out.select(*[c for c in rows.columns if c != "vector"], probs.alias("probs"))
 
 
 def train_full_recipe(spark: SparkSession, table_dir: str, out_dir: str | None = None, model_name: str = OWN_MODEL) -> DataFrame:

@@ -174,3 +174,15 @@ def test_vectors_of_many_words_are_made_in_pieces():
     assert [i for part in parts for i in part["id"]] == list(range(60))
     assert len(parts) > 10 and max(part["words"].map(len).sum() for part in parts) < 100 + 60
     assert not list(embed.pieces(postings[:0]))
+
+
+def test_rows_are_made_once_to_score_all_runs(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            made.add(len(frame))
+            yield frame
+
+    rows = spark.createDataFrame([(run, 1, [0.0, 1.0]) for run in run_names(4)], "run string, jobflag int, vector array<double>")
+    assert len(recipes.score_vectors(rows.mapInPandas(count, rows.schema), {}).collect()) == 5 and made.value == 5
