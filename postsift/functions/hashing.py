@@ -6,6 +6,8 @@ partitioned or ordered, and on any retry of a task, unlike rand().
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def unit_draw(*parts) -> Column:
     return F.shiftrightunsigned(hash64(*parts), 11).cast("double") / F.lit(TWO_POW_53)
 
 
+def draw_below(share: float, *parts) -> Column:
+    """unit_draw(*parts) < share, compared as whole numbers: one step less for every word of a text."""
+    return F.shiftrightunsigned(hash64(*parts), 11) < F.lit(math.ceil(share * TWO_POW_53)).cast("long")
+
+
 def top_bits(h: Column, bits: int = 16) -> Column:
     """A bucket that is monotone in the signed 64-bit hash h (its top bits)."""
     return F.shiftright(h, 64 - bits).cast("int")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsift.functions.hashing import hash64, top_bits, unit_draw
+from postsift.functions.hashing import draw_below, hash64, top_bits, unit_draw
 from postsift.functions.text import split_items, strip_html
 from postsift.operators.rank import id_bucket, two_level_rank
 from postsift.operators.vocab import CLS_ID, MASK_ID, MAX_LEN, PAD_ID, SEP_ID, encode_sequences
@@ -145,32 +145,31 @@ def mlm_examples(encoded: DataFrame, vocab_words: int, epochs: int = 10, p: floa
     Only content positions are drawn for; [CLS], [SEP] and padding are put
     back around them and are never selected.
     """
-    rows = encoded.select("id", "input_ids", "attention_mask",
-                          F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
+    lc = content_len(F.col("attention_mask"))
+    # The same in all epochs, so found before the rows are repeated.
+    rows = encoded.select("id", "attention_mask", lc.alias("_lc"), _content(F.col("input_ids"), lc).alias("_content"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
 
-    def draw(tag: str, i: Column) -> Column:
-        return unit_draw(F.lit(seed), F.lit(tag), F.col("epoch"), F.col("id"), i)
+    def below(share: float, tag: str, i: Column) -> Column:
+        return draw_below(share, F.lit(seed), F.lit(tag), F.col("epoch"), F.col("id"), i)
 
     def position(t: Column, j: Column) -> Column:
         i = j + 1
-        sel = draw("select", i) < F.lit(p)
-        v = draw("action", i)
+        sel = below(p, "select", i)
         rnd = (F.lit(first_word_id) + F.pmod(hash64(F.lit(seed), F.lit("token"), F.col("epoch"), F.col("id"), i),
                                              F.lit(max(vocab_words, 1)).cast("long"))).cast("int")
-        new = F.when(v < 0.8, F.lit(mask_id)).when(v < 0.9, rnd).otherwise(t)
+        new = F.when(below(0.8, "action", i), F.lit(mask_id)).when(below(0.9, "action", i), rnd).otherwise(t)
         return F.when(sel, F.struct(new.alias("new"), t.alias("label"))) \
             .otherwise(F.struct(t.alias("new"), F.lit(IGNORE_INDEX).alias("label")))
 
-    lc = content_len(F.col("attention_mask"))
-    drawn = rows.select("epoch", "id", "attention_mask", lc.alias("_lc"),
-                        F.transform(_content(F.col("input_ids"), lc), position).alias("_r"))
+    drawn = rows.select("epoch", "id", "attention_mask", "_lc", F.transform("_content", position).alias("_r"))
     ignore = F.lit(IGNORE_INDEX)
     return drawn.select(
         F.col("epoch").cast("int"), "id",
-        _frame(F.transform("_r", lambda r: r["new"]), F.col("_lc"), F.lit(CLS_ID), F.lit(SEP_ID), F.lit(PAD_ID))
+        _frame(F.col("_r.new"), F.col("_lc"), F.lit(CLS_ID), F.lit(SEP_ID), F.lit(PAD_ID))
         .alias("input_ids"),
         "attention_mask",
-        _frame(F.transform("_r", lambda r: r["label"]), F.col("_lc"), ignore, ignore, ignore).alias("labels"))
+        _frame(F.col("_r.label"), F.col("_lc"), ignore, ignore, ignore).alias("labels"))
 
 
 # Augmentation methods by letter: l = shuffle list items, s = synonyms from a

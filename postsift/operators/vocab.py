@@ -56,7 +56,7 @@ def encode_sequences(docs: DataFrame, vocab: DataFrame, max_len: int = MAX_LEN,
     joined = tokens.join(lookup, "token", "left")
     item = F.when(F.col("pos").isNotNull(), F.struct("pos", F.coalesce("tid", F.lit(UNK_ID)).alias("tid")))
     grouped = joined.groupBy(*keys, "label").agg(F.array_sort(F.collect_list(item)).alias("s"))
-    ids = F.transform("s", lambda x: x["tid"])
+    ids = F.col("s.tid")
     n = F.size("s")
     return grouped.select(
         *keys,

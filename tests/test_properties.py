@@ -1,12 +1,15 @@
 """Laws of the jobs whose exact output is open (hash-chosen orders, samples, estimates)."""
 
 import collections
+import contextlib
+import io
 import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postsift.functions.hashing import draw_below, unit_draw
 from postsift.operators import augment as aug
 from postsift.operators import folds as fold_ops
 from postsift.operators import rank as rank_ops
@@ -221,3 +224,22 @@ def test_partition_independence_of_augmentation(spark, sf001, n_parts):
     test_partition_independence_of_augmentation.seen = getattr(test_partition_independence_of_augmentation,
                                                                "seen", set()) | {key}
     assert len(test_partition_independence_of_augmentation.seen) == 1
+
+
+def test_masking_finds_a_text_before_it_is_repeated(spark):
+    ids = [2, 7, 8, 9, 3, *[0] * 507]
+    rows = spark.createDataFrame([(5, ids, [1] * 5 + [0] * 507)], "id long, input_ids array<int>, attention_mask array<int>")
+    examples = aug.mlm_examples(rows, 20, epochs=40)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        examples.explain(True)
+    optimized = plan.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "aggregate(" not in optimized.split("Generate explode")[0]
+    for r in examples.collect():
+        assert [x if y == -100 else y for x, y in zip(r["input_ids"], r["labels"])] == ids
+        assert all(y == -100 for y in [r["labels"][0], *r["labels"][4:]])
+
+
+def test_draws_below_a_share_are_those_of_the_unit_draw(spark):
+    for share in (0, 0.1, 0.15, 0.9, 1):
+        wrong = spark.range(5000).where(draw_below(share, F.col("id")) != (unit_draw(F.col("id")) < share))
+        assert wrong.count() == 0
