@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,15 +137,24 @@ def posting_vectors(postings: DataFrame, tables: dict[str, np.ndarray]) -> DataF
     shared = postings.sparkSession.sparkContext.broadcast(tables)  # of fixed size
     keys = [field for field in postings.schema.fields if field.name not in ("words", "runs")]
 
-    def embed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for frame in (piece for whole in frames for piece in pieces(whole)):
-            owner, hashes, weight = word_weights(frame["words"])
-            for run, table in own.items():
-                wanted = frame["runs"].map(lambda runs: run in runs).to_numpy(bool)
-                if wanted.any():
-                    vectors = summed(owner, table[hashes & BUCKETS - 1] * weight[:, None], len(frame))[wanted]
-                    yield frame.loc[wanted, [key.name for key in keys]].assign(run=run, vector=list(vectors))
+        for batch in batches:
+            runs, posting = pc.list_flatten(batch["runs"]), pc.list_parent_indices(batch["runs"]).to_numpy()
+            wanted = {run: np.isin(np.arange(len(batch)), posting[pc.equal(runs, run).to_numpy(zero_copy_only=False)]) for run in own}
+            for piece in pieces(batch.select(["words"]).to_pandas()):
+                start, end = piece.index[0], piece.index[-1] + 1
+                owner, hashes, weight = word_weights(piece["words"])
+                for run, table in own.items():
+                    here = wanted[run][start:end]
+                    if here.any():
+                        known = here[owner]
+                        vectors = summed(owner[known], table[hashes[known] & BUCKETS - 1] * weight[known, None], len(piece))[here]
+                        kept = batch.select([key.name for key in keys]).slice(start, end - start).filter(pa.array(here))
+                        ends = pa.array(np.arange(len(vectors) + 1) * SIZE, pa.int32())
+                        yield pa.RecordBatch.from_arrays(
+                            [*kept.columns, pa.array([run] * len(vectors), pa.string()), pa.ListArray.from_arrays(ends, vectors.ravel())],
+                            [*kept.schema.names, "run", "vector"])
 
     schema = T.StructType([*keys, T.StructField("run", T.StringType()), T.StructField("vector", T.ArrayType(T.DoubleType()))])
-    return postings.select(*[key.name for key in keys], "words", "runs").mapInPandas(embed, schema)
+    return postings.select(*[key.name for key in keys], "words", "runs").mapInArrow(embed, schema)

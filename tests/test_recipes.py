@@ -186,3 +186,11 @@ def test_rows_are_made_once_to_score_all_runs(spark):
 
     rows = spark.createDataFrame([(run, 1, [0.0, 1.0]) for run in run_names(4)], "run string, jobflag int, vector array<double>")
     assert len(recipes.score_vectors(rows.mapInPandas(count, rows.schema), {}).collect()) == 5 and made.value == 5
+
+
+def test_vectors_keep_missing_and_very_long_ids(spark):
+    ids = [None, (1 << 60) + 1, 3]
+    rows = spark.createDataFrame([(i, n, [n, 7], ["0", "A"] if n else ["A"]) for n, i in enumerate(ids)],
+                                 "id long, fold int, words array<long>, runs array<string>")
+    got = embed.posting_vectors(rows, embed.run_tables(embed.fold_sums(rows), 2)).collect()
+    assert {(r["id"], r["run"]) for r in got} == {(i, "A") for i in ids} | {(i, "0") for i in ids[1:]} and len(got) == 5
