@@ -7,6 +7,7 @@ chain of them collapses into one projection with whole-stage code generation.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -52,6 +53,15 @@ def _control_map() -> Column:
     return F.create_map(*[F.lit(v).cast("bigint") for n, c in pairs if c for v in (n, ord(c))])
 
 
+def once(c: Column, rule: Callable[[Column], Column]) -> Column:
+    """rule(c), with c computed once however often the rule names it.
+
+    Spark puts a copy of c in each of those places and, inside functions on arrays,
+    computes every copy: a chain of such rules would read a text many times.
+    """
+    return F.element_at(F.transform(F.array(c), rule), 1)
+
+
 def clean_description(c: Column) -> Column:
     """The six cleaning rules of a posting description, in order.
 
@@ -69,13 +79,13 @@ def clean_description(c: Column) -> Column:
     s = F.regexp_replace(s, r"([a-z])</li>", "$1.</li>")
     s = F.replace(s, F.lit(ITEM_CLOSE), F.lit(" " + ITEM_CLOSE))
     s = F.replace(s, F.lit("\\"), F.lit(""))
-    tokens = F.split(s, " ", -1)
-    rewritten = F.array_join(
-        F.transform(tokens, lambda t: F.when(t.contains(U202F_MARK), F.replace(t, F.lit(U202F_MARK), F.lit(" ")))
-                    .when(t.contains(URL_MARK), F.lit(URL_TOKEN))
-                    .otherwise(t)),
-        " ")
-    return F.when(s.contains(U202F_MARK) | s.contains(URL_MARK), rewritten).otherwise(s)
+
+    def token(t: Column) -> Column:
+        return F.when(t.contains(U202F_MARK), F.replace(t, F.lit(U202F_MARK), F.lit(" "))) \
+            .when(t.contains(URL_MARK), F.lit(URL_TOKEN)).otherwise(t)
+
+    return once(s, lambda s: F.when(s.contains(U202F_MARK) | s.contains(URL_MARK),
+                                    F.array_join(F.transform(F.split(s, " ", -1), token), " ")).otherwise(s))
 
 
 def decode_char_refs(c: Column) -> Column:
@@ -85,11 +95,9 @@ def decode_char_refs(c: Column) -> Column:
     U+FFFD. Only texts holding '&' are touched.
     """
     entities, controls = _entity_map(), _control_map()
-    pieces = F.split(c, "&", -1)
 
-    def one(p: Column) -> Column:
-        ref = F.regexp_extract(p, CHAR_REF_PATTERN, 1)
-        body = F.regexp_replace(ref, ";$", "")
+    def char(body: Column) -> Column:
+        """What a reference without its semicolon stands for; null for unknown names."""
         is_hex = body.startswith("#x") | body.startswith("#X")
         is_dec = body.startswith("#") & ~is_hex
         hex_digits = F.substring(body, 3, 64)
@@ -101,15 +109,16 @@ def decode_char_refs(c: Column) -> Column:
         code = F.when(valid, F.coalesce(F.try_element_at(controls, number), number)).otherwise(F.lit(0xFFFD))
         # UTF-32 behind an explicit big-endian byte-order mark, so that U+FEFF
         # itself is read as a character and not taken for the mark.
-        char = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
-        replacement = F.when(is_hex | is_dec, char).otherwise(F.try_element_at(entities, body))
-        rest = p.substr(F.length(ref) + 1, F.lit(1 << 30))
-        return F.when((F.length(ref) > 0) & replacement.isNotNull(), F.concat(replacement, rest)) \
-            .otherwise(F.concat(F.lit("&"), p))
-
-    decoded = F.concat(F.element_at(pieces, 1),
-                       F.array_join(F.transform(F.slice(pieces, 2, F.size(pieces) - 1), one), ""))
-    return F.when(c.contains("&"), decoded).otherwise(c)
+        decoded = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
+        return F.when(is_hex | is_dec, decoded).otherwise(F.try_element_at(entities, body))
+
+    def piece(p: Column, i: Column) -> Column:
+        """A piece that followed an '&', as all but the first did."""
+        known = once(F.regexp_extract(p, CHAR_REF_PATTERN, 1), lambda ref: F.when(
+            F.length(ref) > 0, F.concat(once(F.regexp_replace(ref, ";$", ""), char), p.substr(F.length(ref) + 1, F.lit(1 << 30)))))
+        return F.when(i == 0, p).otherwise(F.coalesce(known, F.concat(F.lit("&"), p)))
+
+    return once(c, lambda c: F.when(c.contains("&"), F.array_join(F.transform(F.split(c, "&", -1), piece), "")).otherwise(c))
 
 
 def strip_html(c: Column) -> Column:

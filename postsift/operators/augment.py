@@ -122,7 +122,8 @@ def masked_words(words: Column, ratio: float = 0.1, seed: int = SEED) -> Column:
     n_masked = F.floor(F.lit(float(ratio)) * F.size(words)).cast("int")
     keyed = F.transform(words, lambda w, j: F.struct(hash64(F.lit(seed), F.col("id"), F.col("copy"), j + 1).alias("h"),
                                                     j.alias("j"), w.alias("w")))
-    return F.transform(F.slice(F.array_sort(keyed), n_masked + 1, F.size(words)), lambda s: s["w"])
+    # Not array_sort(), which calls a comparison function for each pair of words.
+    return F.slice(F.sort_array(keyed), n_masked + 1, F.size(words)).getField("w")
 
 
 def epoch_batches(rows: DataFrame, epochs: int = 10, batch: int = 16, seed: int = SEED) -> DataFrame:

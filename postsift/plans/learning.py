@@ -46,8 +46,12 @@ def training_folds(spark: SparkSession, table_dir: str, seed: int = 3) -> DataFr
 
 
 def test_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Distinct test ids with tokens; a null description scores as empty text."""
-    test = tables.test_posts(spark, table_dir).select(
+    """Distinct test ids with tokens; a null description scores as empty text.
+
+    Postings are dealt out by id first: a file of many short texts is read by one task,
+    and all that is done with their words would stay in it.
+    """
+    test = tables.test_posts(spark, table_dir).repartition("id").select(
         "id", strip_html(clean_description(F.col("description"))).alias("text"))
     return ml.with_tokens(test).select("id", "tokens")
 

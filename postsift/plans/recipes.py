@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.probs import N_CLASSES
@@ -48,6 +49,11 @@ def balanced_training_rows(folds: DataFrame, k: int = K_FOLDS) -> DataFrame:
     return balanced.groupBy("id", "copy", "jobflag").agg(F.array_sort(F.collect_list("run")).alias("runs"))
 
 
+def features(rows: DataFrame) -> Column:
+    """The column `vector` as classifiers read it: arrays are converted, vectors taken as they are."""
+    return F.col("vector") if isinstance(rows.schema["vector"].dataType, VectorUDT) else array_to_vector("vector")
+
+
 def fit_vectors(rows: DataFrame, max_iter: int = 50, reg: float = 1e-4) -> dict[str, LogisticRegressionModel]:
     """A multinomial logistic regression per run from rows (run, jobflag, vector), some at a time."""
     present = sorted(r["run"] for r in rows.select("run").distinct().collect())
@@ -55,7 +61,7 @@ def fit_vectors(rows: DataFrame, max_iter: int = 50, reg: float = 1e-4) -> dict[
 
     def fit(run: str) -> LogisticRegressionModel:
         return pipe.fit(rows.where(F.col("run") == run).select(
-            array_to_vector("vector").alias("features"), (F.col("jobflag") - 1).cast("double").alias("label")))
+            features(rows).alias("features"), (F.col("jobflag") - 1).cast("double").alias("label")))
 
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         return dict(zip(present, pool.map(fit, present)))
@@ -67,7 +73,7 @@ def score_vectors(rows: DataFrame, models: dict[str, LogisticRegressionModel], k
     A model knows the classes up to the last one it saw; later ones have
     probability 0. A run that had nothing to train on gives all classes the same.
     """
-    out = rows.where(F.col("run").isin(run_names(k))).withColumn("features", array_to_vector("vector"))
+    out = rows.where(F.col("run").isin(run_names(k))).withColumn("features", features(rows))
     probs = F.array_repeat(F.lit(1 / N_CLASSES), N_CLASSES)
     # Each row is read once and goes through the model of its own run only.
     for run, model in models.items():
@@ -100,7 +106,7 @@ def train_full_recipe(spark: SparkSession, table_dir: str, out_dir: str | None =
     rows = balanced_training_rows(folds).join(folds.select("id", "words"), "id")
     rows = rows.withColumn("words", F.when(F.col("copy") > 0, aug.masked_words(F.col("words"), MASK_RATIO)).otherwise(F.col("words")))
     # Read by each step of each fit; every run reads its own part only.
-    rows = keep(embed.posting_vectors(rows, learned), "recipe_rows", ("run",))
+    rows = keep(embed.posting_vectors(rows, learned).withColumn("vector", array_to_vector("vector")), "recipe_rows", ("run",))
     models = fit_vectors(rows)
     for run, model in models.items():
         model.write().save(f"{out}/models/{run}")

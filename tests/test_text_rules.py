@@ -78,3 +78,22 @@ def test_class_missing_from_a_training_side(spark):
     assert all(len(r.probs) == 4 and abs(sum(r.probs) - 1) < 1e-9 for r in got)
     assert all(r.pred == r.jobflag for r in got if r.jobflag != 2)
     assert all(r.probs[1] == 0 for r in got if r.fold == 0)
+
+
+def test_a_text_is_cleaned_once_for_all_rules(spark, capsys):
+    df = spark.createDataFrame([("<li>a &amp; b</li>",)], "t string")
+    df.select(words(strip_html(clean_description(F.col("t")))).alias("w")).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("([a-z])</li>") == 1
+
+
+def test_texts_of_one_file_are_dealt_to_several_tasks(spark, tmp_path):
+    from postsift.plans.learning import test_rows as tokens_of_test_postings
+    posts = spark.range(40).select("id", F.lit("a text").alias("description"), F.current_timestamp().alias("posted_at"))
+    posts.coalesce(1).write.parquet(str(tmp_path / "test_posts.parquet"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would join parts as small as these
+    try:
+        got = tokens_of_test_postings(spark, str(tmp_path)).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(got) == 40 and len({r["part"] for r in got}) > 1
