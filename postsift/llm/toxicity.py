@@ -156,10 +156,12 @@ def fit(rows: DataFrame, weight: dict[int, float], passes: int) -> TextNetwork:
                 yield result(*state)
 
         changes = rows.select("part", "toxic", "text").mapInPandas(learn, "row int, n double, " + ", ".join(f"{s} double" for s in STEPS))
-        means = changes.groupBy("row").agg(*[(F.sum(s) / F.sum("n")).alias(s) for s in STEPS]).toArrow()
-        changed, values = means["row"].to_numpy(), np.stack([means[s].to_numpy() for s in STEPS], axis=1)
-        network.table[changed], past[changed] = values[:, :SIZE], values[:, SIZE:]
-        shared.unpersist()
+        # As narrow as the network itself: the driver holds each pass's results beside what it shares.
+        means = changes.groupBy("row").agg(*[(F.sum(s) / F.sum("n")).cast("float").alias(s) for s in STEPS]).toArrow()
+        changed = means["row"].to_numpy()
+        for k, s in enumerate(STEPS):
+            (network.table if k < SIZE else past)[changed, k % SIZE] = means[s].to_numpy()
+        shared.destroy()  # unpersist() would leave the driver's copy
     return network
 
 
@@ -173,7 +175,9 @@ def count_logits(rows: DataFrame, network: TextNetwork) -> pd.DataFrame:
             yield frame[["lang", "toxic"]].assign(step=np.rint(np.clip(logits, -50, 50) * LOGIT_STEPS).astype(np.int32))
 
     steps = rows.select("lang", "toxic", "text").mapInPandas(count, f"lang {rows.schema['lang'].dataType.simpleString()}, toxic int, step int")
-    return steps.groupBy("lang", "toxic", "step").agg(F.count(F.lit(1)).alias("n")).orderBy("lang", "step", "toxic").toPandas()
+    found = steps.groupBy("lang", "toxic", "step").agg(F.count(F.lit(1)).alias("n")).orderBy("lang", "step", "toxic").toPandas()
+    shared.destroy()
+    return found
 
 
 def best_cut(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:

@@ -1,12 +1,14 @@
 """Secrets, license notices, page texts, chats, mixtures, toxicity and vectors on rows made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 import time
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from postsift.llm import chat_format, licences, mixing, page_text, secrets, toxicity
@@ -273,6 +275,22 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(odd, None).where("score = 0").count() == 2
 
 
+def test_toxicity_training_takes_little_of_the_driver(spark, monkeypatch):
+    # Made-up texts of many different words, so that a pass changes most of the network.
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"{rng.getrandbits(40):x}" for _ in range(60)), "en", i % 2) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    collected, shared = [], []
+    to_arrow, broadcast = type(frame).toArrow, SparkContext.broadcast
+    monkeypatch.setattr(type(frame), "toArrow", lambda self: collected.append(to_arrow(self)) or collected[-1])
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: shared.append(broadcast(self, value)) or shared[-1])
+    network, _ = toxicity.train(frame, frame.select("doc_id", "toxic"))
+    assert collected and all(t.num_rows > 0.5 * toxicity.ROWS for t in collected)
+    # A row's number, and its parameters and sums of squares, no wider than in the network.
+    assert all(t.nbytes <= 1.1 * t.num_rows * (4 + 2 * network.table[0].nbytes) for t in collected)
+    assert shared and not any(os.path.exists(b._path) for b in shared)  # the driver keeps none of them
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(12, 8))
